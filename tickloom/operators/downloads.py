@@ -8,6 +8,7 @@ from tickloom.operators import cleaning
 from tickloom.operators.cleaning import DROPPED_COLUMNS, HAS_DATE_COLUMN, REQUIRED_COLUMNS, name_array
 from tickloom.operators.series import over
 from tickloom.schemas import BAR_KEY, BAR_VALUES
+from tickloom.session import spread
 from tickloom.sources.csv_zone import RAW_SUFFIX, ticker_of
 
 # How vendors spell a value that is not there, and one that is out of range.
@@ -17,10 +18,7 @@ INFINITIES = ("inf", "-inf")
 
 def downloads(raw_files: DataFrame) -> DataFrame:
     """Every file as `file_id`, `ticker` and `body`."""
-    files = raw_files.selectExpr("file_id", f"{ticker_of('file_name', RAW_SUFFIX)} AS ticker", "body")
-    # Text packs so well that an archive may come in fewer partitions than there are cores to parse it.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+    return spread(raw_files, "file_id").selectExpr("file_id", f"{ticker_of('file_name', RAW_SUFFIX)} AS ticker", "body")
 
 
 def newest_downloads(raw_files: DataFrame) -> DataFrame:

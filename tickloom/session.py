@@ -29,6 +29,15 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every core for rows that are cheap to store but costly to work on. Large inputs stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    # Sorted, a partition that is computed again after a failure comes out the same.
+    return rows.repartition(cores, *keys).sortWithinPartitions(*keys)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's short stages leave no executors idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
