@@ -3,6 +3,9 @@
 With `a = 2 / (span + 1)`, a price that comes `steps` rows after the last one turns the average `y` into
 `r * y + (1 - r) * price`, where `r = d / (d + a)` and `d = (1 - a) ** steps`. Without missing prices
 `steps` is 1 and `r` is `1 - a`.
+
+All that later rows need of a series is its *past*: the number of rows since its last price, followed by its
+averages, which are NaN before the first price.
 """
 
 from collections.abc import Sequence
@@ -31,19 +34,41 @@ def retention_sql(span: int, steps: str) -> str:
     return f"IF({steps} = 1, {double(1 - a)}, {d} / ({d} + {double(a)}))"
 
 
-def smooth(spans: Sequence[int], prices: np.ndarray, steps: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Averages of series that lie end to end in `prices`, one row per span.
+def smooth(spans: Sequence[int], prices: np.ndarray, starts: np.ndarray, pasts: np.ndarray) -> np.ndarray:
+    """The averages on every row of series that lie end to end in `prices`, one row per span.
+
+    NaN is a missing price. The series begin at the indices `starts`, and each has a column in `pasts`.
 
-    `steps` is 0 where a series starts. There the average is `known`, or the price where that is NaN.
     The recurrence is solved for all rows at once by a doubling prefix scan (Hillis and Steele, 1986). It
     runs on the average's distance from the price, so that a constant price gives exactly that constant.
     """
-    starts = steps == 0
-    kept = np.where(starts, 0.0, retention(spans, steps))
-    distance = np.where(starts, np.nan_to_num(known - prices), kept * (np.roll(prices, 1) - prices))
+    series = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(prices)))
+    rows_since_price, averages = pasts[0], pasts[1:, series]
+    is_present = ~np.isnan(prices)
+    at = np.flatnonzero(is_present)
+    if len(at) == 0:
+        return averages
+
+    present, owner = prices[at], series[at]
+    is_first = np.diff(owner, prepend=-1) != 0
+    kept = retention(spans, at - np.where(is_first, (starts - rows_since_price - 1)[owner], np.roll(at, 1)))
+    distance = np.nan_to_num(kept * (np.where(is_first, averages[:, at], np.roll(present, 1)) - present))
+    kept[:, is_first] = 0
     reach = 1
     while kept[:, reach:].any():
         distance[:, reach:] += kept[:, reach:] * distance[:, :-reach]
         kept[:, reach:] *= kept[:, :-reach]
         reach *= 2
-    return prices + distance
+
+    latest = np.cumsum(is_present) - 1
+    return np.where((latest >= 0) & (owner[latest] == series), (present + distance)[:, latest], averages)
+
+
+def no_past(spans: Sequence[int]) -> np.ndarray:
+    """The past of a series that is just starting."""
+    return np.array([0, *[np.nan] * len(spans)])
+
+
+def smooth_one(spans: Sequence[int], prices: np.ndarray, past: np.ndarray) -> np.ndarray:
+    """`smooth` for a single series."""
+    return smooth(spans, prices, np.array([0]), past[:, None])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.values import exprs
 from tickloom.jobs.reports import Reports
+from tickloom.operators.bars import closes_of
 from tickloom.operators.features import (
     FEATURE_TABLE_COLUMNS,
     IS_WARM,
@@ -64,7 +65,7 @@ def revise_features(
     featured: Callable[[DataFrame, Universe], DataFrame] = with_features,
 ) -> None:
     """Recompute the tickers in `revised` and merge their rows from `since` on. Rows that lost warm-up go."""
-    rows = featured(bars, revised).join(revised, "ticker").where("date >= since")
+    rows = featured(closes_of(bars), revised).join(revised, "ticker").where("date >= since")
     table.merge(rows.select(*FEATURE_TABLE_COLUMNS), BAR_KEY, run, delete=f"NOT ({IS_WARM})")
 
 

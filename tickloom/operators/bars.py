@@ -25,6 +25,11 @@ def bar_series(bars: DataFrame) -> Series:
     return plan_series(bars, "ticker", ("date", "bar_id"))
 
 
+def closes_of(bars: DataFrame) -> DataFrame:
+    """The columns that indicators and labels are made from."""
+    return bars.select("bar_id", *BAR_KEY, "close")
+
+
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into null."""
     return bars.selectExpr(*(f"{finite(name)} AS {name}" if name in PRICES else name for name in bars.columns))

@@ -1,11 +1,14 @@
 """The labelled dataset: feature rows joined to bars, and whether the next close is higher."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.values import exprs, finite
-from tickloom.operators.bars import bar_series
+from tickloom.operators.bars import bar_series, closes_of
+from tickloom.operators.ema import with_emas
 from tickloom.operators.features import FEATURE_TABLE_COLUMNS, IS_WARM
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.indicators import STANDARD, with_rolling
 from tickloom.operators.rows import Universe, restrict
 from tickloom.operators.series import Series, over, with_next
 from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURES
@@ -17,24 +20,27 @@ ROW_KEY = ("feature_id", "bar_id", "ticker", "date")
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 
 # Past warm-up only a return can be missing, and that blanks the volatility too. Testing nothing else
-# lets Spark skip the features that a query does not show.
+# spares a query the features that it does not show.
 IS_COMPLETE_WHEN_WARM = "volatility_20 IS NOT NULL"
 
 
 def join_bars(features: DataFrame, bars: DataFrame) -> DataFrame:
     """Inner join on ticker and date. `feature_id` is the bar behind the feature row."""
-    return _renamed(_paired(features, bars)).select(*ROW_KEY, *FEATURES, *BAR_VALUES)
+    return _renamed(_paired(features.select(*FEATURE_TABLE_COLUMNS), bars)).select(*ROW_KEY, *FEATURES, *BAR_VALUES)
 
 
 def training_rows(features: DataFrame, bars: DataFrame) -> DataFrame:
     """Label a stored feature table against a bar table."""
-    labelled = _labelled(_paired(features, bars), bar_series(features))
-    return _trainable(labelled.dropna(subset=list(FEATURES)))
+    labelled = _labelled_by_join(features.select(*FEATURE_TABLE_COLUMNS), bars, bar_series(features))
+    return _trainable(labelled.dropna(subset=list(FEATURES))).select(*ROW_KEY, *FEATURES, "label_date", "target")
 
 
-def training_rows_from_bars(bars: DataFrame, universe: Universe = None) -> DataFrame:
-    """`training_rows` where no feature table is stored."""
-    return _trainable(_labelled_from_bars(bars, universe).where(IS_COMPLETE_WHEN_WARM))
+def training_rows_from_bars(
+    bars: DataFrame, universe: Universe = None, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """`training_rows` where no feature table is stored. The rows are the same whichever `features` they show."""
+    labelled = _trainable(_labelled_from_bars(bars, universe, features).where(IS_COMPLETE_WHEN_WARM))
+    return labelled.select(*ROW_KEY, *features, "label_date", "target")
 
 
 def stage_counts(bars: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def stage_counts(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     is_trainable = f"label_date IS NOT NULL AND {IS_COMPLETE_WHEN_WARM}"
     stored = bars.groupBy("ticker").agg(*exprs("count(*) AS n_bars"))
     derived = (
-        _labelled_from_bars(bars, tickers)
+        _labelled_from_bars(bars, tickers, features=())
         .groupBy("ticker")
         .agg(
             *exprs(
@@ -58,34 +64,48 @@ def stage_counts(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def _paired(features: DataFrame, bars: DataFrame) -> DataFrame:
-    partners = bars.selectExpr(*BAR_KEY, "bar_id AS partner_id", *BAR_VALUES)
-    return features.select(*FEATURE_TABLE_COLUMNS).join(partners, list(BAR_KEY))
+    return features.join(bars.selectExpr(*BAR_KEY, "bar_id AS partner_id", *BAR_VALUES), list(BAR_KEY))
 
 
 def _renamed(paired: DataFrame) -> DataFrame:
     return paired.withColumnRenamed("bar_id", "feature_id").withColumnRenamed("partner_id", "bar_id")
 
 
-def _labelled_from_bars(bars: DataFrame, universe: Universe) -> DataFrame:
+def _labelled_by_join(features: DataFrame, bars: DataFrame, series: Series) -> DataFrame:
+    paired = _paired(features, bars)
+    return _with_target(with_next(paired, series.refined("partner_id"), "struct(date, close)", "next"))
+
+
+def _labelled_from_bars(bars: DataFrame, universe: Universe, features: Sequence[str]) -> DataFrame:
     series = bar_series(bars)
-    rows = with_indicators(restrict(bars, universe), series)
+    spans = [span for span in STANDARD.ema_spans if f"ema_{span}" in features]
+    rolling = with_rolling(restrict(closes_of(bars), universe), series)
     if series.is_cut:
-        features = materialize(rows.where(IS_WARM).select(*FEATURE_TABLE_COLUMNS), "features")
-        return _labelled(_paired(features, bars), series)
+        warm = with_emas(rolling, series, "close", spans).where(IS_WARM).drop("close")
+        return _labelled_by_join(materialize(warm, "features"), bars, series)
+
     # Every series was measured to fit a task, and a date's bars already lie side by side there. Pairing
     # them in place gives features, join and label in one shuffle instead of four.
     same_date = over(["ticker"], ["date"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    grouped = rows.selectExpr(
-        *FEATURE_TABLE_COLUMNS, f"collect_list(struct(bar_id AS partner_id, close)) {same_date} AS partners"
+    partners = f"sort_array(collect_list(struct(bar_id, close)) {same_date}) AS partners"
+    first_pair = f"IF({IS_WARM}, struct(date, partners[0].close AS close), NULL)"
+    ahead = rolling.selectExpr("*", partners).selectExpr(
+        "*", f"lead({first_pair}) IGNORE NULLS {series.over()} AS after_partners"
+    )
+    warm = with_emas(ahead, series, "close", spans).where(IS_WARM).drop("close")
+    paired = warm.selectExpr("*", "posexplode(partners) AS (i, partner)").selectExpr(
+        "*",
+        "partner.bar_id AS partner_id",
+        "partner.close",
+        "IF(i + 1 < size(partners), struct(date, partners[i + 1].close AS close), after_partners) AS next",
     )
-    return _labelled(grouped.where(IS_WARM).selectExpr(*FEATURE_TABLE_COLUMNS, "inline(partners)"), series)
+    return _with_target(paired)
 
 
-def _labelled(paired: DataFrame, series: Series) -> DataFrame:
-    """Compare each joined row with its ticker's next one. Ties and missing closes give 0."""
-    ahead = with_next(paired, series.refined("partner_id"), "struct(date, close)", "next")
+def _with_target(paired: DataFrame) -> DataFrame:
+    """Compare each joined row with its ticker's `next` one. Ties and missing closes give 0."""
     rises = f"{finite('next.close')} > {finite('close')}"
-    return _renamed(ahead).selectExpr(*ROW_KEY, *FEATURES, "next.date AS label_date", f"IF({rises}, 1, 0) AS target")
+    return _renamed(paired).selectExpr("*", "next.date AS label_date", f"IF({rises}, 1, 0) AS target")
 
 
 def _trainable(labelled: DataFrame) -> DataFrame:

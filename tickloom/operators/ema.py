@@ -1,111 +1,129 @@
 """Exponential moving averages over whole histories, including series that span many tasks.
 
-A stretch of rows acts on the average as `weighted + decay * y`, where `y` is the average at the stretch's
-first price. Blocks are reduced to those two numbers in parallel and chained, which gives every block its
-exact starting value (Blelloch, "Prefix Sums and Their Applications", 1990).
+Sorted rows stream through Python one Arrow batch at a time, so no series is ever held in memory.
+
+A stretch of rows changes the average by a linear map. The blocks of a long series are reduced to such maps
+in parallel and the maps are chained, which gives every block its exact past (Blelloch, "Prefix Sums and
+Their Applications", 1990).
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.smoothing import alpha, retention, retention_sql, smooth
-from tickloom.functions.values import exprs
-from tickloom.operators.series import BEFORE, BLOCK, Series, over, with_row_number
+from tickloom.functions.smoothing import alpha, no_past, retention, retention_sql, smooth, smooth_one
+from tickloom.functions.values import exprs, finite
+from tickloom.operators.series import BLOCK, Series, over, with_row_number
 
 
-def ema_scan(spans: Sequence[int], position: str, price: str, start: str | None = None) -> Column:
-    """A struct of `ema_<span>` on rows with a price, for rows that come straight out of a window.
+def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int]) -> DataFrame:
+    """Add `ema_<span>`, which starts at a series' first price and repeats its value on rows without one.
 
-    `position` is the window's row number, and `start` an array of the averages at its first price. Only
-    these cross to Python, one Arrow batch at a time, and the rows keep their partitioning and order.
+    Spark prunes no columns across this step and forgets the partitioning, so select first and call it last.
     """
-
-    @F.arrow_udf(", ".join(f"ema_{span} DOUBLE" for span in spans))
-    def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        n_seen = last_position = 0
-        # The last row with a price: its series, position, price and averages.
-        carried = np.array([-1, 0, 0, *np.zeros(len(spans))])
+    if not spans:
+        return rows
+    partition = list(series.partition)
+    arranged = _sorted(rows, series)
+    kept, past_columns = arranged.columns, []
+    if series.is_cut:
+        pasts = _block_pasts(rows, series, price, spans)
+        arranged, past_columns = arranged.join(F.broadcast(pasts), partition, "left"), pasts.columns[len(partition) :]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_past = None, None
         for batch in batches:
-            positions, prices, *known = (column.to_numpy(zero_copy_only=False) for column in batch)
-            if np.any((np.diff(positions, prepend=last_position) != 1) & (positions != 1)):
-                raise ValueError("exponential averages need every row of a series, in order")
-            series = n_seen + np.arange(1, len(prices) + 1) - positions
-            n_seen, last_position = n_seen + len(prices), positions[-1]
-
-            averages = np.full((len(spans), len(prices)), np.nan)
-            present = ~np.isnan(prices)
-            rows = np.column_stack([carried, np.vstack([series, positions, prices, known or averages])[:, present]])
-            steps = np.where(np.diff(rows[0], prepend=np.nan) == 0, np.diff(rows[1], prepend=0), 0)
-            rows[3:] = smooth(spans, rows[2], steps, rows[3:])
-            averages[:, present], carried = rows[3:, 1:], rows[:, -1]
-            yield pa.StructArray.from_arrays(
-                [pa.array(average, mask=~present) for average in averages], [f"ema_{span}" for span in spans]
-            )
-
-    starts = [F.col(start)[i] for i in range(len(spans))] if start else []
-    return scan(position, price, *starts)
-
-
-def _stretch_summaries(aged: DataFrame, groups: Sequence[str], price: str, spans: Sequence[int]) -> DataFrame:
-    """Reduce each group to `weighted` and `decay`. `_age` counts its rows from the newest."""
-    newest_first = Series(tuple(groups), ("_age",))
-    price_age = f"IF({price} IS NULL, NULL, _age)"
-    stepped = aged.selectExpr("*", f"lead({price_age}) IGNORE NULLS {newest_first.over()} - {price_age} AS _steps")
-    kept = {span: f"coalesce({retention_sql(span, '_steps')}, 1D)" for span in spans}
-    # A running product, as a sum of logarithms. The floor stands in for the logarithm of 0.
-    logs = {span: f"coalesce(ln({kept[span]}), -1000D)" for span in spans}
-    weighted = stepped.selectExpr(
-        "*", *(f"exp(coalesce(sum({logs[span]}) {newest_first.over(BEFORE)}, 0D)) AS _left_{span}" for span in spans)
-    )
-    return weighted.groupBy(*groups).agg(
-        *exprs(
-            "max(_age) AS n_rows",
-            f"min({price_age}) AS last_price_age",
-            f"max({price_age}) AS first_price_age",
-            f"max_by({price}, {price_age}) AS first_price",
-            f"array({', '.join(f'sum((1 - {kept[span]}) * _left_{span} * {price})' for span in spans)}) AS weighted",
-            f"array({', '.join(f'exp(sum({logs[span]}))' for span in spans)}) AS decay",
-        )
-    )
+            prices, starts = _prices(batch[price]), _series_starts(batch.select(partition))
+            pasts = np.tile(no_past(spans)[:, None], len(starts))
+            if past_columns:
+                given = np.array([np.asarray(batch[name].take(starts)) for name in past_columns])
+                pasts = np.where(np.isnan(given), pasts, given)
+            first_key, final_key = batch.select(partition).take([0, len(batch) - 1]).to_pylist()
+            if first_key == last_key:
+                pasts[:, 0] = last_past
 
+            averages = smooth(spans, prices, starts, pasts)
+            last_key = final_key
+            last_past = [_rows_since_price(prices[starts[-1] :], pasts[0, -1]), *averages[:, -1]]
+            result = batch.select(kept)
+            for span, average in zip(spans, averages):
+                result = result.append_column(f"ema_{span}", pa.array(average, from_pandas=True))
+            yield result
+
+    schema = ", ".join([arranged.select(*(f"`{name}`" for name in kept)).schema.toDDL(), *(f"ema_{n} DOUBLE" for n in spans)])
+    return arranged.sortWithinPartitions(*partition, *series.order).mapInArrow(scan, schema)
+
+
+def _sorted(rows: DataFrame, series: Series) -> DataFrame:
+    """Each block in one piece and in order. Spark skips both steps after a window over the same series."""
+    return series.arrange(rows).repartition(*series.partition).sortWithinPartitions(*series.partition, *series.order)
 
-def block_starts(rows: DataFrame, series: Series, price: str, spans: Sequence[int]) -> DataFrame:
-    """Per block of a long series, the averages before it (`_ema_before`) and at its first price (`_ema_start`)."""
-    partition = list(series.partition)
 
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values(BLOCK)
-        befores, starts = [], []
-        average, rows_since_price = None, 0
-        for block in blocks.itertuples():
-            befores.append(average)
-            if pd.isna(block.first_price):
-                starts.append(None)
-                rows_since_price += block.n_rows
-                continue
-            start = np.full(len(spans), block.first_price)
-            if average is not None:
-                steps = rows_since_price + block.n_rows - block.first_price_age + 1
-                start += retention(spans, steps)[:, 0] * (average - start)
-            starts.append(start)
-            average, rows_since_price = block.weighted + block.decay * start, block.last_price_age - 1
-        return blocks[partition].assign(_ema_before=befores, _ema_start=starts)
-
-    # Copies share an age, so they fall away without a second sort.
-    arranged = replace(series, has_copies=False).arrange(series.long_rows(rows))
-    aged = arranged.selectExpr(*partition, price, f"dense_rank() {over(partition, series.backwards)} AS _age")
-    if series.has_copies:
-        aged = Series(series.partition, ("_age",), has_copies=True).arrange(aged)
-    summaries = _stretch_summaries(aged, partition, price, spans)
-    schema = f"{aged.select(*partition).schema.toDDL()}, _ema_before ARRAY<DOUBLE>, _ema_start ARRAY<DOUBLE>"
-    return summaries.groupBy(*series.keys).applyInPandas(chain, schema)
+def _prices(column: pa.Array) -> np.ndarray:
+    values = np.asarray(column, dtype=float)
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def _series_starts(keys: pa.RecordBatch) -> np.ndarray:
+    changes = [np.asarray(pc.not_equal(column[1:], column[:-1])) for column in keys]
+    return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))
+
+
+def _rows_since_price(prices: np.ndarray, before: float) -> float:
+    at = np.flatnonzero(~np.isnan(prices))
+    return len(prices) - 1 - at[-1] if len(at) else before + len(prices)
+
+
+def _block_pasts(rows: DataFrame, series: Series, price: str, spans: Sequence[int]) -> DataFrame:
+    """For each block of a long series, the past that the blocks before it leave."""
+    partition = list(series.partition)
+    past_columns = ["_rows_since_price", *(f"_past_{span}" for span in spans)]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Smooth each stretch as if it had no past, and note how much of a past would outlast it."""
+        for batch_no, batch in enumerate(batches):
+            starts = _series_starts(batch.select(partition))
+            summaries = [_summary(spans, prices) for prices in np.split(_prices(batch[price]), starts[1:])]
+            stretches = batch.select(partition).take(starts).append_column("batch_no", [batch_no] * len(starts))
+            yield stretches.append_column("summary", pa.array(summaries))
+
+    def chain(stretches: pd.DataFrame) -> pd.DataFrame:
+        stretches = stretches.sort_values([BLOCK, "batch_no"])
+        pasts = accumulate(stretches["summary"], partial(_past_after, spans), initial=no_past(spans))
+        stretches[past_columns] = list(pasts)[:-1]
+        return stretches.drop_duplicates(BLOCK)[partition + past_columns]
+
+    prices = _sorted(series.long_rows(rows), series).select(*partition, price)
+    keys = prices.select(*partition).schema.toDDL()
+    stretches = prices.mapInArrow(summarize, f"{keys}, batch_no BIGINT, summary ARRAY<DOUBLE>")
+    schema = ", ".join([keys, *(f"{name} DOUBLE" for name in past_columns)])
+    return stretches.groupBy(*series.keys).applyInPandas(chain, schema)
+
+
+def _summary(spans: Sequence[int], prices: np.ndarray) -> list[float]:
+    """Rows before the first price, that price, rows after the last, then per span: the average, its decay."""
+    at = np.flatnonzero(~np.isnan(prices))
+    if len(at) == 0:
+        return [float(len(prices))]
+    averages = smooth_one(spans, prices, no_past(spans))[:, -1]
+    decays = retention(spans, np.diff(at)).prod(axis=1)
+    return np.concatenate([[at[0], prices[at[0]], _rows_since_price(prices, 0)], averages, decays]).tolist()
+
+
+def _past_after(spans: Sequence[int], past: np.ndarray, summary: np.ndarray) -> np.ndarray:
+    if len(summary) == 1:
+        return np.concatenate([past[:1] + summary, past[1:]])
+    (rows_before, first_price, rows_after), averages, decays = np.split(summary, [3, 3 + len(spans)])
+    inherited = retention(spans, past[0] + rows_before + 1)[:, 0] * np.nan_to_num(past[1:] - first_price)
+    return np.concatenate([[rows_after], averages + decays * inherited])
 
 
 def lookback(span: int, tolerance: float) -> int:
@@ -114,15 +132,25 @@ def lookback(span: int, tolerance: float) -> int:
 
 
 def latest_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int], tolerance: float) -> DataFrame:
-    """Each series' averages at its last price, estimated from a bounded number of recent prices.
+    """Per series, `last_<time>` of its last price and the averages there, estimated from recent prices alone.
 
     Every price shrinks the weight of all history before it by `1 - a` or more, so the error is at most
-    `tolerance` times the series' largest absolute price.
+    `tolerance` times the series' largest absolute price. The estimate is a weighted sum and needs no Python.
     """
-    numbered = with_row_number(rows, series, "_position").where(f"{price} IS NOT NULL")
-    aged = numbered.selectExpr(*series.keys, price, "-_position AS _age")
-    ranked = aged.selectExpr("*", f"row_number() {over(series.keys, ['_age'])} AS _rank")
+    time = series.order[0]
+    newest_first = over(series.keys, ["_position DESC"])
+    priced = with_row_number(rows, series, "_position").where(f"{finite(price)} IS NOT NULL")
+    ranked = priced.selectExpr(*series.keys, time, price, "_position", f"row_number() {newest_first} AS _rank")
     recent = ranked.where(f"_rank <= {lookback(max(spans), tolerance)}")
-    return _stretch_summaries(recent, series.keys, price, spans).selectExpr(
-        *series.keys, *(f"weighted[{i}] + decay[{i}] * first_price AS ema_{span}" for i, span in enumerate(spans))
+
+    # The oldest of the recent prices starts the average, so it keeps nothing of what came before.
+    stepped = recent.selectExpr("*", f"_position - lead(_position) {newest_first} AS _steps")
+    kept = {span: f"coalesce({retention_sql(span, '_steps')}, 0D)" for span in spans}
+    newer = Window.partitionBy(*series.keys).orderBy(F.desc("_position")).rowsBetween(Window.unboundedPreceding, -1)
+    weighted = stepped.withColumns({f"_left_{span}": F.product(F.expr(kept[span])).over(newer) for span in spans})
+    return weighted.groupBy(*series.keys).agg(
+        *exprs(
+            f"max({time}) AS last_{time}",
+            *(f"sum((1 - {kept[n]}) * coalesce(_left_{n}, 1D) * {price}) AS ema_{n}" for n in spans),
+        )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import exprs
-from tickloom.operators.bars import DAILY_SERIES, bar_series, current_bars
+from tickloom.operators.bars import DAILY_SERIES, bar_series, closes_of, current_bars
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.rows import Universe, restrict
 from tickloom.operators.series import with_row_number
@@ -29,7 +29,7 @@ def with_current_features(bars: DataFrame, universe: Universe = None) -> DataFra
 
 def feature_table(bars: DataFrame, universe: Universe = None) -> DataFrame:
     """The feature rows past warm-up, computed from each ticker's whole history."""
-    return with_features(bars, universe).where(IS_WARM).select(*FEATURE_TABLE_COLUMNS)
+    return with_features(closes_of(bars), universe).where(IS_WARM).select(*FEATURE_TABLE_COLUMNS)
 
 
 def latest_features(features: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def feature_snapshot(bars: DataFrame, universe: Universe = None) -> DataFrame:
     `bars_behind` counts the ticker's later bars and `days_behind` the days to the table's newest date.
     """
     series = bar_series(bars)
-    numbered = with_indicators(with_row_number(restrict(bars, universe), series, "position"), series)
+    numbered = with_indicators(with_row_number(restrict(closes_of(bars), universe), series, "position"), series)
     warm_position = f"IF({IS_WARM}, position, NULL)"
     latest = numbered.groupBy("ticker").agg(
         *exprs(

@@ -4,11 +4,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.values import finite
-from tickloom.operators.ema import block_starts, ema_scan
-from tickloom.operators.series import BEFORE, SO_FAR, Series, borrowed_rows, last_rows
+from tickloom.operators.ema import with_emas
+from tickloom.operators.series import BEFORE, Series, borrowed_rows, last_rows
 
 
 @dataclass(frozen=True)
@@ -20,6 +19,15 @@ class Indicators:
     volatility_windows: tuple[int, ...] = (20,)
     return_name: str | None = "daily_return"
 
+    @property
+    def names(self) -> list[str]:
+        return [
+            *(f"sma_{n}" for n in self.sma_windows),
+            *(f"ema_{n}" for n in self.ema_spans),
+            *([self.return_name] if self.return_name else []),
+            *(f"volatility_{n}" for n in self.volatility_windows),
+        ]
+
     @property
     def rows_needed(self) -> int:
         """How many earlier rows the rolling indicators look at."""
@@ -36,70 +44,51 @@ ROLLING_ONLY = Indicators(ema_spans=())
 def with_indicators(
     rows: DataFrame, series: Series, price: str = "close", wanted: Indicators = STANDARD
 ) -> DataFrame:
-    """Add indicators to every row, in one shuffle and one sort. A null, NaN or infinite price is missing.
+    """Add the `wanted` indicators to every row, in one shuffle and one sort.
+
+    A null, NaN or infinite price is missing. `with_rolling` and `with_emas` say what each does about that.
+    """
+    if wanted.rows_needed:
+        extended = with_rolling(rows, series, price, wanted)
+        extended = with_emas(extended, series.without_copies(), price, wanted.ema_spans)
+    else:
+        extended = with_emas(rows, series, price, wanted.ema_spans)
+    return extended.select(*(f"`{name}`" for name in rows.columns), *wanted.names)
+
+
+def with_rolling(rows: DataFrame, series: Series, price: str = "close", wanted: Indicators = STANDARD) -> DataFrame:
+    """Add the indicators that look back a fixed number of rows. All are built-in window functions.
 
     - `sma_<n>`: mean of the last n prices, null unless all are present.
-    - `ema_<n>`: starts at the first price and repeats its value on rows without one.
     - the return: price over previous price, minus 1, with the last known price standing in for a missing
       one. Null where the divisor is 0 or unknown.
     - `volatility_<n>`: sample standard deviation of the last n returns, null unless all are present.
     """
     priced = rows.selectExpr("*", f"{finite(price)} AS _price", "false AS _borrowed")
-    windowed = _with_block_context(priced, series, wanted).selectExpr(
+    if series.is_cut:
+        narrow = priced.select(*series.keys, *series.order, "_price")
+        borrowed = borrowed_rows(narrow, series, "_price", wanted.rows_needed).selectExpr("*", "true AS _borrowed")
+        priced = series.with_block(priced).unionByName(borrowed, allowMissingColumns=True)
+
+    # Spark sums a sliding frame anew for each row, so all averages are put together from one short sum.
+    chunk = math.gcd(*wanted.sma_windows) or 1
+    windowed = series.arrange(priced).selectExpr(
         "*",
         f"row_number() {series.over()} AS _position",
         f"last(_price, true) {series.over(BEFORE)} AS _previous",
-        f"sum({_null_as_nan('_price')}) {series.over(last_rows(_chunk_rows(wanted)))} AS _chunk",
-    )
-    windowed = windowed.selectExpr(
-        "*",
-        "try_divide(coalesce(_price, _previous), _previous) - 1 AS _return",
-        "IF(_borrowed, NULL, _price) AS _own_price",
+        f"sum({_null_as_nan('_price')}) {series.over(last_rows(chunk))} AS _chunk",
     )
-    if wanted.ema_spans:
-        start = "_ema_start" if series.is_cut else None
-        windowed = windowed.withColumn("_ema", ema_scan(wanted.ema_spans, "_position", "_own_price", start))
-    added = _indicator_expressions(series, wanted)
-    finished = windowed.selectExpr("*", *(f"{text} AS {name}" for name, text in added.items()))
-    return finished.where("NOT _borrowed").select(*(f"`{name}`" for name in rows.columns), *added)
-
-
-def _with_block_context(priced: DataFrame, series: Series, wanted: Indicators) -> DataFrame:
-    """Arrange the rows, and give each block of a long series what it needs from the blocks before it."""
-    rows = priced
-    if series.is_cut and wanted.rows_needed:
-        narrow = priced.select(*series.keys, *series.order, "_price")
-        borrowed = borrowed_rows(narrow, series, "_price", wanted.rows_needed)
-        borrowed = borrowed.selectExpr("*", "true AS _borrowed")
-        rows = series.with_block(rows).unionByName(borrowed, allowMissingColumns=True)
-    rows = series.arrange(rows)
-    if series.is_cut and wanted.ema_spans:
-        starts = block_starts(priced, series, "_price", wanted.ema_spans)
-        rows = rows.join(F.broadcast(starts), list(series.partition), "left")
-    return rows
-
-
-def _indicator_expressions(series: Series, wanted: Indicators) -> dict[str, str]:
-    added = {}
-    chunk = _chunk_rows(wanted)
+    added = []
     for n in wanted.sma_windows:
         chunks = ["_chunk", *(f"lag(_chunk, {back}) {series.over()}" for back in range(chunk, n, chunk))]
-        added[f"sma_{n}"] = f"IF(_position >= {n}, nanvl(({' + '.join(chunks)}) / {n}, NULL), NULL)"
-    for i, span in enumerate(wanted.ema_spans):
-        # This window also keeps Spark from moving a later filter in front of the scan.
-        latest = f"last(_ema.ema_{span}, true) {series.over(SO_FAR)}"
-        added[f"ema_{span}"] = f"coalesce({latest}, _ema_before[{i}])" if series.is_cut else latest
+        added.append(f"IF(_position >= {n}, nanvl(({' + '.join(chunks)}) / {n}, NULL), NULL) AS sma_{n}")
+    move = "try_divide(coalesce(_price, _previous), _previous) - 1"
     if wanted.return_name:
-        added[wanted.return_name] = "_return"
+        added.append(f"{move} AS {wanted.return_name}")
     for n in wanted.volatility_windows:
-        deviation = f"stddev_samp({_null_as_nan('_return')}) {series.over(last_rows(n))}"
-        added[f"volatility_{n}"] = f"nanvl({deviation}, NULL)"
-    return added
-
-
-def _chunk_rows(wanted: Indicators) -> int:
-    """Spark sums a sliding frame anew for each row, so all averages are put together from one short sum."""
-    return math.gcd(*wanted.sma_windows) or 1
+        added.append(f"nanvl(stddev_samp({_null_as_nan(move)}) {series.over(last_rows(n))}, NULL) AS volatility_{n}")
+    finished = windowed.selectExpr("*", *added).where("NOT _borrowed")
+    return finished.drop("_price", "_borrowed", "_position", "_previous", "_chunk")
 
 
 def _null_as_nan(value: str) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.values import double, exprs
 from tickloom.operators.bars import DAILY_SERIES, apply_per_ticker, current_bars, priced_bars
-from tickloom.operators.features import IS_WARM, with_current_features
-from tickloom.operators.indicators import Indicators, with_indicators
-from tickloom.operators.rows import tracked_tickers, with_sector
+from tickloom.operators.features import IS_WARM
+from tickloom.operators.indicators import Indicators, with_rolling
+from tickloom.operators.rows import restrict, tracked_tickers, with_sector
 from tickloom.operators.series import over
 
 # One price is above another only by more than this, so that float noise in equal averages signals nothing.
@@ -25,7 +25,7 @@ def crossovers(bars: DataFrame, fast: int = 10, slow: int = 50) -> DataFrame:
     """The days on which the `fast` average goes above the `slow` one (`up`) or stops being so (`down`)."""
     wanted = Indicators(sma_windows=(fast, slow), ema_spans=(), volatility_windows=(), return_name=None)
     above = _is_above(f"sma_{fast}", f"sma_{slow}")
-    averaged = with_indicators(current_bars(bars), DAILY_SERIES, wanted=wanted)
+    averaged = with_rolling(current_bars(bars), DAILY_SERIES, wanted=wanted)
     flipped = averaged.selectExpr("*", f"{above} <> lag({above}) {DAILY_SERIES.over()} AS flipped")
     return flipped.where("flipped").selectExpr(
         "ticker", "date", f"IF({above}, 'up', 'down') AS direction", "close", f"sma_{fast}", f"sma_{slow}"
@@ -44,7 +44,8 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
 
 def sector_breadth(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per sector and day, how many tracked tickers rise, fall or lie above their 50-bar average."""
-    warm = with_sector(with_current_features(bars, tracked_tickers(symbols)).where(IS_WARM), symbols)
+    tracked = restrict(current_bars(bars), tracked_tickers(symbols))
+    warm = with_sector(with_rolling(tracked, DAILY_SERIES).where(IS_WARM), symbols)
     # The median is read off a sort, which spills. Spark's `median` would hold a whole group in memory.
     by_volatility = (["sector", "date"], ["volatility_20 NULLS LAST"])
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

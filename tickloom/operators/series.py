@@ -79,6 +79,10 @@ class Series:
         """The same blocks, with further columns to break ties."""
         return replace(self, order=(*self.order, *order))
 
+    def without_copies(self) -> "Series":
+        """The same series for rows that have been through `arrange`."""
+        return replace(self, has_copies=False, has_hot_copies=False)
+
     def with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BLOCK, self.block) if self.is_cut and BLOCK not in rows.columns else rows
 

@@ -22,13 +22,14 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_labels(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return materialize(training_set(spark, data_dir).select(*ROW_KEY, *columns), "labelled")
+    bars, tracked = read_input(spark, data_dir, "ohlcv"), read_tracked(spark, data_dir)
+    labelled = dataset.training_rows_from_bars(bars, tracked, [name for name in columns if name in FEATURES])
+    return materialize(labelled.select(*ROW_KEY, *columns), "labelled")
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows numbered by ticker and date. The first 80% train."""
-    numbered = splits.number_by_position(_stored_labels(spark, data_dir, "target"))
-    return numbered.rows
+    return splits.number_by_position(_stored_labels(spark, data_dir, "target")).rows
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

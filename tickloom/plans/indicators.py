@@ -4,10 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.values import exprs, finite
 from tickloom.jobs.features import publish_snapshot
 from tickloom.operators import market
-from tickloom.operators.bars import bar_series
+from tickloom.operators.bars import bar_series, closes_of
 from tickloom.operators.ema import latest_emas
 from tickloom.operators.features import feature_table, with_features
 from tickloom.operators.indicators import (
@@ -29,7 +28,7 @@ EMA_TOLERANCE = 1e-4
 
 
 def _bar_indicators(spark: SparkSession, data_dir: str, wanted: Indicators) -> DataFrame:
-    closes = read_input(spark, data_dir, "ohlcv").select("bar_id", "ticker", "date", "close")
+    closes = closes_of(read_input(spark, data_dir, "ohlcv"))
     return with_indicators(closes, bar_series(closes), wanted=wanted).drop("close")
 
 
@@ -56,9 +55,7 @@ def bars_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latest_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current exponential averages, from only as many closes as the tolerance needs."""
     bars = read_input(spark, data_dir, "ohlcv")
-    closes = bars.selectExpr("bar_id", "ticker", "date", f"{finite('close')} AS close")
-    last_dates = closes.where("close IS NOT NULL").groupBy("ticker").agg(*exprs("max(date) AS last_date"))
-    return last_dates.join(latest_emas(closes, bar_series(bars), "close", STANDARD.ema_spans, EMA_TOLERANCE), "ticker")
+    return latest_emas(bars, bar_series(bars), "close", STANDARD.ema_spans, EMA_TOLERANCE)
 
 
 def trade_level_ema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.functions.smoothing import smooth
+from tickloom.functions.smoothing import smooth_one
 from tickloom.functions.values import is_positive
 from tickloom.operators.indicators import STANDARD
 from tickloom.schemas import FEATURES
@@ -77,11 +77,9 @@ def _next_features(earlier: list[float], emas: list[float], closes: np.ndarray)
     history = np.concatenate([np.full(CLOSES_KEPT - len(earlier), np.nan), earlier, closes])
     returns = history[1:] / history[:-1] - 1
     new = slice(-len(closes), None)
-    resumed = np.concatenate([earlier[-1:], closes])
-    steps = np.minimum(np.arange(len(resumed)), 1)
     return [
         *(sliding_window_view(history, n)[new].mean(axis=1) for n in SMA_WINDOWS),
-        *smooth(EMA_SPANS, resumed, steps, np.array(emas)[:, None])[:, new],
+        *smooth_one(EMA_SPANS, closes, np.array([0, *emas])),
         returns[new],
         *(sliding_window_view(returns, n)[new].std(axis=1, ddof=1) for n in VOLATILITY_WINDOWS),
     ]

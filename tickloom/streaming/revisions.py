@@ -11,6 +11,7 @@ from tickloom.functions.metrics import CELLS, cell_counts, cell_ratios
 from tickloom.functions.values import exprs
 from tickloom.jobs.features import first_dates, revise_features
 from tickloom.operators import cleaning
+from tickloom.operators.bars import closes_of
 from tickloom.operators.downloads import downloads
 from tickloom.operators.features import with_current_features
 from tickloom.operators.outcomes import CALL_KEY, IS_CALL, with_outcomes
@@ -70,7 +71,7 @@ class FeatureStream(TableStreamJob):
         self.features = self.table("technical_features")
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return bars.select("bar_id", *BAR_KEY, "close")
+        return closes_of(bars)
 
     def process(self, batch: DataFrame, run: Run) -> None:
         self.closes.append(batch, run)
@@ -103,11 +104,11 @@ class ModelMetricsStream(TableStreamJob):
 
     def prepare(self, predictions: DataFrame, bars: DataFrame) -> DataFrame:
         # One query over both streams has one checkpoint, so they cannot get out of step in a restart.
-        closes = bars.select("bar_id", *BAR_KEY, "close")
+        closes = closes_of(bars)
         return predictions.select(*self.LOGGED).unionByName(closes, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        bars = batch.where("bar_id IS NOT NULL").select("bar_id", *BAR_KEY, "close")
+        bars = closes_of(batch.where("bar_id IS NOT NULL"))
         self.closes.append(bars, run)
         self._resolve_calls(batch, run)
         self._recount_months(run)
