@@ -1,7 +1,6 @@
 """Distributions of features and trades: exact moments, and sketches of bounded size."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -51,19 +50,33 @@ def feature_summary(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two of the columns `names`, which hold no nulls, from one pass."""
-    pairs = list(combinations(sorted(names), 2))
+    """Pearson's coefficient for every two of the columns `names`, which hold no nulls, from one pass.
+
+    One aggregate over all pairs would be too wide for Spark to compile. So the columns stand in a ring,
+    and each is a group of its own that takes care of the half of the ring ahead of it.
+    """
+    ahead = range(1, len(names) // 2 + 1)
+    ring = [[names[(i + step) % len(names)] for step in (0, *ahead)] for i in range(len(names))]
+    values = ", ".join(f"{i}, {', '.join(map('double({})'.format, group))}" for i, group in enumerate(ring))
+    stacked = rows.selectExpr(f"stack({len(ring)}, {values}) AS (i, x0, {', '.join(f'x{step}' for step in ahead)})")
+    covariances = ", ".join(f"covar_pop(x0, x{step})" for step in ahead)
     # Comparing the extremes finds a constant column exactly, where its variance may be off by float noise.
-    moments = rows.agg(
-        *exprs(
-            "count(*) AS n_rows",
-            *(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}" for name in names),
-            *(f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs),
-        )
+    spread = "IF(min(x0) < max(x0), stddev_pop(x0), NULL)"
+    moments = stacked.groupBy("i").agg(
+        *exprs(f"struct(count(*) AS n, {spread} AS spread, array({covariances}) AS covariances) AS moments")
     )
-    cells = ", ".join(f"'{a}', '{b}', try_divide({a}_with_{b}, {a} * {b})" for a, b in pairs)
-    return moments.selectExpr(f"stack({len(pairs)}, {cells}) AS (name_a, name_b, r)", "n_rows").selectExpr(
-        "name_a", "name_b", "n_rows", "nanvl(IF(abs(r) > 1, signum(r), r), NULL) AS correlation"
+    coefficients = {
+        tuple(sorted((group[0], group[step]))): (
+            f"try_divide(m[{i}].covariances[{step - 1}], m[{i}].spread * m[{names.index(group[step])}].spread)"
+        )
+        for i, group in enumerate(ring)
+        for step in ahead
+    }
+    cells = ", ".join(f"'{a}', '{b}', {coefficient}" for (a, b), coefficient in coefficients.items())
+    return (
+        moments.selectExpr("map_from_entries(collect_list(struct(i, moments))) AS m")
+        .selectExpr(f"stack({len(coefficients)}, {cells}) AS (name_a, name_b, r)", "coalesce(m[0].n, 0) AS n_rows")
+        .selectExpr("name_a", "name_b", "n_rows", "IF(isnan(r), NULL, IF(abs(r) > 1, signum(r), r)) AS correlation")
     )
 
 

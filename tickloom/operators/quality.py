@@ -35,15 +35,17 @@ def fault_counts(bars: DataFrame) -> DataFrame:
 def session_gaps(bars: DataFrame, symbols: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Runs of sessions without a finite close, between a ticker's first and last stored date."""
     sessions = trading_days.distinct().selectExpr("*", f"row_number() {over(['market'], ['date'])} AS session_no")
-    spans = bars.groupBy("ticker").agg(*exprs("min(date) AS first_date", "max(date) AS last_date"))
-    expected = (
-        spans.join(symbols, "ticker")
-        .selectExpr("ticker", "market", "explode(sequence(unix_date(first_date), unix_date(last_date))) AS day")
+    # A set of dates is bounded by the calendar, however often they repeat.
+    priced_days = f"collect_set(unix_date(date)) FILTER (WHERE {is_finite('close')})"
+    all_days = "sequence(unix_date(min(date)), unix_date(max(date)))"
+    missing = (
+        bars.groupBy("ticker")
+        .agg(*exprs(f"array_except({all_days}, {priced_days}) AS days"))
+        .join(symbols, "ticker")
+        .selectExpr("ticker", "market", "explode(days) AS day")
         .selectExpr("ticker", "market", "date_from_unix_date(day) AS date")
         .join(sessions, ["market", "date"])
     )
-    closed = bars.where(is_finite("close")).select(*BAR_KEY).distinct()
-    missing = expected.join(closed, list(BAR_KEY), "left_anti")
     # Within a run the session number and the row number rise together, so their difference names it.
     runs = missing.selectExpr(*BAR_KEY, f"session_no - row_number() {over(['ticker'], ['date'])} AS run")
     gaps = runs.groupBy("ticker", "run").agg(

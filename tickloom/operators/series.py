@@ -55,13 +55,14 @@ class Series:
     order: tuple[str, ...]
     n_rows: int = 0
     is_long: Column | None = None
-    block: Column | None = None
+    cuts: Column | None = None
+    n_cuts: int = 0
     has_copies: bool = False
     has_hot_copies: bool = False
 
     @property
     def is_cut(self) -> bool:
-        return self.block is not None
+        return self.cuts is not None
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -84,7 +85,16 @@ class Series:
         return replace(self, has_copies=False, has_hot_copies=False)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BLOCK, self.block) if self.is_cut and BLOCK not in rows.columns else rows
+        """Add each row's block, the number of cut points at or before it."""
+        if not self.is_cut or BLOCK in rows.columns:
+            return rows
+        # A binary search with one projection per step, which Spark compiles. A lambda would be interpreted.
+        place = f"struct({', '.join((*self.keys, *self.order))})"
+        rows = rows.withColumn("_cuts", self.cuts).selectExpr("*", f"0 AS {BLOCK}")
+        for half in (2**power for power in reversed(range(self.n_cuts.bit_length()))):
+            is_past = f"get(_cuts, {BLOCK} + {half - 1}) <= {place}"
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({is_past}, {half}, 0)"))
+        return rows.drop("_cuts")
 
     def long_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut, with their block."""
@@ -132,7 +142,8 @@ def plan_series(
     return replace(
         whole,
         is_long=is_long,
-        block=F.when(is_long, _cuts_passed(places, cuts)).otherwise(0),
+        cuts=F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema)),
+        n_cuts=len(cuts),
         has_hot_copies=copies and any(one == other for one, other in pairwise(cuts)),
     )
 
@@ -147,18 +158,6 @@ def _cut_points(places: DataFrame, block_rows: float) -> list[dict]:
     return json.loads(sample.select(F.to_json(F.expr(cuts), with_microseconds)).first()[0])
 
 
-def _cuts_passed(places: DataFrame, cuts: list[dict]) -> Column:
-    """The number of cut points at or before a row, by binary search."""
-    points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
-    place = F.struct(*places.columns)
-    halves = F.lit([2**power for power in reversed(range(max(1, len(cuts).bit_length())))])
-    return F.aggregate(
-        halves,
-        F.lit(0),
-        lambda passed, half: passed + F.when(F.try_element_at(points, passed + half) <= place, half).otherwise(0),
-    )
-
-
 def _block_carries(long_rows: DataFrame, series: Series, summary: str, carry: str, frame: str = "") -> DataFrame:
     """Per block: the aggregate `_summary` of its rows, and `_carry`, a window function of the summaries."""
     summaries = long_rows.groupBy(*series.partition).agg(F.expr(f"{summary} AS _summary"))

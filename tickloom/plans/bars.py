@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.load import compact_bars
 from tickloom.operators import actions, bars, quality, trades
-from tickloom.schemas import BAR_KEY, BAR_VALUES
 from tickloom.sources.inputs import read_input
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.table import Table
@@ -41,9 +40,8 @@ def ticker_history(spark: SparkSession, data_dir: str, ticker: str = BENCHMARK_F
 def compact_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table rewritten with one row per ticker and date, beside what each row replaced."""
     table = Table(spark, scratch_folder(spark, "ohlcv"))
-    repeated = compact_bars(read_input(spark, data_dir, "ohlcv"), table)["repeated_dates"]
-    rows = table.read().select(*BAR_KEY, "bar_id", *BAR_VALUES).join(repeated, list(BAR_KEY), "left")
-    return rows.fillna({"n_versions": 1, "conflicting": False})
+    compact_bars(read_input(spark, data_dir, "ohlcv"), table)
+    return table.read().drop("loaded_at")
 
 
 def ohlcv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

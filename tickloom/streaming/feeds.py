@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import INPUT_SCHEMAS
+from tickloom.sources.csv_zone import RAW_SUFFIX, scanned_ticker
 from tickloom.sources.folder import Folder
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.job import StreamJob
@@ -17,6 +18,21 @@ def parquet_feed(spark: SparkSession, folder: str, name: str, bytes_per_batch: s
     return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(folder)
 
 
+def download_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor files `<ticker>.csv` as they land in or below `folder`, in the shape of the `raw_files` table.
+
+    Spark reads a path once, so put each delivery into a new subfolder. A later file counts as newer.
+    """
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{RAW_SUFFIX}")
+    return files.select(
+        F.expr("unix_micros(modificationTime) AS file_id"),
+        F.concat(scanned_ticker(RAW_SUFFIX), F.lit(RAW_SUFFIX)).alias("file_name"),
+        F.expr("string(content) AS body"),
+    )
+
+
 class Replay:
     """Hands the rows of the input table `name` to a stream in about equal deliveries, ordered by `arrival`.
 
