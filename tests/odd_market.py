@@ -45,7 +45,7 @@ DAYS = [day for n in range(900) if (day := dt.date(2023, 1, 2) + dt.timedelta(n)
 # Deliberately broken headers, cells and lines, as vendors deliver them.
 HEADERS = (
     "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits",
-    "﻿CLOSE,VOLUME,DATE,OPEN,HIGH,LOW,Capital Gains",
+    "\ufeffCLOSE,VOLUME,DATE,OPEN,HIGH,LOW,Capital Gains",
     'Date,"Note, long",Open,High ,Low,Close,Close,Index,Volume',
 )
 ODD_CELLS = ("", " 7.5 ", '"8.25"', "NaN", "null", "inf", "-", '"1,204.50"', "900.0", "1.25e4", "12K", "1e999", "1d")
@@ -162,7 +162,7 @@ def _actions(random: Random) -> list[tuple]:
 
 
 def _csv(random: Random, header: str, days: list[dt.date], ending: str) -> str:
-    names = header.replace('"Note, long"', "note").lstrip("﻿").lower().split(",")
+    names = header.replace('"Note, long"', "note").lstrip("\ufeff").lower().split(",")
     lines = [header]
     for number, (day, close) in enumerate(zip(days, _closes(Random(1), len(days)))):
         date = _spoiled(random, f"{day}{random.choice(['', ' 00:00:00+09:00'])}", 0.03, ODD_DATES)
@@ -190,7 +190,8 @@ def _raw_files(random: Random) -> list[tuple]:
 def _clean_files(random: Random) -> list[tuple]:
     headers = ("index,date,open,high,low,close,volume", "volume,close,low,high,open,date,index,adj_close")
     bodies = {ticker: _csv(random, random.choice(headers), DAYS[-70:], "\n") for ticker in TICKERS}
-    return [(f"{ticker}.clean.csv", _evening(DAYS[-1]), body) for ticker, body in (bodies | {"ONE": headers[0]}).items()]
+    bodies["ONE"] = headers[0]
+    return [(f"{ticker}.clean.csv", _evening(DAYS[-1]), body) for ticker, body in bodies.items()]
 
 
 def _symbols(random: Random) -> list[tuple]:

@@ -1,16 +1,23 @@
 """Helpers that several test modules share."""
 
+import datetime as dt
+import itertools
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import sql
 from tickloom.schemas import INPUT_SCHEMAS
+from tickloom.session import small_table
+from tickloom.sources.folder import Folder
 
 
 def data_folder(size: str) -> str:
@@ -42,8 +49,55 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table,
     left, right = (table.sort_by(order) for table in tables)
     for name in left.column_names:
         np.testing.assert_array_equal(left[name].is_null(), right[name].is_null(), f"nulls of {name}")
-        values = [table[name].drop_null().to_numpy() for table in (left, right)]
+        present = [table[name].drop_null().to_numpy() for table in (left, right)]
         if name in floats:
-            np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(*present, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
-            np.testing.assert_array_equal(*values, name)
+            np.testing.assert_array_equal(*present, name)
+
+
+def day(number: int) -> dt.date:
+    """The date of a made-up series' bar `number`, counted from 1."""
+    return dt.date(2023, 12, 31) + dt.timedelta(number)
+
+
+def bar_rows(closes: dict[str, Sequence[float | None]]) -> list[tuple]:
+    """Rows of the bar table with these closes per ticker, one a day, each loaded on its own evening."""
+    numbered = [(ticker, day(n), close) for ticker, series in closes.items() for n, close in enumerate(series, 1)]
+    return [bar_row(bar_id, *bar) for bar_id, bar in enumerate(numbered)]
+
+
+def bar_row(bar_id: int, ticker: str, date: dt.date, close: float | None, loaded_on: dt.date | None = None) -> tuple:
+    return (bar_id, ticker, date, *[close] * 4, 100, dt.datetime.combine(loaded_on or date, dt.time(21)))
+
+
+def input_frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return small_table(spark, rows, INPUT_SCHEMAS[name])
+
+
+def bar_frame(spark: SparkSession, closes: dict[str, Sequence[float | None]]) -> DataFrame:
+    return input_frame(spark, "ohlcv", bar_rows(closes))
+
+
+def values(rows: DataFrame, *columns: str, order: Sequence[str] = ()) -> list:
+    """The `columns` as tuples, or one column as plain values, sorted by `order` or else by themselves."""
+    collected = rows.orderBy(*(order or columns)).select(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
+
+
+class Stop(Exception):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int = 1, path_ending: str = "") -> Iterator[None]:
+    """Raise `Stop` in place of the `number`th commit to a folder with this ending, after its data is written."""
+    add_version, calls = Folder.add_version, itertools.count(1)
+
+    def add_or_stop(folder: Folder, *args) -> None:
+        if folder.uri.endswith(path_ending) and next(calls) == number:
+            raise Stop("stopped for the test")
+        add_version(folder, *args)
+
+    with mock.patch.object(Folder, "add_version", add_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield

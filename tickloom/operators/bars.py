@@ -4,6 +4,7 @@ The bar table may hold a ticker's date any number of times, so series over it go
 After `current_bars` a ticker has at most one row per calendar day, and plain windows by ticker are safe.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -20,9 +21,9 @@ from tickloom.schemas import BAR_KEY, BAR_VALUES, PRICES
 DAILY_SERIES = Series(("ticker",), ("date",))
 
 
-def bar_series(bars: DataFrame) -> Series:
+def bar_series(bars: DataFrame, most_rows: float = math.inf) -> Series:
     """Each ticker's stored rows by date. Repeated dates stay, in the order of loading."""
-    return plan_series(bars, "ticker", ("date", "bar_id"))
+    return plan_series(bars, "ticker", ("date", "bar_id"), most_rows=most_rows)
 
 
 def closes_of(bars: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from tickloom.sources.scratch import materialize
 # A date that is stored twice has two feature rows and two bars, so a joined row is named by both.
 ROW_KEY = ("feature_id", "bar_id", "ticker", "date")
 
+# Forty years of sessions. A ticker with more rows repeats its dates, and the join multiplies those.
+MOST_BARS_PAIRED = 10_000
+
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 
 # Past warm-up only a return can be missing, and that blanks the volatility too. Testing nothing else
@@ -31,7 +34,7 @@ def join_bars(features: DataFrame, bars: DataFrame) -> DataFrame:
 
 def training_rows(features: DataFrame, bars: DataFrame) -> DataFrame:
     """Label a stored feature table against a bar table."""
-    labelled = _labelled_by_join(features.select(*FEATURE_TABLE_COLUMNS), bars, bar_series(features))
+    labelled = _labelled_by_join(features.select(*FEATURE_TABLE_COLUMNS), bars, bar_series(features, MOST_BARS_PAIRED))
     return _trainable(labelled.dropna(subset=list(FEATURES))).select(*ROW_KEY, *FEATURES, "label_date", "target")
 
 
@@ -77,14 +80,14 @@ def _labelled_by_join(features: DataFrame, bars: DataFrame, series: Series) -> D
 
 
 def _labelled_from_bars(bars: DataFrame, universe: Universe, features: Sequence[str]) -> DataFrame:
-    series = bar_series(bars)
+    series = bar_series(bars, MOST_BARS_PAIRED)
     spans = [span for span in STANDARD.ema_spans if f"ema_{span}" in features]
     rolling = with_rolling(restrict(closes_of(bars), universe), series)
-    if series.is_cut:
+    if series.is_cut or series.longest > MOST_BARS_PAIRED:
         warm = with_emas(rolling, series, "close", spans).where(IS_WARM).drop("close")
         return _labelled_by_join(materialize(warm, "features"), bars, series)
 
-    # Every series was measured to fit a task, and a date's bars already lie side by side there. Pairing
+    # Every series was measured to be short, and a date's bars already lie side by side there. Pairing
     # them in place gives features, join and label in one shuffle instead of four.
     same_date = over(["ticker"], ["date"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     partners = f"sort_array(collect_list(struct(bar_id, close)) {same_date}) AS partners"

@@ -33,10 +33,12 @@ def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int])
         return rows
     partition = list(series.partition)
     arranged = _sorted(rows, series)
+    schema = ", ".join([arranged.schema.toDDL(), *(f"ema_{span} DOUBLE" for span in spans)])
     kept, past_columns = arranged.columns, []
     if series.is_cut:
-        pasts = _block_pasts(rows, series, price, spans)
-        arranged, past_columns = arranged.join(F.broadcast(pasts), partition, "left"), pasts.columns[len(partition) :]
+        block_pasts = _block_pasts(rows, series, price, spans)
+        past_columns = block_pasts.columns[len(partition) :]
+        arranged = arranged.join(F.broadcast(block_pasts), partition, "left")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_past = None, None
@@ -58,7 +60,6 @@ def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int])
                 result = result.append_column(f"ema_{span}", pa.array(average, from_pandas=True))
             yield result
 
-    schema = ", ".join([arranged.select(*(f"`{name}`" for name in kept)).schema.toDDL(), *(f"ema_{n} DOUBLE" for n in spans)])
     return arranged.sortWithinPartitions(*partition, *series.order).mapInArrow(scan, schema)
 
 

@@ -54,6 +54,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     n_rows: int = 0
+    longest: int = 0
     is_long: Column | None = None
     cuts: Column | None = None
     n_cuts: int = 0
@@ -120,16 +121,16 @@ def plan_series(
 
     Without a `key` all rows form one series. `order` must tell a series' rows apart. With `copies`, rows
     that agree in its last column are repeats of one row and count once. `most_rows` lowers a task's share,
-    for callers that hold a series in memory.
+    for callers that hold a series in memory or multiply its rows.
     """
     spark = rows.sparkSession
     keys = (key,) if key else ()
     n_rows, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    whole = Series(keys, tuple(order), n_rows or 0, has_copies=copies)
+    whole = Series(keys, tuple(order), n_rows or 0, longest or 0, has_copies=copies)
     uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
     fair_share = min(most_rows, max(uncut_rows, whole.n_rows / task_count(spark)))
     fair_share = max(fair_share, whole.n_rows / MOST_TASKS)
-    if (longest or 0) <= fair_share and key:
+    if key and whole.longest <= fair_share:
         return whole
 
     places = rows.select(*keys, *order)

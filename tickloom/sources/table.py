@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from tickloom.session import small_table
 from tickloom.sources.folder import Folder
 
-# Merged parts are folded into one once there are this many and they outweigh the first part.
+# Parts are folded into one once there are this many and the later ones outweigh the first. A row is thus
+# rewritten only as often as the table doubles.
 PARTS_BEFORE_COMPACTING = 16
 
 
@@ -41,6 +42,14 @@ class _Commit:
     merge_key: list[str] | None = None
     progress: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, run: Run) -> bool:
+        return run.writer in self.progress and self.progress[run.writer] >= run.position
+
+    @property
+    def is_fragmented(self) -> bool:
+        sizes = [part["bytes"] for part in self.parts]
+        return len(sizes) >= PARTS_BEFORE_COMPACTING and sum(sizes[1:]) >= sizes[0]
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str):
@@ -55,9 +64,6 @@ class Table:
         """The position of the writer's last committed run."""
         return self._last_commit().progress.get(writer)
 
-    def has(self, run: Run) -> bool:
-        return _includes(self._last_commit(), run)
-
     def read(self, or_empty: str | None = None) -> DataFrame:
         """The rows as of now. A table that was never written is an error, unless `or_empty` gives its schema."""
         commit = self._last_commit()
@@ -95,10 +101,7 @@ class Table:
         Rows that meet the condition `delete` take the stored ones away and are not added. Only the changes
         are written, and `read` applies them.
         """
-        parts = self._commit(rows, run, merge_key=list(key), delete=delete).parts
-        sizes = [part["bytes"] for part in parts]
-        if len(sizes) >= PARTS_BEFORE_COMPACTING and sum(sizes[1:]) >= sizes[0]:
-            self.compact()
+        self._commit(rows, run, merge_key=list(key), delete=delete)
 
     def compact(self) -> None:
         """Rewrite the table as one part, so that readers have no changes to apply."""
@@ -118,10 +121,13 @@ class Table:
         overwrite: bool = False,
         merge_key: list[str] | None = None,
         delete: str = "false",
-    ) -> _Commit:
+    ) -> None:
         last = self._last_commit()
-        if run and _includes(last, run):
-            return last
+        if run and last.includes(run):
+            return
+        if last.is_fragmented and not overwrite:
+            self.compact()
+            last = self._last_commit()
         if overwrite or last.schema is None:
             last = _Commit(last.number, rows.schema.jsonValue(), progress=last.progress)
         if merge_key and last.merge_key not in (None, merge_key):
@@ -141,7 +147,6 @@ class Table:
             progress=last.progress | ({run.writer: run.position} if run else {}),
         )
         self._folder.add_version(json.dumps(asdict(commit)), number)
-        return commit
 
     def _widened(self, stored: StructType, added: StructType) -> StructType:
         """The stored schema and any new columns, which older rows read as null."""
@@ -152,10 +157,6 @@ class Table:
         return StructType([*stored, *(column for column in added if column.name not in types)])
 
 
-def _includes(commit: _Commit, run: Run) -> bool:
-    return run.writer in commit.progress and commit.progress[run.writer] >= run.position
-
-
 def _without_replaced(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     latest = changes.groupBy(*key).agg(F.expr("max(_commit) AS _replaced_in"))
     return rows.join(latest, key, "left").where("_commit >= coalesce(_replaced_in, 0)").select(*rows.columns)

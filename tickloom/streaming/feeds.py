@@ -36,7 +36,8 @@ def download_feed(spark: SparkSession, folder: str) -> DataFrame:
 class Replay:
     """Hands the rows of the input table `name` to a stream in about equal deliveries, ordered by `arrival`.
 
-    It serves backfills, and trying a job on history. A delivery may be any number of files.
+    `arrival` is a column or expression that is never null. A replay serves backfills, and trying a job on
+    history. A delivery may be any number of files.
     """
 
     def __init__(self, rows: DataFrame, name: str, arrival: str, deliveries: int = DELIVERIES):
@@ -47,7 +48,7 @@ class Replay:
         self.stream = parquet_feed(spark, f"{self._folder.uri}/landed", name)
 
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
+        ends = rows.select(F.percentile_approx(F.expr(arrival), shares, 100)).scalar()
         delivery = " + ".join(f"int({arrival} > _ends[{number}])" for number in range(deliveries))
         dealt = rows.withColumn("_ends", ends).selectExpr(*rows.columns, f"{delivery} AS delivery")
         dealt.write.partitionBy("delivery").parquet(f"{self._folder.uri}/waiting")

@@ -17,8 +17,9 @@ from tickloom.sources.table import Run
 from tickloom.streaming.bar_state import accepted_bars
 from tickloom.streaming.job import TableStreamJob
 
-# Before any label, every coefficient is 0 with unit variance, and every probability is one half.
-UNTRAINED = replace(LogisticModel.constant(FEATURES), hessian=np.eye(len(FEATURES) + 1).tolist())
+# Before any label every probability is one half. The penalty is that of the batch model, and just enough
+# on the intercept to keep it finite while the labels are all alike.
+UNTRAINED = replace(LogisticModel.constant(FEATURES), hessian=np.diag([1.0] * len(FEATURES) + [1e-6]).tolist())
 
 
 class OnlineTrainingStream(TableStreamJob):
@@ -71,9 +72,9 @@ class OnlineTrainingStream(TableStreamJob):
         return (stored["batch_no"], LogisticModel(**stored["model"])) if stored else (-1, UNTRAINED)
 
     def _score_and_learn(self, bars: DataFrame, model: LogisticModel, run: Run) -> None:
-        calls = model.score(bars.where(IS_COMPLETE)).selectExpr(
-            *BAR_KEY, "bar_id", f"{run.position}L AS batch_no", f"{model.n_train}L AS n_learned", "probability", "prediction"
-        )
+        version = (f"{run.position}L AS batch_no", f"{model.n_train}L AS n_learned")
+        scored = model.score(bars.where(IS_COMPLETE))
+        calls = scored.selectExpr(*BAR_KEY, "bar_id", *version, "probability", "prediction")
         revealed = bars.selectExpr(
             "ticker",
             *(f"prior_{name} AS {name}" for name in ("date", *FEATURES)),
