@@ -34,7 +34,11 @@ CASES += [(name, "odd-cut") for name in CUT_SENSITIVE]
 @pytest.fixture(scope="module")
 def results(request, spark, cutting_spark, odd_market):
     """The selected cases, started ahead and side by side, because small queries mostly wait on one thread."""
-    setups = {"sample": (spark, data_folder("sf0.01")), "odd": (spark, odd_market), "odd-cut": (cutting_spark, odd_market)}
+    setups = {
+        "sample": (spark, data_folder("sf0.01")),
+        "odd": (spark, odd_market),
+        "odd-cut": (cutting_spark, odd_market),
+    }
 
     def both(name: str, market: str):
         session, folder = setups[market]
