@@ -1,21 +1,16 @@
 """Job 4: from the bar table to the feature table, in full or for what has changed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tickloom.functions.values import exprs
 from tickloom.jobs.reports import Reports
-from tickloom.operators.bars import closes_of
-from tickloom.operators.features import (
-    FEATURE_TABLE_COLUMNS,
-    IS_WARM,
-    feature_snapshot,
-    feature_table,
-    with_features,
-)
+from tickloom.operators.bars import bar_series, closes_of
+from tickloom.operators.features import FEATURE_TABLE_COLUMNS, IS_WARM, feature_snapshot, feature_table
+from tickloom.operators.indicators import with_indicators
 from tickloom.operators.rows import Universe, restrict, rows_per_ticker
+from tickloom.operators.series import Series
 from tickloom.schemas import BAR_KEY
+from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Run, Table
 
 # The feature table records under this name the latest load that it reflects, in microseconds.
@@ -45,10 +40,10 @@ def refresh_features(bars: DataFrame, universe: Universe, table: Table) -> Repor
     """
     done = table.progress(LOADS_WRITER)
     arrived = bars if done is None else bars.where(f"loaded_at > {EPOCH} + INTERVAL {done} MICROSECONDS")
-    revised = first_dates(restrict(arrived, universe))
+    revised = materialize(restrict(first_dates(arrived), universe), "revised-tickers")
     latest = arrived.selectExpr(f"timestampdiff(MICROSECOND, {EPOCH}, max(loaded_at))").first()[0]
     if latest is not None:
-        revise_features(table, bars, revised, Run(LOADS_WRITER, latest))
+        revise_features(table, bars, bar_series(bars), revised, Run(LOADS_WRITER, latest))
     return {"revised_tickers": revised}
 
 
@@ -57,15 +52,9 @@ def first_dates(arrived: DataFrame) -> DataFrame:
     return arrived.groupBy("ticker").agg(*exprs("min(date) AS since"))
 
 
-def revise_features(
-    table: Table,
-    bars: DataFrame,
-    revised: DataFrame,
-    run: Run,
-    featured: Callable[[DataFrame, Universe], DataFrame] = with_features,
-) -> None:
+def revise_features(table: Table, bars: DataFrame, series: Series, revised: DataFrame, run: Run) -> None:
     """Recompute the tickers in `revised` and merge their rows from `since` on. Rows that lost warm-up go."""
-    rows = featured(closes_of(bars), revised).join(revised, "ticker").where("date >= since")
+    rows = with_indicators(series.join(closes_of(bars), revised), series).where("date >= since")
     table.merge(rows.select(*FEATURE_TABLE_COLUMNS), BAR_KEY, run, delete=f"NOT ({IS_WARM})")
 
 

@@ -82,7 +82,7 @@ def _labelled_by_join(features: DataFrame, bars: DataFrame, series: Series) -> D
 def _labelled_from_bars(bars: DataFrame, universe: Universe, features: Sequence[str]) -> DataFrame:
     series = bar_series(bars, MOST_BARS_PAIRED)
     spans = [span for span in STANDARD.ema_spans if f"ema_{span}" in features]
-    rolling = with_rolling(restrict(closes_of(bars), universe), series)
+    rolling = with_rolling(restrict(closes_of(bars), universe, series), series)
     if series.is_cut or series.longest > MOST_BARS_PAIRED:
         warm = with_emas(rolling, series, "close", spans).where(IS_WARM).drop("close")
         return _labelled_by_join(materialize(warm, "features"), bars, series)

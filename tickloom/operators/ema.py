@@ -65,7 +65,7 @@ def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int])
 
 def _sorted(rows: DataFrame, series: Series) -> DataFrame:
     """Each block in one piece and in order. Spark skips both steps after a window over the same series."""
-    return series.arrange(rows).repartition(*series.partition).sortWithinPartitions(*series.partition, *series.order)
+    return series.arrange(rows).sortWithinPartitions(*series.partition, *series.order)
 
 
 def _prices(column: pa.Array) -> np.ndarray:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import exprs
-from tickloom.operators.bars import DAILY_SERIES, bar_series, closes_of, current_bars
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.bars import bar_series, closes_of
+from tickloom.operators.ema import with_emas
+from tickloom.operators.indicators import STANDARD, with_indicators, with_rolling
 from tickloom.operators.rows import Universe, restrict
 from tickloom.operators.series import with_row_number
 from tickloom.schemas import FEATURES
@@ -19,12 +20,8 @@ IS_WARM = "sma_50 IS NOT NULL"
 def with_features(bars: DataFrame, universe: Universe = None) -> DataFrame:
     """Every stored bar of the universe with the eight features, warm-up rows included."""
     # Measured before the universe is joined, the sizes come from a scan of one column.
-    return with_indicators(restrict(bars, universe), bar_series(bars))
-
-
-def with_current_features(bars: DataFrame, universe: Universe = None) -> DataFrame:
-    """Like `with_features`, where a date's newest bar replaces its others."""
-    return with_indicators(restrict(current_bars(bars), universe), DAILY_SERIES)
+    series = bar_series(bars)
+    return with_indicators(restrict(bars, universe, series), series)
 
 
 def feature_table(bars: DataFrame, universe: Universe = None) -> DataFrame:
@@ -45,13 +42,11 @@ def feature_snapshot(bars: DataFrame, universe: Universe = None) -> DataFrame:
     `bars_behind` counts the ticker's later bars and `days_behind` the days to the table's newest date.
     """
     series = bar_series(bars)
-    numbered = with_indicators(with_row_number(restrict(closes_of(bars), universe), series, "position"), series)
+    rolling = with_rolling(restrict(closes_of(bars), universe, series), series)
+    numbered = with_emas(with_row_number(rolling, series, "position"), series, "close", STANDARD.ema_spans)
     warm_position = f"IF({IS_WARM}, position, NULL)"
-    latest = numbered.groupBy("ticker").agg(
-        *exprs(
-            *(f"max_by({name}, {warm_position}) AS {name}" for name in ("bar_id", "date", "close", *FEATURES)),
-            f"max(position) - max({warm_position}) AS bars_behind",
-        )
-    )
+    last_warm = (f"max_by({name}, {warm_position}) AS {name}" for name in ("bar_id", "date", "close", *FEATURES))
+    bars_behind = f"max(position) - max({warm_position}) AS bars_behind"
+    latest = numbered.groupBy("ticker").agg(*exprs(*last_warm, bars_behind))
     newest_date = bars.selectExpr("max(date)").scalar()
     return latest.where(IS_WARM).withColumn("days_behind", F.datediff(newest_date, "date"))

@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import exprs
+from tickloom.operators.series import Series
 
 # The tickers that a job works on: a list, a table with a `ticker` column, or None for all.
 type Universe = Sequence[str] | DataFrame | None
 
+UNMEASURED = Series(("ticker",), ())
+
 
 def tracked_tickers(symbols: DataFrame) -> DataFrame:
     return symbols.where("tracked").select("ticker")
 
 
-def restrict(rows: DataFrame, universe: Universe) -> DataFrame:
-    """Keep the rows of the universe. A table of tickers grows with the data, so Spark picks the join."""
+def restrict(rows: DataFrame, universe: Universe, series: Series = UNMEASURED) -> DataFrame:
+    """Keep the rows of the universe. Pass their `series`, if measured, to keep a long one off a single task.
+
+    A table of tickers grows with the data, so Spark picks the join by its size.
+    """
     if universe is None:
         return rows
     if isinstance(universe, DataFrame):
-        return rows.join(universe.select("ticker"), "ticker", "left_semi")
+        return series.join(rows, universe.select("ticker"), "left_semi")
     return rows.where(F.col("ticker").isin(list(universe)))
 
 

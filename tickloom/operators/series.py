@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,6 +32,9 @@ MOST_TASKS = 10_000
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 20
 
+LEAST_ROWS_PER_TASK = 10_000
+SMALL_ROWS_PER_CORE = 100_000
+
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -53,11 +56,18 @@ class Series:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+
+    # What was measured: all rows, those of the longest series, and the tasks for a small input.
     n_rows: int = 0
     longest: int = 0
+    n_tasks: int | None = None
+
+    # Whether a row's series is cut, and the cut points: a constant array of (keys, order) in ascending order.
     is_long: Column | None = None
     cuts: Column | None = None
     n_cuts: int = 0
+
+    # Whether rows repeat, and whether one repeats so often that its copies alone would fill a block.
     has_copies: bool = False
     has_hot_copies: bool = False
 
@@ -101,13 +111,18 @@ class Series:
         """The rows of the series that are cut, with their block."""
         return self.with_block(rows.where(self.is_long))
 
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table of one row per key. Its few rows for long series are broadcast, to keep those spread."""
+        if not self.is_cut:
+            return rows.join(per_key, list(self.keys), how)
+        long_part = rows.where(self.is_long).join(F.broadcast(per_key.where(self.is_long)), list(self.keys), how)
+        return rows.where(~self.is_long).join(per_key, list(self.keys), how).unionByName(long_part)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each block's rows together, each of them once."""
+        """Bring each block's rows together, each of them once. Rows that already lie so are not moved."""
         if self.has_hot_copies:
             rows = rows.distinct()
-        if self.is_cut:
-            # Spark would otherwise keep an earlier partitioning by key, with all blocks in one task.
-            rows = self.with_block(rows).repartition(*self.partition)
+        rows = self.with_block(rows).repartition(*([self.n_tasks] if self.n_tasks else []), *self.partition)
         if self.has_copies:
             same = f"{self.order[-1]} = lag({self.order[-1]}) {self.over()}"
             rows = rows.selectExpr("*", f"{same} AS _copy").where("_copy IS NOT TRUE").drop("_copy")
@@ -126,11 +141,12 @@ def plan_series(
     spark = rows.sparkSession
     keys = (key,) if key else ()
     n_rows, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    whole = Series(keys, tuple(order), n_rows or 0, longest or 0, has_copies=copies)
+    n_rows, longest = n_rows or 0, longest or 0
+    whole = Series(keys, tuple(order), n_rows, longest, _tasks_if_small(spark, n_rows), has_copies=copies)
     uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
-    fair_share = min(most_rows, max(uncut_rows, whole.n_rows / task_count(spark)))
-    fair_share = max(fair_share, whole.n_rows / MOST_TASKS)
-    if key and whole.longest <= fair_share:
+    fair_share = min(most_rows, max(uncut_rows, n_rows / task_count(spark)))
+    fair_share = max(fair_share, n_rows / MOST_TASKS)
+    if key and longest <= fair_share:
         return whole
 
     places = rows.select(*keys, *order)
@@ -149,6 +165,12 @@ def plan_series(
     )
 
 
+def _tasks_if_small(spark: SparkSession, n_rows: int) -> int | None:
+    """Spark sizes tasks by bytes, which leaves cores idle where few narrow rows each take much work."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores, 1 + n_rows // LEAST_ROWS_PER_TASK) if n_rows < cores * SMALL_ROWS_PER_CORE else None
+
+
 def _cut_points(places: DataFrame, block_rows: float) -> list[dict]:
     """Ascending places about `block_rows` apart, from a sample whose size depends on the tasks alone."""
     fraction = min(1.0, SAMPLES_PER_BLOCK / block_rows)

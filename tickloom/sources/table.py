@@ -158,8 +158,9 @@ class Table:
 
 
 def _without_replaced(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    latest = changes.groupBy(*key).agg(F.expr("max(_commit) AS _replaced_in"))
-    return rows.join(latest, key, "left").where("_commit >= coalesce(_replaced_in, 0)").select(*rows.columns)
+    merges = changes.selectExpr(*(f"{name} AS _merged_{name}" for name in (*key, "_commit"))).distinct()
+    is_later = " AND ".join([*(f"{name} = _merged_{name}" for name in key), "_commit < _merged__commit"])
+    return rows.join(merges, F.expr(is_later), "left_anti")
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:

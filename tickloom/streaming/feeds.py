@@ -1,9 +1,13 @@
 """Streams over folders that files land in, and replaying a stored table into such a folder."""
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import INPUT_SCHEMAS
+from tickloom.session import side_by_side
 from tickloom.sources.csv_zone import RAW_SUFFIX, scanned_ticker
 from tickloom.sources.folder import Folder
 from tickloom.sources.scratch import scratch_folder
@@ -47,17 +51,20 @@ class Replay:
         self._folder.create("landed")
         self.stream = parquet_feed(spark, f"{self._folder.uri}/landed", name)
 
+        order = F.expr(arrival)
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.select(F.percentile_approx(F.expr(arrival), shares, 100)).scalar()
-        delivery = " + ".join(f"int({arrival} > _ends[{number}])" for number in range(deliveries))
-        dealt = rows.withColumn("_ends", ends).selectExpr(*rows.columns, f"{delivery} AS delivery")
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder.uri}/waiting")
+        quantiles = rows.select(F.percentile_approx(order, shares, 100).alias("ends"))
+        # As text, a time comes back the same in any time zone.
+        texts = quantiles.selectExpr("CAST(ends AS ARRAY<STRING>)").first()[0] or [None] * deliveries
+        is_due = [F.lit(False), *(order <= F.lit(end).cast(quantiles.schema[0].dataType.elementType) for end in texts)]
+        lots = (rows.where(now & ~before) for before, now in pairwise(is_due))
+        waiting = f"{self._folder.uri}/waiting"
+        side_by_side(spark, *(partial(lot.write.parquet, f"{waiting}/{number}") for number, lot in enumerate(lots)))
 
     def deliver(self, number: int) -> None:
         """Let all files of a delivery land at once."""
-        waiting = f"waiting/delivery={number}"
-        if self._folder.exists(waiting):
-            self._folder.move(waiting, f"landed/{number}")
+        if number < self.deliveries:
+            self._folder.move(f"waiting/{number}", f"landed/{number}")
 
 
 def replay(job: StreamJob, *feeds: Replay) -> None:

@@ -11,9 +11,8 @@ from tickloom.functions.metrics import CELLS, cell_counts, cell_ratios
 from tickloom.functions.values import exprs
 from tickloom.jobs.features import first_dates, revise_features
 from tickloom.operators import cleaning
-from tickloom.operators.bars import closes_of
+from tickloom.operators.bars import DAILY_SERIES, closes_of, current_bars
 from tickloom.operators.downloads import downloads
-from tickloom.operators.features import with_current_features
 from tickloom.operators.outcomes import CALL_KEY, IS_CALL, with_outcomes
 from tickloom.operators.rows import Universe, newest, restrict
 from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE_SCHEMA, FEATURES
@@ -76,7 +75,7 @@ class FeatureStream(TableStreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         self.closes.append(batch, run)
         revised = restrict(first_dates(batch), self.universe)
-        revise_features(self.features, self.closes.read(), revised, run, with_current_features)
+        revise_features(self.features, current_bars(self.closes.read()), DAILY_SERIES, revised, run)
 
     def result(self) -> DataFrame:
         return self.features.read(or_empty=FEATURE_TABLE_SCHEMA).select(*BAR_KEY, "bar_id", *FEATURES)

@@ -160,9 +160,9 @@ class TradeIndicatorStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         live = self.live.read(or_empty=self.LIVE)
-        reached = live.selectExpr("ticker AS known", "last_seq")
-        fresh = batch.join(reached, F.expr("ticker = known AND seq <= last_seq"), "left_anti")
-        aged = with_row_number(fresh, plan_series(batch, "ticker", ["newest_first"], copies=True), "age")
+        series = plan_series(batch, "ticker", ["newest_first"], copies=True)
+        reached = series.join(batch, live.select("ticker", "last_seq"), "left")
+        aged = with_row_number(reached.where("last_seq IS NULL OR seq > last_seq"), series, "age")
         both = self._summarized(aged).join(live.selectExpr("ticker", "struct(*) AS old"), "ticker", "left")
         self.live.merge(self._advanced(both), ["ticker"], run)
 
