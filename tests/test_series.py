@@ -58,3 +58,10 @@ def test_a_row_that_is_a_third_of_the_table_counts_once(cutting_spark):
 @pytest.mark.parametrize(("position", "found"), [(1, [0]), (3333, [3332]), (6000, [5999]), (6001, [])])
 def test_the_row_at_a_position(skewed, position, found):
     assert [row.id for row in row_at(skewed, plan_series(skewed, None, ["id"]), position).collect()] == found
+
+
+def test_as_many_blocks_as_a_large_cluster_has(spark):
+    rows = spark.range(20_000).selectExpr("'a' AS key", "id")
+    series = plan_series(rows, "key", ["id"], most_rows=1)
+    assert series.n_cuts == 20_000
+    assert with_row_number(rows, series, "n").where("n = id + 1").count() == 20_000

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.session import task_count
+from tickloom.session import small_table, task_count
 
 BLOCK = "_block"
 
@@ -62,7 +62,7 @@ class Series:
     longest: int = 0
     n_tasks: int | None = None
 
-    # Whether a row's series is cut, and the cut points: a constant array of (keys, order) in ascending order.
+    # Whether a row's series is cut, and the cut points: an array of (keys, order) in ascending order.
     is_long: Column | None = None
     cuts: Column | None = None
     n_cuts: int = 0
@@ -99,13 +99,15 @@ class Series:
         """Add each row's block, the number of cut points at or before it."""
         if not self.is_cut or BLOCK in rows.columns:
             return rows
-        # A binary search with one projection per step, which Spark compiles. A lambda would be interpreted.
-        place = f"struct({', '.join((*self.keys, *self.order))})"
-        rows = rows.withColumn("_cuts", self.cuts).selectExpr("*", f"0 AS {BLOCK}")
+        # A binary search, unrolled because a lambda would not be compiled. Each step ends in a generator, since
+        # Spark inlines projections when it traces a join key, which would double the expression at every step.
+        place = F.expr(f"struct({', '.join((*self.keys, *self.order))})")
+        rows = rows.selectExpr("*", f"0 AS {BLOCK}")
         for half in (2**power for power in reversed(range(self.n_cuts.bit_length()))):
-            is_past = f"get(_cuts, {BLOCK} + {half - 1}) <= {place}"
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({is_past}, {half}, 0)"))
-        return rows.drop("_cuts")
+            is_past = F.get(self.cuts, F.expr(f"{BLOCK} + {half - 1}")) <= place
+            block = F.when(is_past, F.expr(f"{BLOCK} + {half}")).otherwise(F.expr(BLOCK))
+            rows = rows.withColumn(BLOCK, F.explode(F.array(block)))
+        return rows
 
     def long_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut, with their block."""
@@ -156,10 +158,12 @@ def plan_series(
         cuts_per_key = Counter(cut[key] for cut in cuts)
         cuts = [cut for cut in cuts if cuts_per_key[cut[key]] > 1]
         is_long = F.col(key).isin([name for name, count in cuts_per_key.items() if count > 1])
+    # As a subquery the cut points reach the tasks once and packed. A literal would be copied into every step.
+    listed = small_table(spark, [(json.dumps(cuts),)], "cuts STRING")
     return replace(
         whole,
         is_long=is_long,
-        cuts=F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema)),
+        cuts=listed.select(F.from_json("cuts", ArrayType(places.schema))).scalar(),
         n_cuts=len(cuts),
         has_hot_copies=copies and any(one == other for one, other in pairwise(cuts)),
     )

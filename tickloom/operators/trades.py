@@ -40,12 +40,12 @@ def trailing_years(trades: DataFrame, as_of: dt.date, years: int) -> DataFrame:
     return trades.where(f"ts >= CAST({start} AS TIMESTAMP_NTZ) AND ts < CAST({end} AS TIMESTAMP_NTZ)")
 
 
-def interval_start(minutes: int) -> str:
-    """SQL for the start of a trade's interval, counted from midnight on the market's own clock."""
+def interval_start(minutes: int, time: str = "ts") -> str:
+    """SQL for the start of the interval around `time`, counted from midnight on the market's own clock."""
     if not 0 < minutes <= 24 * 60:
         raise ValueError(f"an interval lasts from a minute to a day, not {minutes} minutes")
-    since_midnight = f"(hour(ts) * 60 + minute(ts)) DIV {minutes} * {minutes}"
-    return f"CAST({DAY} AS TIMESTAMP_NTZ) + INTERVAL 1 MINUTE * ({since_midnight})"
+    since_midnight = f"(hour({time}) * 60 + minute({time})) DIV {minutes} * {minutes}"
+    return f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + INTERVAL 1 MINUTE * ({since_midnight})"
 
 
 def summarize_periods(trades: DataFrame, period: str, name: str, aggregates: Sequence[str]) -> DataFrame:

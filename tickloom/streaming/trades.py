@@ -127,8 +127,9 @@ class FinalBarStream(TableStreamJob):
         return self.bars.read(or_empty=self.BARS)
 
     def _is_final(self, clock: str) -> str:
-        lifetime = f"INTERVAL {self.minutes + self.grace_minutes} MINUTES"
-        return f"({interval_start(self.minutes)} + {lifetime} <= TIMESTAMP_NTZ '{clock}')"
+        """Whether a trade's interval ended before the oldest trade that can still be on time."""
+        oldest_on_time = f"TIMESTAMP_NTZ '{clock}' - INTERVAL {self.grace_minutes} MINUTES"
+        return f"(ts < {interval_start(self.minutes, oldest_on_time)})"
 
     def _emit(self, open_trades: DataFrame, is_final: str, run: Run) -> None:
         self.bars.append(intraday_bars(open_trades.where(is_final), self.minutes), run)
