@@ -28,10 +28,12 @@ BLOCK = "_block"
 UNCUT_ROWS_SETTING = "spark.tickloom.series.uncutRows"
 UNCUT_ROWS = 50_000
 
+# Together these allow about 40,000 cut points, taken from 800,000 sampled keys, at any size of data.
 MOST_TASKS = 10_000
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 20
 
+# An input is small if it has fewer than the second number of rows for each core.
 LEAST_ROWS_PER_TASK = 10_000
 SMALL_ROWS_PER_CORE = 100_000
 
@@ -117,7 +119,8 @@ class Series:
         """Join a table of one row per key. Its few rows for long series are broadcast, to keep those spread."""
         if not self.is_cut:
             return rows.join(per_key, list(self.keys), how)
-        long_part = rows.where(self.is_long).join(F.broadcast(per_key.where(self.is_long)), list(self.keys), how)
+        of_long_keys = per_key.where(self.is_long)
+        long_part = rows.where(self.is_long).join(F.broadcast(of_long_keys), list(self.keys), how)
         return rows.where(~self.is_long).join(per_key, list(self.keys), how).unionByName(long_part)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -136,9 +139,9 @@ def plan_series(
 ) -> Series:
     """Measure the series in `rows` and choose cut points for the long ones.
 
-    Without a `key` all rows form one series. `order` must tell a series' rows apart. With `copies`, rows
-    that agree in its last column are repeats of one row and count once. `most_rows` lowers a task's share,
-    for callers that hold a series in memory or multiply its rows.
+    `key` is a column without nulls; if there is none, all rows form one series. `order` must tell a series'
+    rows apart. With `copies`, rows that agree in its last column are repeats of one row and count once.
+    `most_rows` lowers a task's share, for callers that hold a series in memory or multiply its rows.
     """
     spark = rows.sparkSession
     keys = (key,) if key else ()

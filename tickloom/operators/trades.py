@@ -4,12 +4,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.values import exprs, is_positive
 from tickloom.operators.indicators import Indicators, with_indicators
 from tickloom.operators.rows import newest
 from tickloom.operators.series import plan_series, with_last_known
+from tickloom.sources.scratch import materialize
 
 IS_VALID = f"ticker IS NOT NULL AND ts IS NOT NULL AND {is_positive('price')}"
 
@@ -89,6 +89,9 @@ def with_prior_features(trades: DataFrame, features: DataFrame, columns: Sequenc
         "CAST(date_add(date, 1) AS TIMESTAMP_NTZ) AS ts",
         f"struct(date AS feature_date, {', '.join(columns)}) AS released",
     )
+    if series.is_cut:
+        # Carrying values across blocks reads them a second time.
+        releases = materialize(releases, "released-features")
     timeline = rows.unionByName(releases, allowMissingColumns=True)
     known = with_last_known(timeline, series, "released", "known")
-    return known.where(F.col("seq").isNotNull()).select(*rows.columns, "known.*")
+    return known.where("seq IS NOT NULL").select(*rows.columns, "known.*")

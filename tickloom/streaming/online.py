@@ -55,7 +55,8 @@ class OnlineTrainingStream(TableStreamJob):
         try:
             learned_through, model = self._latest()
             if learned_through < run.position:
-                self._score_and_learn(restrict(batch, self.universe), model, run)
+                bars = batch.coalesce(self.spark.sparkContext.defaultParallelism)
+                self._score_and_learn(restrict(bars, self.universe), model, run)
         finally:
             batch.unpersist()
 
