@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.models.logistic import fit_logistic
 from tickloom.models.suite import LOGISTIC, save_models
 from tickloom.plans.datasets import training_set
+from tickloom.session import with_one_task_per_core
 from tickloom.sources.inputs import read_input, read_tracked
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.feeds import DELIVERIES, Replay, replay
@@ -26,8 +27,9 @@ ONLINE_DELIVERIES = 4
 
 def _replayed[J: StreamJob](job: J, data_dir: str, *arrivals: str, deliveries: int = DELIVERIES) -> J:
     """Run the job over its input tables, each ordered by its column in `arrivals`."""
+    spark = with_one_task_per_core(job.spark) if job.uses_state_store else job.spark
     tables = zip(job.inputs, arrivals, strict=True)
-    replay(job, *(Replay(read_input(job.spark, data_dir, name), name, by, deliveries) for name, by in tables))
+    replay(job, *(Replay(read_input(spark, data_dir, name), name, by, deliveries) for name, by in tables))
     return job
 
 

@@ -32,6 +32,16 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_one_task_per_core(spark: SparkSession) -> SparkSession:
+    """A sibling session for stateful streams, whose partitions Spark cannot merge and must commit one by one."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return sibling
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are cheap to store but costly to work on. Large inputs stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -32,6 +32,7 @@ class OnlineTrainingStream(TableStreamJob):
     """
 
     inputs = ("ohlcv",)
+    uses_state_store = True
     CALLS = (
         "ticker STRING, date DATE, bar_id BIGINT, batch_no BIGINT, n_learned BIGINT, probability DOUBLE, "
         "prediction INT"
@@ -55,8 +56,7 @@ class OnlineTrainingStream(TableStreamJob):
         try:
             learned_through, model = self._latest()
             if learned_through < run.position:
-                bars = batch.coalesce(self.spark.sparkContext.defaultParallelism)
-                self._score_and_learn(restrict(bars, self.universe), model, run)
+                self._score_and_learn(restrict(batch, self.universe), model, run)
         finally:
             batch.unpersist()
 
