@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.plain_models import ExactFit, UnbinnedForest, X, objective
 from tests.support import data_folder, expected
 from tickloom.models.logistic import fit_logistic
 from tickloom.models.suite import FOREST, LOGISTIC, fit_models, load_models, save_models, score_models
@@ -17,8 +18,6 @@ from tickloom.plans import models
 from tickloom.plans.catalog import QUERIES
 from tickloom.schemas import FEATURES
 
-X = list(FEATURES)
-
 MODEL_QUERIES = (
     "model_selection",
     "trades_to_model_report",
@@ -34,34 +33,6 @@ MODEL_QUERIES = (
 )
 
 
-def objective(rows: pd.DataFrame, weights: np.ndarray, intercept: float, c: float = 1) -> float:
-    logits = rows[X].to_numpy() @ weights + intercept
-    return (np.logaddexp(0, logits) - rows.target.to_numpy() * logits).sum() + weights @ weights / (2 * c)
-
-
-class ExactFit:
-    """The penalised fit by repeated weighted least squares on a quadratic bound, which always converges."""
-
-    def __init__(self, rows: pd.DataFrame, c: float = 1):
-        design = np.column_stack([rows[X], np.ones(len(rows))])
-        ridge, solution = np.eye(9)[:8] / np.sqrt(c), np.zeros(9)
-        for _ in range(3000):
-            reach = np.abs(design @ solution).clip(min=1e-9)
-            root = np.sqrt(np.tanh(reach / 2) / (2 * reach))
-            goal = np.concatenate([(rows.target - 0.5) / root, np.zeros(8)])
-            previous, solution = solution, np.linalg.lstsq(np.vstack([design * root[:, None], ridge]), goal)[0]
-            if np.abs(design @ (solution - previous)).max() < 1e-8:
-                break
-        self.weights, self.intercept = solution[:8], solution[8]
-        self.objective = objective(rows, self.weights, self.intercept, c)
-
-    def probability(self, rows: pd.DataFrame) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -(rows[X].to_numpy() @ self.weights + self.intercept)))
-
-    def accuracy(self, rows: pd.DataFrame) -> float:
-        return np.mean((self.probability(rows) > 0.5) == rows.target)
-
-
 @pytest.fixture(scope="module")
 def result(spark, odd_market):
     """A query's rows on the odd market. All are started at once, because the forests take a while."""
@@ -180,6 +151,14 @@ def test_the_forest_beats_chance_on_held_out_rows(result, labelled):
     assert np.mean(test.prediction == test.target) > 0.55
 
 
+def test_the_forest_is_close_to_one_without_bins(result, labelled):
+    test = result("random_forest_predictions").merge(labelled).query("subset == 'test'")
+    unbinned = UnbinnedForest(labelled.query("subset == 'train'"), test)
+    assert np.abs(test.probability - unbinned.probability).mean() < 0.1
+    importances = result("random_forest_importances").set_index("feature").importance
+    assert (importances - unbinned.importance).abs().max() < 0.2
+
+
 def test_the_forest_relies_on_the_return(result):
     ranked = result("random_forest_importances").sort_values("place")
     assert ranked.feature.iloc[0] == "daily_return"

@@ -6,6 +6,7 @@ from tickloom.jobs.reports import Reports
 from tickloom.operators import cleaning
 from tickloom.operators.rows import Universe, restrict
 from tickloom.sources.csv_zone import CLEAN_SUFFIX, RAW_SUFFIX, CsvZone
+from tickloom.sources.scratch import materialize
 
 
 def clean_raw_files(
@@ -19,15 +20,14 @@ def clean_raw_files(
     """Turn each `<ticker>.csv` into `<ticker>.clean.csv`: the lines with a valid date, in date order.
 
     A file without a date column is reported and skipped; with `strict` it raises a `ValueError` before
-    anything is written. Every file is cleaned where it is read, so no line is shuffled.
+    anything is written. A file is split, sorted and written within one task.
     """
     files = restrict(CsvZone(spark, raw_folder, RAW_SUFFIX).read(), universe)
-    if strict:
-        cleaning.require_date_column(files)
+    lines = cleaning.data_lines(files, date_pattern, keep_empty=True)
+    undated = materialize(lines.where("date IS NULL"), "undated-lines")
+    refused = cleaning.refusals_of(undated)
+    if strict and (example := refused.first()):
+        raise ValueError(f"the file of {example.ticker} has no date column, only: {example.column_names}")
     clean_zone = CsvZone(spark, clean_folder, CLEAN_SUFFIX)
-    clean_zone.write_lines(cleaning.clean_text(files, date_pattern), "date", "index")
-    return {
-        "refused_files": cleaning.refused_files(files),
-        "rejected_lines": cleaning.rejects_of(cleaning.data_lines(files, date_pattern)),
-        "rows_per_ticker": cleaning.line_counts(restrict(clean_zone.read(), universe)),
-    }
+    written = clean_zone.write_lines(cleaning.clean_text(files, date_pattern), "date", "index")
+    return {"refused_files": refused, "rejected_lines": cleaning.rejects_of(undated), "rows_per_ticker": written}

@@ -29,7 +29,7 @@ def compute_features(
     if run is None and mode == "append":
         run = Run(f"bars {restrict(bars, universe).selectExpr('bit_xor(xxhash64(ticker, bar_id))').first()[0]}")
     table.write(feature_table(bars, universe), mode, run)
-    return {"rows_per_ticker": rows_per_ticker(table.last_written())}
+    return {"rows_per_ticker": rows_per_ticker(table.last_written(run))}
 
 
 def refresh_features(bars: DataFrame, universe: Universe, table: Table) -> Reports:

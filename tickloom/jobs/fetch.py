@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.jobs.reports import Reports
 from tickloom.operators.actions import with_actions
-from tickloom.operators.cleaning import line_counts, raw_text
+from tickloom.operators.cleaning import raw_text
 from tickloom.operators.rows import Universe, restrict
 from tickloom.operators.trades import daily_bars, trailing_years
 from tickloom.sources.csv_zone import RAW_SUFFIX, CsvZone
@@ -27,6 +27,5 @@ def fetch_raw_bars(
     Each ticker with a bar has its file replaced in one step. Other files stay as they are.
     """
     bars = restrict(daily_bars(trailing_years(trades, as_of, years)), universe)
-    zone = CsvZone(trades.sparkSession, raw_folder, RAW_SUFFIX)
-    zone.write_lines(raw_text(with_actions(bars, actions).repartition("ticker")), "date")
-    return {"rows_per_ticker": line_counts(restrict(zone.read(), universe))}
+    lines = raw_text(with_actions(bars, actions).repartition("ticker"))
+    return {"rows_per_ticker": CsvZone(trades.sparkSession, raw_folder, RAW_SUFFIX).write_lines(lines, "date")}

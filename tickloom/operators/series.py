@@ -34,7 +34,7 @@ BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 20
 
 # An input is small if it has fewer than the second number of rows for each core.
-LEAST_ROWS_PER_TASK = 10_000
+LEAST_ROWS_PER_TASK = 5_000
 SMALL_ROWS_PER_CORE = 100_000
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -175,7 +175,10 @@ def plan_series(
 def _tasks_if_small(spark: SparkSession, n_rows: int) -> int | None:
     """Spark sizes tasks by bytes, which leaves cores idle where few narrow rows each take much work."""
     cores = spark.sparkContext.defaultParallelism
-    return min(cores, 1 + n_rows // LEAST_ROWS_PER_TASK) if n_rows < cores * SMALL_ROWS_PER_CORE else None
+    if n_rows >= cores * SMALL_ROWS_PER_CORE:
+        return None
+    # Spark skips a repeated shuffle only where it has more than one partition.
+    return max(2, min(cores, n_rows // LEAST_ROWS_PER_TASK))
 
 
 def _cut_points(places: DataFrame, block_rows: float) -> list[dict]:

@@ -79,8 +79,9 @@ SPLITTERS = {"positional": split_by_position, "chronological": split_by_date}
 def leakage_by_ticker(split: Split) -> DataFrame:
     """Per ticker, the test rows on dates that training has seen through another ticker, or has passed."""
     # Some other ticker trains on a date exactly if the least or the greatest one there is another.
+    # That leaves one row per calendar day, which is safe to broadcast.
     trained = split.train.groupBy("date").agg(*exprs("min(ticker) AS least", "max(ticker) AS greatest"))
-    rows = split.rows.select("ticker", "date", "subset").join(trained, "date", "left")
+    rows = split.rows.select("ticker", "date", "subset").join(F.broadcast(trained), "date", "left")
     rows = rows.withColumn("last_train_date", split.train.selectExpr("max(date)").scalar())
     counts = rows.groupBy("ticker").agg(
         *exprs(

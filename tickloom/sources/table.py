@@ -52,6 +52,8 @@ class _Commit:
 
 
 class Table:
+    """The table in the folder `path`. Each write takes an optional `Run`."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -79,10 +81,11 @@ class Table:
             rows = rows.where("NOT _deleted")
         return rows.drop("_commit", "_deleted")
 
-    def last_written(self) -> DataFrame:
-        """The rows that the newest write added."""
+    def last_written(self, run: Run | None = None) -> DataFrame:
+        """The rows that the newest write added, or the newest by the writer of `run` since the last compaction."""
         commit = self._last_commit()
-        return self._scan(commit, commit.parts[-1:]).where("NOT _deleted").drop("_commit", "_deleted")
+        own = [part for part in commit.parts if run is None or part["writer"] == run.writer]
+        return self._scan(commit, own[-1:]).where("NOT _deleted").drop("_commit", "_deleted")
 
     def write(self, rows: DataFrame, mode: str, run: Run | None = None) -> None:
         if mode not in ("append", "overwrite"):
@@ -138,7 +141,8 @@ class Table:
         folder = f"parts/{number}-{uuid.uuid4().hex}"
         marked = rows.selectExpr("*", f"{number}L AS _commit", f"({delete}) IS TRUE AS _deleted")
         marked.write.parquet(f"{self.path}/{folder}")
-        part = {"folder": folder, "bytes": self._folder.size(folder), "merged": merge_key is not None}
+        size = self._folder.size(folder)
+        part = {"folder": folder, "bytes": size, "merged": merge_key is not None, "writer": run and run.writer}
         commit = _Commit(
             number=number,
             schema=schema.jsonValue(),

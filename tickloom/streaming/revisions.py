@@ -42,7 +42,7 @@ class RawFileStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         files = restrict(downloads(batch), self.universe)
-        lines = cleaning.data_lines(files)
+        lines = cleaning.data_lines(files, keep_empty=True)
         source = "struct(file_id, index)"
         stored = self.bars.read(or_empty=self.BARS).selectExpr(*BAR_KEY, f"{source} AS stored_source")
         incoming = newest(cleaning.bars_of(lines), BAR_KEY, source).join(stored, list(BAR_KEY), "left")
@@ -50,7 +50,7 @@ class RawFileStream(TableStreamJob):
         side_by_side(
             self.spark,
             lambda: self.bars.merge(newer.select(*BAR_KEY, *BAR_VALUES, "file_id", "index"), BAR_KEY, run),
-            lambda: self.refused_files.append(cleaning.refused_files(files), run),
+            lambda: self.refused_files.append(cleaning.refusals_of(lines), run),
             lambda: self.rejected_lines.append(cleaning.rejects_of(lines), run),
         )
 
