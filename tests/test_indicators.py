@@ -80,6 +80,13 @@ def test_series_that_lie_end_to_end_are_smoothed_apart(series):
     np.testing.assert_allclose(together.T, apart.iloc[:, :3], atol=1e-9)
 
 
+def test_absurd_prices_do_not_spill_into_the_next_series():
+    prices = np.array([1.7e308, -1.7e308] * 4 + [5.0] * 8)
+    averages = smooth(SPANS, prices, np.array([0, 8]), np.tile(no_past(SPANS)[:, None], 2))
+    assert averages[0, 1] == pytest.approx(1.7e308 / 11 * 7)
+    assert (averages[:, 8:] == 5).all()
+
+
 @settings(deadline=None, database=None)
 @given(PRICE_LISTS, PRICE_LISTS)
 def test_smoothing_resumes_from_a_past(earlier, later):

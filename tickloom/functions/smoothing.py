@@ -14,6 +14,9 @@ import numpy as np
 
 from tickloom.functions.values import double
 
+# Dividing by a power of two is exact, and keeps one series' absurd prices from overflowing into the next.
+HEADROOM = 8
+
 
 def alpha(span):
     """The weight of the newest price."""
@@ -49,10 +52,10 @@ def smooth(spans: Sequence[int], prices: np.ndarray, starts: np.ndarray, pasts:
     if len(at) == 0:
         return averages
 
-    present, owner = prices[at], series[at]
+    present, owner = prices[at] / HEADROOM, series[at]
     is_first = np.diff(owner, prepend=-1) != 0
     kept = retention(spans, at - np.where(is_first, (starts - rows_since_price - 1)[owner], np.roll(at, 1)))
-    distance = np.nan_to_num(kept * (np.where(is_first, averages[:, at], np.roll(present, 1)) - present))
+    distance = np.nan_to_num(kept * (np.where(is_first, averages[:, at] / HEADROOM, np.roll(present, 1)) - present))
     kept[:, is_first] = 0
     reach = 1
     while kept[:, reach:].any():
@@ -61,7 +64,8 @@ def smooth(spans: Sequence[int], prices: np.ndarray, starts: np.ndarray, pasts:
         reach *= 2
 
     latest = np.cumsum(is_present) - 1
-    return np.where((latest >= 0) & (owner[latest] == series), (present + distance)[:, latest], averages)
+    has_price = (latest >= 0) & (owner[latest] == series)
+    return np.where(has_price, HEADROOM * (present + distance)[:, latest], averages)
 
 
 def no_past(spans: Sequence[int]) -> np.ndarray:

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import double, exprs
+from tickloom.functions.values import exprs
 from tickloom.models.forest import fit_forest
-from tickloom.models.logistic import Fit, fit_logistic_models
+from tickloom.models.logistic import Fit, fit_logistic_models, predict_by_key
 from tickloom.models.newton import Penalty
 from tickloom.models.suite import FOREST, LOGISTIC, Model
 from tickloom.operators.splits import Split
@@ -28,29 +28,18 @@ def walk_forward(labelled: DataFrame) -> DataFrame:
     years = labelled.selectExpr("collect_set(year(date))").first()[0]
     fits = {year: Fit(segments=range(min(years), year)) for year in years}
     models = fit_logistic_models(labelled, fits, segment="year(label_date)")
-
-    def outcome(logit: str, n_train: int, usual: int, objective: float) -> str:
-        values = f"int({logit} > 0) AS called, {n_train}L AS n_train, {usual} AS usual"
-        return f"struct({values}, {double(objective)} AS objective)"
-
-    cases = " ".join(
-        f"WHEN {year} THEN {outcome(m.logit, m.n_train, int(2 * m.n_up > m.n_train), m.objective)}"
-        for year, m in models.items()
-        if m.is_fitted
-    )
-    model_of_year = f"CASE year(date) WHEN NULL THEN {outcome('0', 0, 0, 0)} {cases} END"
-    tested = labelled.selectExpr("year(date) AS test_year", "target", f"{model_of_year} AS model")
-    yearly = tested.groupBy("test_year").agg(
+    fitted = {year: model for year, model in models.items() if model.is_fitted}
+    tested = predict_by_key(labelled.selectExpr("*", "year(date) AS test_year"), "test_year", fitted)
+    return tested.groupBy("test_year").agg(
         *exprs(
-            "max(model.n_train) AS n_train",
+            "first(model.n_train) AS n_train",
             "count(*) AS n_test",
             "sum(target) AS n_up",
-            "max(model.objective) AS objective",
-            "avg(int(model.called = target)) AS accuracy",
-            "avg(int(model.usual = target)) AS baseline_accuracy",
+            "first(model.objective) AS objective",
+            "avg(int(prediction = target)) AS accuracy",
+            "avg(int(int(2 * model.n_up > model.n_train) = target)) AS baseline_accuracy",
         )
     )
-    return yearly.where("n_train IS NOT NULL")
 
 
 def select_model(

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.values import double, exprs
 from tickloom.models.newton import NewtonSearch, Penalty, loss_sums
 from tickloom.schemas import FEATURES
+from tickloom.session import small_table
 from tickloom.sources.folder import Folder
 
 # A rise is called when its probability exceeds one half.
@@ -107,6 +109,18 @@ def fit_logistic_models[K: Hashable](
         blocks.unpersist()
 
 
+def predict_by_key(rows: DataFrame, key: str, models: Mapping[Hashable, LogisticModel]) -> DataFrame:
+    """The rows whose `key` has one of a few models of the eight features, with that `model` and its `prediction`."""
+    listed = small_table(
+        rows.sparkSession,
+        [(name, asdict(model)) for name, model in models.items()],
+        f"{key} {dict(rows.dtypes)[key]}, "
+        "model STRUCT<weights: ARRAY<DOUBLE>, intercept: DOUBLE, n_train: BIGINT, n_up: BIGINT, objective: DOUBLE>",
+    )
+    logit = " + ".join(["model.intercept", *(f"model.weights[{i}] * {name}" for i, name in enumerate(FEATURES))])
+    return rows.join(F.broadcast(listed), key).selectExpr("*", f"int({logit} > 0) AS prediction")
+
+
 def _advance(
     search: NewtonSearch, sums: np.ndarray, n_train: int, n_up: int, features: Sequence[str]
 ) -> LogisticModel | None:

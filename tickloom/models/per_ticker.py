@@ -1,7 +1,5 @@
 """One logistic regression per ticker, each split in its own time order."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.values import exprs
-from tickloom.models.logistic import Fit, example_matrix, fit_logistic_models
+from tickloom.models.logistic import Fit, example_matrix, fit_logistic_models, predict_by_key
 from tickloom.models.newton import NewtonSearch, Penalty, loss_sums
 from tickloom.operators.series import Series, plan_series, with_row_number
 from tickloom.operators.splits import TRAIN_RATIO, train_count
@@ -72,26 +70,18 @@ def _evaluate_in_tasks(rows: DataFrame, ratio: float) -> DataFrame:
 
 def _evaluate_across_tasks(rows: DataFrame, series: Series, ratio: float) -> DataFrame:
     """The same for the long tickers, whose number `plan_series` has bounded."""
-    table = partial(small_table, rows.sparkSession)
     n_train = {ticker: train_count(n, ratio) for ticker, n in rows.groupBy("ticker").count().collect()}
-    cuts = table(list(n_train.items()), "ticker STRING, n_train BIGINT")
+    cuts = small_table(rows.sparkSession, list(n_train.items()), "ticker STRING, n_train BIGINT")
     numbered = materialize(with_row_number(rows, series, "row_no"), "long-tickers").join(F.broadcast(cuts), "ticker")
     fits = {ticker: Fit(segments={ticker}) for ticker in n_train}
     models = fit_logistic_models(numbered.where("row_no <= n_train"), fits, segment="ticker")
-
-    fitted = table(
-        [(ticker, m.is_fitted, m.objective, m.weights, m.intercept) for ticker, m in models.items()],
-        "ticker STRING, fitted BOOLEAN, objective DOUBLE, weights ARRAY<DOUBLE>, intercept DOUBLE",
-    )
-    logit = " + ".join(["intercept", *(f"weights[{i}] * {name}" for i, name in enumerate(FEATURES))])
-    return (
-        numbered.join(F.broadcast(fitted), "ticker")
-        .groupBy("ticker", "n_train", "fitted", "objective")
-        .agg(
-            *exprs(
-                "count_if(row_no > n_train) AS n_test",
-                "count_if(row_no > n_train AND target = 1) AS n_up",
-                f"avg(int(int({logit} > 0) = target)) FILTER (WHERE fitted AND row_no > n_train) AS accuracy",
-            )
+    tickers = predict_by_key(numbered, "ticker", models).groupBy("ticker", "n_train")
+    return tickers.agg(
+        *exprs(
+            "count_if(row_no > n_train) AS n_test",
+            "count_if(row_no > n_train AND target = 1) AS n_up",
+            "first(model.objective) IS NOT NULL AS fitted",
+            "first(model.objective) AS objective",
+            "avg(int(prediction = target)) FILTER (WHERE model.objective IS NOT NULL AND row_no > n_train) AS accuracy",
         )
     )

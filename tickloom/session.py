@@ -42,13 +42,13 @@ def with_one_task_per_core(spark: SparkSession) -> SparkSession:
     return sibling
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for rows that are cheap to store but costly to work on. Large inputs stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Use every core, and `at_least` this many tasks, for rows that are cheap to store but costly to work on."""
+    tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
+    if rows.rdd.getNumPartitions() >= tasks:
         return rows
     # Sorted, a partition that is computed again after a failure comes out the same.
-    return rows.repartition(cores, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -75,7 +75,9 @@ class FeatureStream(TableStreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         self.closes.append(batch, run)
         revised = restrict(first_dates(batch), self.universe)
-        revise_features(self.features, current_bars(self.closes.read()), DAILY_SERIES, revised, run)
+        # Where a batch is small, Spark moves this restriction in front of the aggregation.
+        history = restrict(current_bars(self.closes.read()), revised)
+        revise_features(self.features, history, DAILY_SERIES, revised, run)
 
     def result(self) -> DataFrame:
         return self.features.read(or_empty=FEATURE_TABLE_SCHEMA).select(*BAR_KEY, "bar_id", *FEATURES)
