@@ -87,6 +87,12 @@ def test_plain_parquet_is_read_like_a_table(spark, rows, tmp_path):
     assert values(read_rows(spark, str(tmp_path / "plain")), "key") == ["a"]
 
 
+def test_an_append_never_hides_plain_parquet(table, rows):
+    rows(("a", 1)).write.parquet(table.path)
+    with pytest.raises(ValueError, match="would hide"):
+        table.append(rows(("b", 2)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -36,7 +36,8 @@ def refresh_features(bars: DataFrame, universe: Universe, table: Table) -> Repor
     """Bring the feature table up to date with the bars loaded since the last refresh.
 
     The first refresh takes all bars. The changes and the new mark are one commit, so a restart either
-    repeats all of a refresh or finds nothing to do. After a change of universe, run `compute_features`.
+    repeats all of a refresh or finds nothing to do. A refresh sees only loads: after a change of universe
+    or a compaction of the bars, overwrite the table with `compute_features`.
     """
     done = table.progress(LOADS_WRITER)
     arrived = bars if done is None else bars.where(f"loaded_at > {EPOCH} + INTERVAL {done} MICROSECONDS")

@@ -15,7 +15,7 @@ from tickloom.sources.table import Table
 def train_and_compare(
     features: DataFrame, bars: DataFrame, ratio: float = TRAIN_RATIO, split: str = "positional"
 ) -> Reports:
-    """Join, label and split, then fit both classifiers on the training rows and judge them on the rest.
+    """Join, label and split, then fit both classifiers on the training rows and test them on the rest.
 
     `metrics` holds the exact figures, `scorecard` the confusion matrix and the ratios to four decimals.
     """

@@ -1,4 +1,4 @@
-"""Judging named models by their resolved calls: rows of `model`, `ticker`, `date`, `prediction`, `target`.
+"""Evaluating named models by their resolved calls: rows of `model`, `ticker`, `date`, `prediction`, `target`.
 
 There are few models and one may have made most calls, so calls are always aggregated before anything is
 ordered or paired within a model.

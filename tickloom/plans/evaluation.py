@@ -1,4 +1,4 @@
-"""Queries that judge the models in the prediction log."""
+"""Queries that evaluate the models in the prediction log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's probabilities judged without a threshold."""
+    """Each model's probabilities evaluated without a threshold."""
     return evaluation.ranking_quality(_resolved(spark, data_dir))
 
 

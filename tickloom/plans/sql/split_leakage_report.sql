@@ -1,5 +1,5 @@
 WITH split AS ${positional_split},
-judged AS (
+marked AS (
     SELECT ticker, subset,
         EXISTS (
             SELECT 1 FROM split other WHERE other.subset = 'train' AND other.date = own.date
@@ -12,5 +12,5 @@ SELECT ticker, count(*) FILTER (subset = 'train') AS n_train, count(*) FILTER (s
     count(*) FILTER (subset = 'test' AND is_seen) AS n_same_date,
     count(*) FILTER (subset = 'test' AND is_not_later) AS n_not_later,
     n_same_date / nullif(n_test, 0) AS leaked_share
-FROM judged
+FROM marked
 GROUP BY 1

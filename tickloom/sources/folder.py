@@ -1,6 +1,7 @@
 """Small files and renames on whatever file system Spark reads from."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def names(self) -> Iterator[str]:
+        """The files and folders directly inside."""
+        return (entry.getPath().getName() for entry in (self._fs.listStatus(self._path()) if self.exists() else []))
+
     def size(self, name: str = "") -> int:
         """Bytes in and below `name`."""
         return self._fs.getContentSummary(self._path(name)).getLength()

@@ -10,6 +10,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from tickloom.sources.folder import Folder
 # rewritten only as often as the table doubles.
 PARTS_BEFORE_COMPACTING = 16
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -127,7 +130,10 @@ class Table:
     ) -> None:
         last = self._last_commit()
         if run and last.includes(run):
+            log.warning("%s already has %s, so nothing is written", self.path, run)
             return
+        if last.schema is None and not overwrite and self._holds_other_files():
+            raise ValueError(f"a new table would hide the files in {self.path}; first write their rows to a table")
         if last.is_fragmented and not overwrite:
             self.compact()
             last = self._last_commit()
@@ -152,6 +158,9 @@ class Table:
         )
         self._folder.add_version(json.dumps(asdict(commit)), number)
 
+    def _holds_other_files(self) -> bool:
+        return any(name != "parts" and not name.startswith(("_", ".")) for name in self._folder.names())
+
     def _widened(self, stored: StructType, added: StructType) -> StructType:
         """The stored schema and any new columns, which older rows read as null."""
         types = {column.name: column.dataType.simpleString() for column in stored}

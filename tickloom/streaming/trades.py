@@ -108,12 +108,12 @@ class FinalBarStream(TableStreamJob):
             WHEN reported_at > ts + INTERVAL {self.grace_minutes} MINUTES THEN 'late'
             WHEN {self._is_final(before)} THEN 'bar_already_final'
         END"""
-        judged = batch.selectExpr("*", f"{reason} AS reason")
-        on_time = judged.where("reason IS NULL").drop("reason", "reported_at")
+        screened = batch.selectExpr("*", f"{reason} AS reason")
+        on_time = screened.where("reason IS NULL").drop("reason", "reported_at")
         open_trades = on_time.unionByName(self.waiting.read(or_empty=self.WAITING))
         side_by_side(
             self.spark,
-            lambda: self.set_aside.append(judged.where("reason IS NOT NULL"), run),
+            lambda: self.set_aside.append(screened.where("reason IS NOT NULL"), run),
             lambda: self._emit(open_trades, self._is_final(now), run),
         )
         self._clock.add_version(now)
