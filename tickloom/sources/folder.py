@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,13 @@ class Folder:
         self.create(name)
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a folder under a fresh name, and remove it when the block ends."""
+        made = self.new_temporary(label)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._path_class(made), True)
+            self._fs.cancelDeleteOnExit(self._path_class(made))

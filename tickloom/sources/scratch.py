@@ -1,6 +1,8 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
+import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,23 +13,32 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint folder. It lasts as long as the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).new_temporary(f"tickloom-{label}")
+    return _shared_folder(spark).new_temporary(f"tickloom-{label}")
+
+
+def work_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like `scratch_folder`, but the folder lasts only as long as the `with` block."""
+    return _shared_folder(spark).temporary(f"tickloom-{label}")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once for several readers.
+def materialize(rows: DataFrame, label: str, within: str | None = None) -> DataFrame:
+    """Compute `rows` once for several readers, in a scratch folder of their own or `within` a work folder.
 
     Unlike a cache, the Parquet copy survives lost executors and lets each reader skip columns.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    path = f"{within or scratch_folder(rows.sparkSession, label)}/{label}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = f"file:{tempfile.gettempdir()}"
+    return Folder(spark, shared)
