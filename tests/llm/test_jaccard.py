@@ -70,6 +70,7 @@ def test_every_link_shares_a_signature_within_reach(join, seed):
     *_, signatures = PrefixIndexer(join)(shard, np.bincount(shard.sets()[1]))
     reach = [dict(sorted(tuple(entry.values()) for entry in own)) for own in signatures.to_pylist()]
     sets = [shingles(text, join.shingle_words) for text in texts]
+    assert len(signatures.flatten()) < 5 * sum(map(len, sets))
     for a, b in true_links(sets, join.percent):
         assert max(min(reach[a][key], reach[b][key]) for key in reach[a].keys() & reach[b]) >= len(sets[a] & sets[b])
 

@@ -125,15 +125,25 @@ class PassageSearch:
         return starts[runs[:-1]], starts[runs[1:] - 1] + self.width
 
     def _candidates(self, matches: pa.Array, offsets: np.ndarray, source_offsets: np.ndarray) -> tuple:
-        """The interval join: starts that lie in enough matched windows, each aligned within the source's window."""
+        """The interval join: pairs of starts that lie in enough matched windows, and those that overlap them."""
         pair = matches.value_parent_indices().to_numpy()
         first, last, shift, source_first, source_last = (field.to_numpy() for field in matches.flatten().flatten())
-        lengths = last - first + 1
-        x, match = ranges(first + offsets[pair], lengths), row_numbers(offsets_of(lengths))
-        enough = np.flatnonzero(np.bincount(x)[x] >= self.enough_hashes)
-        x, match = x[enough], match[enough]
-        aligned = np.clip(x + (shift - offsets[pair])[match], source_first[match], source_last[match])
-        both = sorted_distinct(x << 32 | aligned + source_offsets[pair][match])
+        slack = self.width - self.least_overlap
+        first, last = np.maximum(first, source_first - shift - slack), np.minimum(last, source_last - shift + slack)
+        lengths = np.maximum(last - first + 1, 0)
+        x = ranges(first + offsets[pair], lengths)
+        cells = np.repeat(shift.astype(np.int64), lengths) << 32 | x
+        cells = sorted_distinct(cells[np.bincount(x)[x] >= self.enough_hashes])
+
+        x, shift = cells & 0xFFFFFFFF, cells >> 32
+        pair = np.searchsorted(offsets, x, "right") - 1
+        runs = run_offsets(pair, cells - np.arange(len(cells)))
+        pair, shift = pair[runs[:-1]], shift[runs[:-1]]
+        low = np.maximum(x[runs[:-1]] - self.width + 1, offsets[pair])
+        lengths = np.minimum(x[runs[1:] - 1] + self.width - 1, offsets[pair + 1] - self.width) - low + 1
+        x, pair = ranges(low, lengths), np.repeat(pair, lengths)
+        y = x - offsets[pair] + np.repeat(shift, lengths) + source_offsets[pair]
+        both = sorted_distinct(x << 32 | np.clip(y, source_offsets[pair], source_offsets[pair + 1] - self.width))
         return both >> 32, both & 0xFFFFFFFF
 
 

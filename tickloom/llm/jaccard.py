@@ -21,6 +21,9 @@ from tickloom.llm.corpus import LAST_ID, keep_documents, text_sha256
 from tickloom.llm.shingles import SHARD_BYTES, Shard, map_with_frequencies
 from tickloom.sources.scratch import work_folder
 
+# The mean number of a prefix's tokens that may be combined with each other.
+MOST_TOKENS_PER_GROUP = 4
+
 NODES = (
     "node long, text_sha256 string, ordinal long, size long, shared array<long>,"
     " signatures array<struct<signature: long, reach: long>>"
@@ -44,6 +47,13 @@ class JaccardJoin:
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
 
+    @property
+    def usable_limits(self) -> tuple[int, ...]:
+        """At low thresholds prefixes are long, and long combinations of their tokens too many: those are left out."""
+        crowding = 100 * (100 - self.percent) / self.percent**2
+        limits = enumerate(self.class_limits, 2)
+        return tuple(limit for arity, limit in limits if arity * (arity - 1) * crowding <= MOST_TOKENS_PER_GROUP)
+
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         """The fewest tokens that a set shares with a partner, which is also the size of the smallest partner."""
         return -(-sizes * self.percent // 100)
@@ -127,7 +137,7 @@ class PrefixIndexer:
         A group of k-token combinations extends the prefix by up to k - 1 tokens, and the prefix must fit the
         set. At level 0, the set is too small for any combination.
         """
-        extension = max(sum(range(len(self.join.class_limits) + 1)), 1)
+        extension = max(sum(range(len(self.join.usable_limits) + 1)), 1)
         return np.frexp(np.maximum(self.join.least_overlap(sizes) - 1, 0) // extension)[1].astype(np.int64)
 
     def _signatures(
@@ -138,7 +148,7 @@ class PrefixIndexer:
         The reach bounds the overlap with any set that shares no earlier signature: in each group, such a set
         lacks all but k - 1 of the tokens so far. The prefix ends where the reach falls below the least overlap.
         """
-        arity = np.where(level > 0, 1 + np.searchsorted(self.join.class_limits, frequency), 1)
+        arity = np.where(level > 0, 1 + np.searchsorted(self.join.usable_limits, frequency), 1)
         part = tokens.view(np.int64) & ((1 << np.maximum(level - 1, 0)) - 1)
         group = np.where(arity > 1, part << 8 | arity, 0)
         order = np.lexsort((group, text))
@@ -150,7 +160,7 @@ class PrefixIndexer:
         # Grow combinations backwards from their last token, through the earlier tokens of its group.
         found = []
         last, at, signature = prefix, np.arange(len(prefix)), tokens[prefix]
-        for length in range(1, len(self.join.class_limits) + 2):
+        for length in range(1, len(self.join.usable_limits) + 2):
             is_full = arity[last] == length
             found.append((text[last[is_full]], signature[is_full], reach[last[is_full]]))
             choices = np.where(is_full, 0, rank[prefix[at]])

@@ -67,7 +67,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         raise ValueError("there must be notices, and each must have more characters than it allows edits")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        scanner = _Scanner(notices)
+        scanner = Scanner(notices)
         for batch in batches:
             yield [batch["doc_id"], *zip(*map(scanner.scan, python_strings(batch["text"])), strict=True)]
 
@@ -79,7 +79,9 @@ def normalised(text: str) -> str:
     return b" ".join(text.encode().translate(FOLDED_BYTES).split()).decode()
 
 
-class _Scanner:
+class Scanner:
+    """Gives the number of words and the finds of one text after another."""
+
     def __init__(self, notices: Sequence[Notice]):
         self._notices = [Notice(normalised(notice.phrase), notice.label, notice.most_edits) for notice in notices]
         self._patterns = [
