@@ -25,9 +25,9 @@ MOST_LABELLERS = 12
 LEAST_WORDS_TO_VOTE = 8
 EM_STEPS = 200
 
-# Votes of bad, good and abstain that each labeller is taken to have cast beforehand, on bad and on good documents.
+# Votes of bad and good that each labeller is taken to have cast beforehand, on bad and on good documents.
 # They settle which class is which, and carry a corpus too small to estimate anything from.
-PRIOR_VOTES = np.array([[4.0, 4.0, 2.0], [0.1, 7.9, 2.0]])
+PRIOR_VOTES = np.array([[4.0, 4.0], [0.1, 7.9]])
 
 PUNCTUATION = byte_class(bytes(byte for byte in range(33, 127) if not chr(byte).isalnum()))
 
@@ -98,7 +98,10 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`vote_chances[labeller, label, vote]` is how likely a vote is on a document with that label."""
+    """`vote_chances[labeller, label, vote]` is how likely a vote is on a document with that label.
+
+    An abstention is no evidence. Otherwise short texts, on which all labellers abstain, would form a class.
+    """
 
     good_share: float
     vote_chances: np.ndarray
@@ -106,7 +109,7 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, documents: np.ndarray) -> "LabelModel":
         """Fit to distinct rows of `votes`, each cast on so many `documents`."""
-        cast = votes[:, :, None] == np.arange(3)
+        cast = votes[:, :, None] == [BAD, GOOD]
         good = 1 - np.minimum((votes == BAD).sum(axis=1), 2) / 2
         for _ in range(EM_STEPS):
             members = np.column_stack([1 - good, good]) * documents[:, None]
@@ -120,12 +123,12 @@ class LabelModel:
         """For each row of votes, the chance that its document is good."""
         evidence = np.log(self.vote_chances[:, GOOD] / self.vote_chances[:, BAD])
         prior = np.log(self.good_share / (1 - self.good_share))
-        return logistic(prior + evidence[np.arange(len(evidence)), votes].sum(axis=1))
+        return logistic(prior + (evidence * (votes[:, :, None] == [BAD, GOOD])).sum(axis=(1, 2)))
 
     @property
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
-        joint = self.vote_chances[:, :, :ABSTAIN] * np.array([[1 - self.good_share], [self.good_share]])
+        joint = self.vote_chances * np.array([[1 - self.good_share], [self.good_share]])
         return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
 
