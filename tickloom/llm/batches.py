@@ -39,6 +39,9 @@ def map_batches(
         bounded = (batch[part] for batch in batches for part in bounded_slices(batch[sized_by], most))
         for columns in work(bounded):
             yield from as_table(columns, layout).to_batches()
+            del columns
+            # Arrow would keep what it has freed, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -20,7 +20,7 @@ from tickloom.llm.batches import bounded_slices, map_each_batch
 from tickloom.llm.corpus import texts_of
 from tickloom.llm.merge_replay import Merges
 from tickloom.llm.vocabularies import read_ranks
-from tickloom.llm.word_table import TABLE_WORDS, TEXT_AT_ONCE, WordTable
+from tickloom.llm.word_table import TABLE_WORDS, WordTable
 from tickloom.llm.words import byte_class
 
 # The split pattern that belongs to the rank files. No merge crosses two of its matches.
@@ -29,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can start in UTF-8.
 STARTS_WHITE_SPACE = byte_class(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
+# A replay has a cost per merge, which the rare words of this much text share.
+TEXT_AT_ONCE = 8 << 20
+
 
 def encode(docs: DataFrame, ranks_file: Path | str, table_words: int = TABLE_WORDS) -> DataFrame:
     """Per row `doc_id` and `ids`. A null or empty text has no ids, and special tokens are ordinary text."""

@@ -7,6 +7,7 @@ It runs in blocks of consecutive documents. The blocks depend on the data alone,
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil
 from pathlib import Path
 
@@ -17,20 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import as_binaries, flat_bytes, flat_values, offsets_of, ranges
-from tickloom.llm.batches import map_batches, python_strings
+from tickloom.llm.arrays import as_binaries, as_lists, flat_bytes, flat_values, offsets_of, ranges, sorted_distinct, whole
+from tickloom.llm.batches import bounded_slices, map_batches, python_strings
 from tickloom.llm.corpus import PLACE, placed, total_bytes, uniform
 from tickloom.llm.word_table import TABLE_WORDS, WordEncoder, WordTable
-from tickloom.llm.words import Words
+from tickloom.llm.words import Words, byte_class
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
 
-# A word that ends a sentence: a stop, then perhaps closing quotes or brackets.
-SENTENCE_END = r"""[.!?]["')\]]*$"""
+SENTENCE_STOPS = byte_class(b".!?")
+
+# Words are encoded many to a call, with this rare word after each.
+SEPARATOR = "~"
 
 MOST_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 8
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 128
+TEXT_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -154,12 +158,23 @@ def _check_words_are_independent(tokenizer: Tokenizer) -> None:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> WordEncoder:
+    """The ids of many words are cut at the separator's id. Where a word has that id too, they go one by one."""
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    separator = ids_of(SEPARATOR)
+
+    def encode_lot(words: list[str]) -> pa.Array:
+        ids = ids_of(f" {SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(ids == separator) if len(separator) == 1 else []
+        if len(ends) != len(words):
+            return pa.array([ids_of(word) for word in words], pa.list_(pa.int32()))
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def encode(words: pa.Array) -> pa.Array:
-        strings, ids = python_strings(words), []
-        for start in range(0, len(strings), WORDS_AT_ONCE):
-            lot = tokenizer.encode_batch_fast(strings[start : start + WORDS_AT_ONCE], add_special_tokens=False)
-            ids += [encoding.ids for encoding in lot]
-        return pa.array(ids, pa.list_(pa.int32()))
+        lots = [encode_lot(list(lot)) for lot in batched(python_strings(words), WORDS_AT_ONCE)]
+        return whole(pa.chunked_array(lots, pa.list_(pa.int32())))
 
     return encode
 
@@ -168,17 +183,21 @@ def _tokenize(
     texts: pa.ChunkedArray, table: WordTable, encoder: WordEncoder, end_id: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids in a row, the offsets of the documents in them, and the positions at which sentences end."""
-    words = Words(texts)
-    coded = words.as_arrow().dictionary_encode()
-    ids, word_offsets = flat_values(table.lookup(coded.dictionary, encoder).take(coded.indices))
-    is_last = pc.match_substring_regex(coded.dictionary, SENTENCE_END).take(coded.indices).to_numpy(zero_copy_only=False)
-    before_breaks = np.searchsorted(words.ends, np.flatnonzero(words.data == ord("\n")), "right") - 1
-    last_words = np.union1d(np.flatnonzero(is_last), before_breaks[before_breaks >= 0])
-    text = np.searchsorted(words.offsets, last_words, "right") - 1
-    # A document's last sentence ends after its end token.
-    sentence_ends = (word_offsets[last_words + 1] + text)[last_words + 1 < words.offsets[text + 1]]
-    doc_offsets = word_offsets[words.offsets]
-    return np.insert(ids, doc_offsets[1:], end_id), offsets_of(np.diff(doc_offsets) + 1), sentence_ends
+    parts, before = [], 0
+    for words in (Words(texts[part]) for part in bounded_slices(texts, TEXT_AT_ONCE)):
+        coded = words.as_arrow().dictionary_encode()
+        ids, word_offsets = flat_values(table.lookup(coded.dictionary, encoder).take(coded.indices))
+        before_breaks = np.searchsorted(words.ends, np.flatnonzero(words.data == ord("\n")), "right") - 1
+        with_stops = np.flatnonzero(SENTENCE_STOPS[words.data[words.ends - 1]])
+        last_words = sorted_distinct(np.append(with_stops, before_breaks[before_breaks >= 0]))
+        text = np.searchsorted(words.offsets, last_words, "right") - 1
+        # A document's last sentence ends after its end token.
+        sentence_ends = (word_offsets[last_words + 1] + text)[last_words + 1 < words.offsets[text + 1]]
+        doc_offsets = word_offsets[words.offsets]
+        parts.append((np.insert(ids, doc_offsets[1:], end_id), np.diff(doc_offsets) + 1, sentence_ends + before))
+        before += len(ids) + len(words.counts)
+    ids, doc_lengths, sentence_ends = map(np.concatenate, zip(*parts, strict=True))
+    return ids, offsets_of(doc_lengths), sentence_ends
 
 
 def _pieces(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import whole
-from tickloom.llm.batches import map_batches, map_each_batch, stored
+from tickloom.llm.batches import map_batches, stored
 from tickloom.sources.scratch import work_folder
 
 TABLE_WORDS = 1_000_000
 LONGEST_TABLE_WORD = 32
-TEXT_AT_ONCE = 8 << 20
+BATCHES_PER_COUNT = 32
 
 # Turns distinct words, as binaries, into lists of 32-bit token ids.
 WordEncoder = Callable[[pa.Array], pa.Array]
@@ -36,10 +37,16 @@ class WordTable:
         new_encoder: Callable[[], WordEncoder],
         most_words: int = TABLE_WORDS,
     ) -> "WordTable":
-        """Count the words that `split` finds in all `texts`, and encode up to `most_words` of them in parallel."""
+        """Count the words that `split` finds in all `texts`, and encode up to `most_words` of them in parallel.
 
-        def count_words(batch: pa.RecordBatch) -> list:
-            return split(batch["text"]).value_counts().flatten()
+        A word that occurs once in `BATCHES_PER_COUNT` batches is not worth shuffling and goes uncounted there.
+        """
+
+        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for counts in batched((split(batch["text"]).value_counts() for batch in batches), BATCHES_PER_COUNT):
+                words = whole(pa.chunked_array(count.field("values") for count in counts).dictionary_encode())
+                uses = np.bincount(words.indices, np.concatenate([count.field("counts") for count in counts]))
+                yield [words.dictionary.filter(uses > 1), uses[uses > 1].astype(np.int64)]
 
         def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             encoder = None
@@ -47,7 +54,7 @@ class WordTable:
                 encoder = encoder or new_encoder()
                 yield [batch["word"], encoder(batch["word"])]
 
-        counted = map_each_batch(texts.select("text"), count_words, "word binary, uses long", most=TEXT_AT_ONCE)
+        counted = map_batches(texts.select("text"), count_words, "word binary, uses long")
         short = counted.where(F.length("word") <= LONGEST_TABLE_WORD)
         with work_folder(texts.sparkSession, "words") as folder:
             uses = stored(short.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"), "uses", folder)
