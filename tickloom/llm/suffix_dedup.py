@@ -30,14 +30,15 @@ from tickloom.sources.scratch import work_folder
 MOST_BUCKETS = 32_768
 SAMPLES_PER_BUCKET = 32
 LONGEST_WINDOW = 4096
-TEXT_AT_ONCE = 4 << 20
-ROWS_AT_ONCE = 1 << 17
+BUCKET_BYTES = 6 << 20
+TEXT_AT_ONCE = 3 << 19
+ROWS_AT_ONCE = 3 << 14
 
 BLOCKS = "bucket int, rows binary, places binary"
 SPANS = "ordinal long, fingerprint long, start long, end long, splitter int"
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts earlier.
 
     Gives per row `doc_id`, `n_bytes`, `removed` (the maximal runs, as `start` and exclusive `end`) and
@@ -56,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 <<
     )
 
 
-def without_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 << 20) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The documents with the text that `remove_repeats` leaves, less any character that it cuts in two.
 
     Documents that lose their whole text are dropped. Null and empty texts stay as they are.
@@ -64,7 +65,7 @@ def without_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 <<
     return cut_documents(with_spans(docs, repeated_spans(docs, length, bucket_bytes)))
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The place and the `removed` runs of each document that has any."""
     if not 1 <= length <= LONGEST_WINDOW:
         raise ValueError(f"length must be from 1 to {LONGEST_WINDOW}, not {length}")

@@ -26,7 +26,7 @@ from tickloom.llm.multikey import multikey_ranks
 PLACES = np.dtype([("ordinal", "<i8"), ("fingerprint", "<i8"), ("origin", "<i4"), ("first", "<i2"), ("last", "<i2")])
 
 TILE_BYTES = 1 << 15
-WINDOWS_AT_ONCE = 1 << 18
+WINDOWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
