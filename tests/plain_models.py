@@ -8,6 +8,18 @@ from tickloom.schemas import FEATURES
 X = list(FEATURES)
 
 
+def labelled_rows(bars: pd.DataFrame) -> pd.DataFrame:
+    """Features and targets in ticker and date order, for bars without gaps or repeated dates."""
+    parts = []
+    for _, close in bars.sort_values("date").groupby("ticker").close:
+        columns = {f"sma_{n}": close.rolling(n).mean() for n in (10, 20, 50)}
+        columns |= {f"ema_{n}": close.ewm(span=n, adjust=False).mean() for n in (10, 20, 50)}
+        returns = close / close.shift() - 1
+        columns |= {"daily_return": returns, "volatility_20": returns.rolling(20).std()}
+        parts.append(pd.DataFrame(columns | {"target": (returns.shift(-1) > 0) * 1})[49:-1])
+    return pd.concat(parts)
+
+
 def objective(rows: pd.DataFrame, weights: np.ndarray, intercept: float, c: float = 1) -> float:
     logits = rows[X].to_numpy() @ weights + intercept
     return (np.logaddexp(0, logits) - rows.target.to_numpy() * logits).sum() + weights @ weights / (2 * c)

@@ -26,6 +26,8 @@ CLEANED_FILE = """index,date,open,high,low,close,volume,vendor_note
 5,2024-03-12,11.5,12.5,11.0,,900.0,révisé
 """
 
+ONLY_HEADER = "index,date,open,high,low,close,volume\n"
+
 
 @pytest.fixture
 def zones(tmp_path):
@@ -44,9 +46,10 @@ def contents(folder) -> dict[str, str]:
 def test_the_job_cleans_reports_and_can_be_repeated(spark, zones):
     for _ in range(2):
         reports = clean_raw_files(spark, ["BRK.B", "^X", "0700"], *map(str, zones))
-        assert contents(zones[1]) == {"BRK.B.clean.csv": CLEANED_FILE, "0700.clean.csv": "index,close,date\n"}
+        written = {"BRK.B.clean.csv": CLEANED_FILE, "0700.clean.csv": "index,close,date\n", "^X.clean.csv": ONLY_HEADER}
+        assert contents(zones[1]) == written
     assert values(reports["refused_files"], "ticker", "column_names") == [("^X", "datetime,close")]
-    assert values(reports["rows_per_ticker"], "ticker", "n_rows") == [("0700", 0), ("BRK.B", 4)]
+    assert values(reports["rows_per_ticker"], "ticker", "n_rows") == [("0700", 0), ("BRK.B", 4), ("^X", 0)]
     assert values(reports["rejected_lines"], "index", "reason") == [
         (0, "no_date_column"),
         (2, "bad_date"),
@@ -61,6 +64,16 @@ def test_strict_cleaning_names_the_columns_and_writes_nothing(spark, zones):
     assert not zones[1].exists()
 
 
+def test_an_empty_download_is_refused_and_retires_the_older_clean_file(spark, zones):
+    clean_raw_files(spark, ["BRK.B"], *map(str, zones))
+    (zones[0] / "BRK.B.csv").write_text("")
+    with pytest.raises(ValueError, match="BRK.B has no date column"):
+        clean_raw_files(spark, ["BRK.B"], *map(str, zones), strict=True)
+    reports = clean_raw_files(spark, ["BRK.B"], *map(str, zones))
+    assert values(reports["refused_files"], "ticker", "column_names") == [("BRK.B", "")]
+    assert contents(zones[1]) == {"BRK.B.clean.csv": ONLY_HEADER}
+
+
 def test_numbers_are_read_strictly(spark):
     readings = {
         "900.0": (900, 900),
@@ -95,17 +108,14 @@ def test_any_ticker_survives_a_zone_and_stays_inside_it(spark, tmp_path):
     tickers = [*"BRK.B ^X A+B EUR=X 0700 ../up _low C:D 50% %41 % é [*] x.csv".split(), "a b", ""]
     files = sorted((ticker, f"of {ticker}") for ticker in tickers)
     zone = CsvZone(spark, str(tmp_path / "zone"), RAW_SUFFIX)
-    zone.write_bodies(small_table(spark, files, "ticker STRING, body STRING"))
+    zone.write(small_table(spark, files, "ticker STRING, body STRING"))
     assert values(zone.read(), "ticker", "body") == files
     assert [path.name for path in tmp_path.iterdir()] == ["zone"]
 
 
 def test_a_failed_write_leaves_the_earlier_file_alone(tmp_path):
-    def failing_lines():
-        yield "half"
-        raise OSError("disk full")
-
-    replace_file(f"file:{tmp_path}", "A.csv", "head\n", ["line\n"])
-    with pytest.raises(OSError, match="disk full"):
-        replace_file(f"file:{tmp_path}", "A.csv", "head\n", failing_lines())
+    replace_file(f"file:{tmp_path}", "A.csv", b"head\nline\n")
+    # A body that cannot be written fails after the draft has been opened.
+    with pytest.raises(TypeError):
+        replace_file(f"file:{tmp_path}", "A.csv", object())
     assert contents(tmp_path) == {"A.csv": "head\nline\n"}

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests.odd_market import write_table
@@ -41,3 +43,18 @@ def test_a_stream_takes_only_its_own_settings(spark, tmp_path):
     assert values(read_rows(spark, f"{tmp_path}/job/technical_features"), "ticker") == ["A", "A"]
     with pytest.raises(SystemExit, match="model_folder"):
         main(f"stream predictions {folders}".split())
+
+
+def test_a_finished_feed_gives_its_last_bars(spark, tmp_path):
+    at = dt.datetime(2024, 1, 2, 10)
+    write_table(tmp_path / "inbox", "trades", [(1, "A", at, 2.5, 10, at)])
+    for ending, closes in (("", []), ("--finish", [2.5])):
+        main(f"stream intraday-bars --workspace {tmp_path}/job --inbox {tmp_path}/inbox {ending}".split())
+        assert values(read_rows(spark, f"{tmp_path}/job/intraday_bars"), "close") == closes
+
+
+@pytest.mark.parametrize(("option", "partitions"), [("", 4), ("--state-partitions 3", 3)])
+def test_state_partitions_follow_the_session_unless_given(spark, tmp_path, option, partitions):
+    write_table(tmp_path / "inbox", "ohlcv", bar_rows({"A": [1, 2]}))
+    main(f"stream alerts --workspace {tmp_path}/job --inbox {tmp_path}/inbox {option}".split())
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == partitions

@@ -1,6 +1,7 @@
 """The batch jobs can be stopped and repeated."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
@@ -15,12 +16,16 @@ from tests.support import (
     stopping_at_commit,
     values,
 )
+from tickloom.jobs.daily import daily_update
 from tickloom.jobs.features import compute_features, refresh_features
 from tickloom.jobs.fetch import fetch_raw_bars
 from tickloom.jobs.load import load_bars, upsert_bars
 from tickloom.jobs.workflow import TradeFeed, Workflow, Workspace
+from tickloom.models.logistic import LogisticModel
+from tickloom.models.suite import LOGISTIC, save_models
+from tickloom.operators.dataset import training_rows
 from tickloom.operators.features import feature_table
-from tickloom.schemas import BAR_KEY, BAR_VALUES
+from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURES
 from tickloom.sources.inputs import read_input, read_tracked
 from tickloom.sources.table import Run, Table
 
@@ -84,10 +89,63 @@ def test_merging_the_same_files_again_alters_no_bar(spark, table, delivery):
 
 def test_features_are_appended_once(spark, table):
     bars = bar_frame(spark, {"A": range(1, 53), "B": range(1, 51)})
-    for _ in range(2):
-        reports = compute_features(bars, None, table)
+    written = [values(compute_features(bars, None, table)["rows_per_ticker"], "ticker", "n_rows") for _ in range(2)]
     assert table.read().count() == 4
-    assert values(reports["rows_per_ticker"], "ticker", "n_rows") == [("A", 3), ("B", 1)]
+    assert written == [[("A", 3), ("B", 1)], []]
+
+
+def test_appending_features_after_one_more_bar_adds_one_row(spark, table):
+    for length in (100, 101):
+        bars = bar_frame(spark, {"A": range(1, length + 1)})
+        compute_features(bars, None, table)
+    assert table.read().count() == 52
+    assert values(training_rows(table.read(), bars), "target") == [1] * 51
+
+
+def test_a_delivery_is_loaded_again_after_an_overwrite_and_a_skip_is_reported(table, delivery):
+    steps = [("A", "append"), ("B", "overwrite"), ("A", "append"), ("A", "append")]
+    statuses = [load_bars([ticker], delivery, table, mode)["status"].first().status for ticker, mode in steps]
+    assert statuses == ["written", "written", "written", "skipped: written before"]
+    assert values(table.read(), "close") == [5, 6, 8]
+
+
+def test_a_refresh_sees_the_rest_of_a_load_that_was_partly_visible(spark, table):
+    bars = bar_frame(spark, {"A": range(1, 61), "B": range(1, 61)})
+    refresh_features(bars.where("ticker = 'A'"), None, table)
+    refresh_features(bars, None, table)
+    assert table.read().count() == 22
+
+
+def test_a_refresh_resumes_exactly_across_gaps_and_repeated_dates(any_spark, tmp_path):
+    table = Table(any_spark, str(tmp_path))
+    closes = [100 + n * 37 % 23 for n in range(400)]
+    history = {"steady": closes, "gap": closes[:295] + [None] * 8 + closes[303:], "young": [None] * 230 + closes[230:]}
+    earlier = bar_rows({ticker: series[:300] for ticker, series in history.items()})
+    earlier.append(bar_row(2000, "steady", day(279), 7))
+    later = [bar_row(3000 + bar[0], *bar[1:4]) for bar in bar_rows(history) if bar[2] > day(300)]
+    refresh_features(input_frame(any_spark, "ohlcv", earlier), None, table)
+    bars = input_frame(any_spark, "ohlcv", [*earlier, *later, bar_row(9000, "steady", day(280), 300)])
+    refresh_features(bars, None, table)
+    assert_same_rows(table.read(), feature_table(bars))
+
+
+def test_a_daily_update_survives_a_stop_before_each_commit_and_logs_each_call_once(spark, tmp_path):
+    space = Workspace(spark, str(tmp_path))
+    log = space.table("log")
+    space.bars.append(bar_frame(spark, {"A": range(1, 61)}))
+    save_models(spark, {LOGISTIC: LogisticModel.constant(FEATURES)}, space.model_folder)
+    update = partial(daily_update, None, space.clean_folder, space.bars, space.features, space.model_folder, log)
+    (tmp_path / "clean").mkdir()
+
+    (tmp_path / "clean/A.clean.csv").write_text(f"date,close\n{day(60)},70\n{day(61)},61\n")
+    for table in ("ohlcv", "technical_features", "log"):
+        with stopping_at_commit(path_ending=table):
+            update()
+    update()
+    (tmp_path / "clean/A.clean.csv").write_text(f"date,close\n{day(61)},71\n{day(62)},62\n")
+    assert [update()["new_calls"].count() for _ in range(2)] == [1, 0]
+    assert values(log.read(), "date", "sma_10") == [(day(61), 57.5), (day(62), 59.5)]
+    assert_same_rows(space.features.read(), feature_table(space.bars.read()))
 
 
 def test_a_refresh_rewrites_only_what_arriving_bars_change(spark, table):

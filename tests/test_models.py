@@ -10,11 +10,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.plain_models import ExactFit, UnbinnedForest, X, objective
-from tests.support import data_folder, expected
+from tests.plain_models import ExactFit, UnbinnedForest, X, labelled_rows, objective
+from tests.support import bar_frame, data_folder, expected, values
+from tickloom.jobs.train import train_and_compare
+from tickloom.models.forest import fit_forest
 from tickloom.models.logistic import fit_logistic
 from tickloom.models.suite import FOREST, LOGISTIC, fit_models, load_models, save_models, score_models
-from tickloom.plans import models
+from tickloom.operators.features import feature_table
+from tickloom.plans import models, streams
 from tickloom.plans.catalog import QUERIES
 from tickloom.schemas import FEATURES
 
@@ -30,6 +33,8 @@ MODEL_QUERIES = (
     "prediction_contributions",
     "stream_live_predictions",
     "stream_online_training",
+    "daily_update_job",
+    "database_train_job",
 )
 
 
@@ -56,6 +61,40 @@ def latest(odd_market) -> pd.DataFrame:
     return expected(odd_market, "latest_feature_snapshot").to_pandas().dropna().set_index("ticker").sort_index()
 
 
+def unbinned_accuracy(train: pd.DataFrame, test: pd.DataFrame, depth: int = 6):
+    """What a forest's accuracy should be, give or take its own randomness and that of the test rows."""
+    accuracy = np.mean((UnbinnedForest(train, test, depth).probability > 0.5) == test.target)
+    return pytest.approx(accuracy, abs=0.03 + len(test) ** -0.5)
+
+
+def noisy_rows(spark):
+    features = (f"double(hash(id, {number}) % 1000) AS {name}" for number, name in enumerate(FEATURES))
+    return spark.range(500).selectExpr("id", *features, "int(sma_10 + hash(id) % 900 > 0) AS target")
+
+
+def test_the_forest_has_its_settings_and_ignores_the_layout_of_its_rows(spark):
+    rows = noisy_rows(spark)
+    forests = [fit_forest(rows.repartition(partitions)) for partitions in (1, 4, 16)]
+    first, *others = (values(forest.score(rows), "probability", order=["id"]) for forest in forests)
+    assert others == [first, first]
+    trees = forests[0].stages.stages[1]
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getFeatureSubsetStrategy()) == (300, 6, "2")
+    assert (trees.getSeed(), trees.getImpurity(), trees.getBootstrap()) == (42, "gini", True)
+
+
+def test_the_forest_learns_from_a_bounded_sample(spark):
+    trees = fit_forest(noisy_rows(spark), max_depth=1, most_rows=100).stages.stages[1]
+    assert trees.summary.predictions.count() == pytest.approx(100, abs=30)
+
+
+def test_the_scorecard_has_the_metrics_to_four_decimals(spark):
+    bars = bar_frame(spark, {"A": [10 + n**3 % 101 for n in range(165)]})
+    reports = train_and_compare(feature_table(bars), bars)
+    columns = ("accuracy", "precision", "recall", "tn", "fp", "fn", "tp")
+    exact, shown = (values(reports[name], *columns, order=["model"]) for name in ("metrics", "scorecard"))
+    assert shown == [tuple(round(value, 4) for value in row) for row in exact] != exact
+
+
 @pytest.mark.parametrize("size", ["odd", "sf0.001", "sf0.01"])
 def test_the_pooled_fit_reaches_the_minimum(spark, odd_market, size):
     folder = odd_market if size == "odd" else data_folder(size)
@@ -143,6 +182,11 @@ def test_online_training_starts_blind_and_learns(result):
     assert np.corrcoef(trained.probability, trained.target)[0, 1] > 0
 
 
+def test_online_training_learns_once_per_delivery(spark, odd_market):
+    calls = streams.stream_online_training(spark, odd_market, deliveries=2, state_partitions=1)
+    assert values(calls.select("batch_no").distinct(), "batch_no") == [0, 1]
+
+
 def test_the_forest_beats_chance_on_held_out_rows(result, labelled):
     rows = result("random_forest_predictions").merge(labelled, validate="1:1")
     assert len(rows) == len(labelled)
@@ -174,6 +218,21 @@ def test_the_training_job_compares_both_models_on_the_same_rows(result, labelled
         assert (row.n_train, row.n_test, row.n_up) == (len(train), len(test), test.target.sum())
         assert (row.tn + row.fp + row.fn + row.tp, row.tp + row.fn) == (row.n_test, row.n_up)
     assert metrics.accuracy[LOGISTIC] == pytest.approx(ExactFit(train).accuracy(test))
+    assert metrics.accuracy[FOREST] == unbinned_accuracy(train, test)
+
+
+def test_training_from_the_database_gives_the_same_metrics(result, odd_market):
+    stored, plain = (result(name).set_index("model").sort_index() for name in ("database_train_job", "train_and_compare_job"))
+    pd.testing.assert_frame_equal(stored.drop(columns="n_joined"), plain)
+    assert set(stored.n_joined) == {len(expected(odd_market, "feature_bar_join"))}
+
+
+def test_a_daily_update_scores_the_inserted_bars_with_the_earlier_fit(result, odd_market, labelled):
+    wanted = expected(odd_market, "inserted_bar_features").to_pandas()
+    calls, wanted = (rows.sort_values(["ticker", "date"], ignore_index=True) for rows in (result("daily_update_job"), wanted))
+    assert len(calls) > 0
+    pd.testing.assert_frame_equal(calls[wanted.columns], wanted, rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(calls.probability, ExactFit(labelled).probability(calls), atol=1e-3)
 
 
 def test_all_five_jobs_lose_no_row(result, odd_market):
@@ -182,6 +241,8 @@ def test_all_five_jobs_lose_no_row(result, odd_market):
     counts = [lengths.sum(), (lengths - 49).clip(lower=0).sum(), n_labelled * 4 // 5, n_labelled - n_labelled * 4 // 5]
     report = result("trades_to_model_report")
     assert report[["n_bars", "n_features", "n_train", "n_test"]].values.tolist() == [counts] * 2
+    rows = labelled_rows(expected(odd_market, "fetch_raw_bars_job").to_pandas())
+    assert report.set_index("model").accuracy[FOREST] == unbinned_accuracy(rows[: counts[2]], rows[counts[2] :])
 
 
 def test_saved_models_score_the_newest_bars(result, labelled, latest):
@@ -189,6 +250,7 @@ def test_saved_models_score_the_newest_bars(result, labelled, latest):
     assert list(scored.bar_id) == list(latest.bar_id) * 2
     assert set(scored.n_train) == {len(labelled)}
     np.testing.assert_allclose(scored.probability[LOGISTIC], ExactFit(labelled).probability(latest), atol=1e-4)
+    assert np.abs(scored.probability[FOREST] - UnbinnedForest(labelled, latest).probability).mean() < 0.1
 
 
 def test_model_selection_picks_the_most_accurate(result, odd_market, labelled):
@@ -200,3 +262,5 @@ def test_model_selection_picks_the_most_accurate(result, odd_market, labelled):
     for c in (0.01, 1, 100):
         wanted = [len(train), len(test), ExactFit(train, c).accuracy(test)]
         assert list(candidates.loc[LOGISTIC, c][:3]) == pytest.approx(wanted)
+    for depth in (3, 6, 9):
+        assert candidates.accuracy[FOREST, depth] == unbinned_accuracy(train, test, depth)

@@ -66,6 +66,37 @@ def test_many_parts_are_folded_into_one_before_the_next_write(table, rows):
     assert (content(table), table.progress("stream")) == ([("a", 3)], 3)
 
 
+def test_small_changes_to_a_large_table_are_joined_without_rewriting_it(table, rows):
+    table.append(rows(("a", -1), ("gone", -1), *((f"key {n * 7919}", n) for n in range(20_000))), marks={"read": 3})
+    large = set(table.read().inputFiles())
+    with mock.patch("tickloom.sources.table.PARTS_BEFORE_COMPACTING", 4):
+        table.merge(rows(("gone", None)), ["key"], delete="true")
+        for value in range(3):
+            table.merge(rows(("a", value)), ["key"])
+            table.append(rows(("a", 10 + value)))
+    files = set(table.read().inputFiles())
+    assert large < files and len({path.rpartition("/")[0] for path in files}) <= 5
+    assert values(table.read(only=lambda rows: rows.where("key IN ('a', 'gone')")), "value") == [2, 12]
+    assert table.marks() == {"read": 3}
+
+
+def test_an_overwrite_forgets_what_described_the_old_rows_and_a_compaction_does_not(table, rows):
+    table.append(rows(("a", 1)), Run.of_content("a"), marks={"read": 1})
+    table.append(rows(("b", 2)), Run("monday"))
+    table.compact()
+    assert (table.append(rows(("a", 1)), Run.of_content("a")), table.marks()) == (False, {"read": 1})
+    table.overwrite(rows())
+    assert (table.append(rows(("a", 1)), Run.of_content("a")), table.marks()) == (True, {})
+    assert not table.append(rows(("b", 2)), Run("monday"))
+
+
+def test_the_newest_version_is_found_without_the_oldest(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in (9, 10):
+        folder.add_version(f"version {number}", number)
+    assert folder.last_version() == "version 10"
+
+
 def test_columns_can_be_added_but_not_retyped(table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)).selectExpr("*", "true AS extra"))

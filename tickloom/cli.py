@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.jobs import database
 from tickloom.jobs.clean import clean_raw_files
+from tickloom.jobs.daily import daily_update
 from tickloom.jobs.features import compute_features, publish_snapshot, refresh_features
 from tickloom.jobs.fetch import HISTORY_YEARS, fetch_raw_bars
 from tickloom.jobs.load import compact_bars, load_bars, upsert_bars
@@ -20,7 +21,7 @@ from tickloom.operators.dataset import training_rows
 from tickloom.operators.rows import Universe, rows_per_ticker, tracked_tickers
 from tickloom.operators.splits import SPLITTERS, TRAIN_RATIO
 from tickloom.plans.catalog import QUERIES
-from tickloom.session import build_session
+from tickloom.session import build_session, with_shuffle_partitions
 from tickloom.sources.database import Database
 from tickloom.sources.table import Run, Table, read_rows
 from tickloom.streaming.feeds import download_feed, parquet_feed
@@ -55,6 +56,7 @@ OPTIONS = {
     "--bars": {"help": "the bar table"},
     "--features": {"help": "the feature table"},
     "--models": {"help": "the folder of saved models"},
+    "--log": {"help": "the table of logged predictions"},
     "--output": {"help": "the table to replace"},
     "--mode": {"choices": ("append", "overwrite"), "default": "append"},
     "--run-name": {"help": "names this run; give the same name again to resume it"},
@@ -64,6 +66,8 @@ OPTIONS = {
     "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS},
     "--inbox": {"nargs": "+", "help": "the folder that files land in, one for each input of the stream"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--finish": {"action": "store_true", "help": "the feed has ended: also emit the intraday bars that are open"},
+    "--state-partitions": {"type": int, "help": "fixed at a stream's first start (default: the shuffle partitions)"},
     "--data": {"help": "the folder of the input tables"},
     "stream": {"choices": tuple(STREAMS)},
     "query": {"choices": tuple(QUERIES), "metavar": "query", "help": ", ".join(QUERIES)},
@@ -94,6 +98,13 @@ def _named_run(args: Namespace) -> Run | None:
     return Run(f"run {args.run_name}") if args.run_name else None
 
 
+def _configured_database(spark: SparkSession) -> Database:
+    store = Database.from_environment(spark)
+    if store is None:
+        raise SystemExit("name the tables, or a database by DB_URL or by DB_HOST and DB_NAME")
+    return store
+
+
 @command("run", "--workspace --run-name", f"{UNIVERSE} --jobs --trades --actions --as-of --mode --ratio --split")
 def _run(spark: SparkSession, args: Namespace) -> Reports:
     """Run the five jobs in order, or some of them, and resume after a stop."""
@@ -118,9 +129,13 @@ def _clean(spark: SparkSession, args: Namespace) -> Reports:
     return clean_raw_files(spark, _universe(spark, args), args.raw, args.clean, args.date_pattern, args.strict)
 
 
-@command("load", "--clean --bars", f"{UNIVERSE} --mode --run-name")
+@command("load", "--clean", f"--bars {UNIVERSE} --mode --run-name")
 def _load(spark: SparkSession, args: Namespace) -> Reports:
-    """Job 3: add the clean files to the bar table."""
+    """Job 3: add the clean files to the bar table, by default that of the database."""
+    if not args.bars:
+        if args.mode != "append":
+            raise SystemExit("a load into the database can only append")
+        return database.load_bars(_configured_database(spark), _universe(spark, args), args.clean, args.run_name)
     return load_bars(_universe(spark, args), args.clean, Table(spark, args.bars), args.mode, _named_run(args))
 
 
@@ -131,9 +146,13 @@ def _features(spark: SparkSession, args: Namespace) -> Reports:
     return compute_features(bars, _universe(spark, args), table, args.mode, _named_run(args))
 
 
-@command("train", "--bars --features", "--ratio --split")
+@command("train", "", "--bars --features --ratio --split")
 def _train(spark: SparkSession, args: Namespace) -> Reports:
-    """Job 5: train both classifiers and compare them on held-out rows."""
+    """Job 5: train both classifiers and compare them on held-out rows, by default from the database."""
+    if not args.bars and not args.features:
+        return database.train(_configured_database(spark), args.ratio, args.split)
+    if not (args.bars and args.features):
+        raise SystemExit("give both --bars and --features, or neither")
     return train_and_compare(read_rows(spark, args.features), read_rows(spark, args.bars), args.ratio, args.split)
 
 
@@ -143,6 +162,13 @@ def _upsert(spark: SparkSession, args: Namespace) -> Reports:
     return upsert_bars(_universe(spark, args), args.clean, Table(spark, args.bars))
 
 
+@command("update", "--clean --bars --features --models --log", UNIVERSE)
+def _update(spark: SparkSession, args: Namespace) -> Reports:
+    """The daily routine: merge the clean files, revise the features and log a call for every new bar."""
+    bars, features, log = (Table(spark, path) for path in (args.bars, args.features, args.log))
+    return daily_update(_universe(spark, args), args.clean, bars, features, args.models, log)
+
+
 @command("compact", "--bars", "--output")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest bar per ticker and date, in place unless an output is named."""
@@ -176,25 +202,29 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 @command("database", "", f"--bars {UNIVERSE}")
 def _database(spark: SparkSession, args: Namespace) -> Reports:
     """Compute features in the database that the environment names, after copying any given bars there."""
-    store = Database.from_environment(spark)
-    if store is None:
-        raise SystemExit("set DB_URL, or DB_HOST and DB_NAME")
+    store = _configured_database(spark)
     if args.bars:
         database.store_bars(store, read_rows(spark, args.bars), _universe(spark, args))
     database.store_features(store, _universe(spark, args))
     return {"rows_per_ticker": rows_per_ticker(store.read(database.FEATURE_ROWS))}
 
 
-@command("history", "ticker --bars")
+@command("history", "ticker", "--bars")
 def _history(spark: SparkSession, args: Namespace) -> Reports:
-    """Show one ticker's bars in date order."""
+    """Show one ticker's bars in date order, by default from the database."""
+    if not args.bars:
+        return {"history": database.history(_configured_database(spark), args.ticker)}
     return {"history": ticker_history(read_rows(spark, args.bars), args.ticker)}
 
 
-@command("stream", "stream --workspace --inbox", f"{UNIVERSE} --models --every")
+@command("stream", "stream --workspace --inbox", f"{UNIVERSE} --models --every --finish --state-partitions")
 def _stream(spark: SparkSession, args: Namespace) -> Reports:
     """Run a streaming job over the files that have landed since it last ran."""
     kind = STREAMS[args.stream]
+    if args.finish and (args.every or kind is not FinalBarStream):
+        raise SystemExit("--finish ends the stream intraday-bars, and excludes --every")
+    if args.state_partitions:
+        spark = with_shuffle_partitions(spark, args.state_partitions)
     given = {"universe": _universe(spark, args), "model_folder": args.models}
     settings = {name: value for name, value in given.items() if value is not None}
     try:
@@ -210,6 +240,8 @@ def _stream(spark: SparkSession, args: Namespace) -> Reports:
         job.writer(*feeds).trigger(processingTime=args.every).start().awaitTermination()
     else:
         job.drain(*feeds)
+    if args.finish:
+        job.finish()
     return {args.stream: job.result()}
 
 

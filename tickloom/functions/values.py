@@ -3,6 +3,8 @@
 Spark sorts NaN above infinity, so one comparison with infinity rules out both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def is_one_of_days(date: str, day_numbers: Sequence[int]) -> str:
+    """Whether the date is one of these days since 1970, in a form that reaches a Parquet scan."""
+    return f"{date} IN ({', '.join(f'date_from_unix_date({number})' for number in day_numbers) or 'NULL'})"
+
+
 def is_finite(value: str) -> str:
     return f"abs({value}) < double('inf')"
 

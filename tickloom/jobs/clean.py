@@ -19,15 +19,18 @@ def clean_raw_files(
 ) -> Reports:
     """Turn each `<ticker>.csv` into `<ticker>.clean.csv`: the lines with a valid date, in date order.
 
-    A file without a date column is reported and skipped; with `strict` it raises a `ValueError` before
-    anything is written. A file is split, sorted and written within one task.
+    A file without a date column, such as an empty one, is reported, and its clean file is left with only a
+    header, so that no older download is loaded in its place. With `strict` such a file raises a `ValueError`
+    before anything is written. Each file is parsed once, within one task.
     """
     files = restrict(CsvZone(spark, raw_folder, RAW_SUFFIX).read(), universe)
-    lines = cleaning.data_lines(files, date_pattern, keep_empty=True)
-    undated = materialize(lines.where("date IS NULL"), "undated-lines")
-    refused = cleaning.refusals_of(undated)
-    if strict and (example := refused.first()):
+    cleaned = materialize(cleaning.clean_files(files, date_pattern), "clean-files")
+    refused = cleaned.where("column_names IS NOT NULL").select("ticker", "column_names")
+    if strict and (example := refused.orderBy("ticker").first()):
         raise ValueError(f"the file of {example.ticker} has no date column, only: {example.column_names}")
-    clean_zone = CsvZone(spark, clean_folder, CLEAN_SUFFIX)
-    written = clean_zone.write_lines(cleaning.clean_text(files, date_pattern), "date", "index")
-    return {"refused_files": refused, "rejected_lines": cleaning.rejects_of(undated), "rows_per_ticker": written}
+    CsvZone(spark, clean_folder, CLEAN_SUFFIX).write(cleaned)
+    return {
+        "refused_files": refused,
+        "rejected_lines": cleaned.selectExpr("ticker", "inline(rejected)"),
+        "rows_per_ticker": cleaned.select("ticker", "n_rows"),
+    }

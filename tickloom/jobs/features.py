@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame
 
 from tickloom.functions.values import exprs
-from tickloom.jobs.reports import Reports
-from tickloom.operators.bars import bar_series, closes_of
+from tickloom.jobs.reach import Reach, first_dates
+from tickloom.jobs.reports import Reports, write_status
+from tickloom.operators.bars import DAILY_SERIES, bar_series, closes_of, current_bars
+from tickloom.operators.ema import with_emas
 from tickloom.operators.features import FEATURE_TABLE_COLUMNS, IS_WARM, feature_snapshot, feature_table
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.indicators import STANDARD, with_rolling
 from tickloom.operators.rows import Universe, restrict, rows_per_ticker
-from tickloom.operators.series import Series
-from tickloom.schemas import BAR_KEY
-from tickloom.sources.scratch import materialize
-from tickloom.sources.table import Run, Table
+from tickloom.schemas import BAR_KEY, FEATURE_TABLE_SCHEMA
+from tickloom.sources.table import Marks, Run, Table
 
-# The feature table records under this name the latest load that it reflects, in microseconds.
-LOADS_WRITER = "bar loads"
-EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+# The feature table records under these marks the newest bars that it reflects.
+LOAD_MARKS = {
+    "last bar_id": "bar_id",
+    "last loaded_at": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)",
+}
+
+# How far before a change its ticker's feature rows are searched for a place to resume from.
+RESUME_DAYS = 200
 
 
 def compute_features(
@@ -23,42 +28,72 @@ def compute_features(
 ) -> Reports:
     """Write the universe's feature rows past warm-up, all tickers or none.
 
-    A `run` is applied once. Without one, an append is named after the bars it is made from, so that a
-    restart adds nothing twice.
+    An append adds the rows of the bars that have none yet, so a restart adds nothing twice. It leaves stored
+    rows as they are; `refresh_features` also revises those for late bars. A `run` is applied once.
     """
-    if run is None and mode == "append":
-        run = Run(f"bars {restrict(bars, universe).selectExpr('bit_xor(xxhash64(ticker, bar_id))').first()[0]}")
-    table.write(feature_table(bars, universe), mode, run)
-    return {"rows_per_ticker": rows_per_ticker(table.last_written(run))}
+    rows = feature_table(bars, universe)
+    if mode == "append" and table.exists():
+        rows = rows.join(restrict(table.read(), universe), "bar_id", "left_anti")
+    status = write_status(table.spark, table.write(rows, mode, run))
+    return {"status": status, "rows_per_ticker": rows_per_ticker(table.last_written(run))}
 
 
 def refresh_features(bars: DataFrame, universe: Universe, table: Table) -> Reports:
-    """Bring the feature table up to date with the bars loaded since the last refresh.
+    """Bring the feature table up to date with the bars that have a higher id or a later load than it has seen.
 
-    The first refresh takes all bars. The changes and the new mark are one commit, so a restart either
-    repeats all of a refresh or finds nothing to do. A refresh sees only loads: after a change of universe
-    or a compaction of the bars, overwrite the table with `compute_features`.
+    The first refresh, also after an overwrite, takes all bars. The changes and the new marks are one commit, so a
+    restart either repeats all of a refresh or finds nothing to do. A refresh sees only loads: after a change of
+    universe or a compaction of the bars, overwrite the table with `compute_features`.
     """
-    done = table.progress(LOADS_WRITER)
-    arrived = bars if done is None else bars.where(f"loaded_at > {EPOCH} + INTERVAL {done} MICROSECONDS")
-    revised = materialize(restrict(first_dates(arrived), universe), "revised-tickers")
-    latest = arrived.selectExpr(f"timestampdiff(MICROSECOND, {EPOCH}, max(loaded_at))").first()[0]
-    if latest is not None:
-        revise_features(table, bars, bar_series(bars), revised, Run(LOADS_WRITER, latest))
-    return {"revised_tickers": revised}
-
+    done = {name: mark for name, mark in table.marks().items() if name in LOAD_MARKS}
+    arrived = bars.where(" OR ".join(f"{LOAD_MARKS[name]} > {mark}" for name, mark in done.items()) or "true")
+    revised = Reach.of(restrict(first_dates(arrived), universe))
+    latest = arrived.selectExpr(*(f"max({value})" for value in LOAD_MARKS.values())).first()
+    marks = {name: max(mark, done.get(name, mark)) for name, mark in zip(LOAD_MARKS, latest) if mark is not None}
+    if marks:
+        revise_features(table, bars, revised, marks=marks)
+    return {"revised_tickers": revised.tickers}
 
-def first_dates(arrived: DataFrame) -> DataFrame:
-    """Per ticker, the date `since` which arriving bars can change its features."""
-    return arrived.groupBy("ticker").agg(*exprs("min(date) AS since"))
 
+def revise_features(
+    table: Table,
+    bars: DataFrame,
+    revised: Reach,
+    run: Run | None = None,
+    marks: Marks = None,
+    newest_only: bool = False,
+    within: str | None = None,
+) -> None:
+    """Merge the feature rows of the `revised` tickers from their `since` on. Rows that lost warm-up go.
 
-def revise_features(table: Table, bars: DataFrame, series: Series, revised: DataFrame, run: Run) -> None:
-    """Recompute the tickers in `revised` and merge their rows from `since` on. Rows that lost warm-up go."""
-    rows = with_indicators(series.join(closes_of(bars), revised), series).where("date >= since")
-    table.merge(rows.select(*FEATURE_TABLE_COLUMNS), BAR_KEY, run, delete=f"NOT ({IS_WARM})")
+    A ticker goes on from its last stored row before `since`, which holds the exact exponential averages, and
+    from the bars that the windows look back on. Only one without enough recent rows starts from its first bar.
+    With `newest_only`, a date's newest bar replaces its others. Intermediate results go `within` a work folder.
+    """
+    closes = Reach.of(_resume_points(table, revised), within).join(closes_of(bars))
+    if newest_only:
+        closes = current_bars(closes)
+    series = DAILY_SERIES if newest_only else bar_series(closes)
+    ahead = with_rolling(closes, series).where("last_stored IS NULL OR (date, bar_id) > last_stored")
+    rows = with_emas(ahead, series, "close", STANDARD.ema_spans, [f"stored_{span}" for span in STANDARD.ema_spans])
+    changed = rows.where("date >= changed_since").select(*FEATURE_TABLE_COLUMNS)
+    table.merge(changed, BAR_KEY, run, delete=f"NOT ({IS_WARM})", marks=marks)
 
 
 def publish_snapshot(bars: DataFrame, universe: Universe, table: Table) -> None:
     """Replace the table of each ticker's newest feature row."""
     table.overwrite(feature_snapshot(bars, universe))
+
+
+def _resume_points(table: Table, revised: Reach) -> DataFrame:
+    """Per revised ticker, its `last_stored` row and the date `since` which bars are needed to go on from there."""
+    earlier = table.read(FEATURE_TABLE_SCHEMA, only=lambda rows: revised.join(rows, RESUME_DAYS).where("date < since"))
+    points = earlier.groupBy("ticker").agg(
+        *exprs(
+            f"get(sort_array(collect_set(date), false), {STANDARD.rows_needed - 1}) AS since",
+            "max(struct(date, bar_id)) AS last_stored",
+            *(f"max_by(ema_{span}, struct(date, bar_id)) AS stored_{span}" for span in STANDARD.ema_spans),
+        )
+    )
+    changes = revised.tickers.withColumnRenamed("since", "changed_since")
+    return changes.join(points.where("since IS NOT NULL"), "ticker", "left")

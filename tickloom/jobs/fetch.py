@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from tickloom.jobs.reports import Reports
 from tickloom.operators.actions import with_actions
-from tickloom.operators.cleaning import raw_text
-from tickloom.operators.rows import Universe, restrict
+from tickloom.operators.cleaning import raw_files
+from tickloom.operators.rows import Universe
 from tickloom.operators.trades import daily_bars, trailing_years
 from tickloom.sources.csv_zone import RAW_SUFFIX, CsvZone
+from tickloom.sources.scratch import materialize
 
 HISTORY_YEARS = 5
 
@@ -26,6 +27,7 @@ def fetch_raw_bars(
 
     Each ticker with a bar has its file replaced in one step. Other files stay as they are.
     """
-    bars = restrict(daily_bars(trailing_years(trades, as_of, years)), universe)
-    lines = raw_text(with_actions(bars, actions).repartition("ticker"))
-    return {"rows_per_ticker": CsvZone(trades.sparkSession, raw_folder, RAW_SUFFIX).write_lines(lines, "date")}
+    bars = daily_bars(trailing_years(trades, as_of, years), universe)
+    files = materialize(raw_files(with_actions(bars, actions).repartition("ticker")), "raw-files")
+    CsvZone(trades.sparkSession, raw_folder, RAW_SUFFIX).write(files)
+    return {"rows_per_ticker": files.select("ticker", "n_rows")}

@@ -13,14 +13,18 @@ from tickloom.sources.table import Table
 
 
 def train_and_compare(
-    features: DataFrame, bars: DataFrame, ratio: float = TRAIN_RATIO, split: str = "positional"
+    features: DataFrame,
+    bars: DataFrame,
+    ratio: float = TRAIN_RATIO,
+    split: str = "positional",
+    needs_both_classes: bool = False,
 ) -> Reports:
     """Join, label and split, then fit both classifiers on the training rows and test them on the rest.
 
     `metrics` holds the exact figures, `scorecard` the confusion matrix and the ratios to four decimals.
     """
     labelled = materialize(training_rows(features, bars), "labelled")
-    metrics = materialize(compare_models(SPLITTERS[split](labelled, ratio)), "metrics")
+    metrics = materialize(compare_models(SPLITTERS[split](labelled, ratio), needs_both_classes), "metrics")
     return {"scorecard": metrics.selectExpr("model", *cell_ratios(REPORT_DECIMALS), *CELLS), "metrics": metrics}
 
 

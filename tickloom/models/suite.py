@@ -41,9 +41,14 @@ def score_models(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, scored, nothing)
 
 
-def compare_models(split: Split) -> DataFrame:
-    """Fit both classifiers on the training rows and give each one row of metrics on the test rows."""
+def compare_models(split: Split, needs_both_classes: bool = False) -> DataFrame:
+    """Fit both classifiers on the training rows and give each one row of metrics on the test rows.
+
+    Training rows of a single class give constant models, or with `needs_both_classes`, none.
+    """
     models = fit_models(split.train)
+    if needs_both_classes and models and not models[LOGISTIC].is_fitted:
+        models = {}
     n_train = models[LOGISTIC].n_train if models else 0
     counts = exprs(f"{n_train}L AS n_train", "count(*) AS n_test", "sum(target) AS n_up", *cell_counts())
     return score_models(models, split.test).groupBy("model").agg(*counts).selectExpr("*", *cell_ratios())

@@ -1,6 +1,7 @@
 """The labelled dataset: feature rows joined to bars, and whether the next close is higher."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,10 +10,9 @@ from tickloom.operators.bars import bar_series, closes_of
 from tickloom.operators.ema import with_emas
 from tickloom.operators.features import FEATURE_TABLE_COLUMNS, IS_WARM
 from tickloom.operators.indicators import STANDARD, with_rolling
-from tickloom.operators.rows import Universe, restrict
+from tickloom.operators.rows import Universe, restricted_series
 from tickloom.operators.series import Series, over, with_next
 from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURES
-from tickloom.sources.scratch import materialize
 
 # A date that is stored twice has two feature rows and two bars, so a joined row is named by both.
 ROW_KEY = ("feature_id", "bar_id", "ticker", "date")
@@ -80,15 +80,21 @@ def _labelled_by_join(features: DataFrame, bars: DataFrame, series: Series) -> D
 
 
 def _labelled_from_bars(bars: DataFrame, universe: Universe, features: Sequence[str]) -> DataFrame:
-    series = bar_series(bars, MOST_BARS_PAIRED)
+    """Only the tickers that are too long for one task go through a join."""
+    closes, series = restricted_series(closes_of(bars), universe, partial(bar_series, most_rows=MOST_BARS_PAIRED))
     spans = [span for span in STANDARD.ema_spans if f"ema_{span}" in features]
-    rolling = with_rolling(restrict(closes_of(bars), universe, series), series)
-    if series.is_cut or series.longest > MOST_BARS_PAIRED:
-        warm = with_emas(rolling, series, "close", spans).where(IS_WARM).drop("close")
-        return _labelled_by_join(materialize(warm, "features"), bars, series)
-
-    # Every series was measured to be short, and a date's bars already lie side by side there. Pairing
-    # them in place gives features, join and label in one shuffle instead of four.
+    if not series.is_cut:
+        return _labelled_in_place(closes, series, spans)
+    long = closes.where(series.is_long)
+    warm = with_emas(with_rolling(long, series), series, "close", spans).where(IS_WARM).drop("close")
+    joined = _labelled_by_join(warm, bars.where(series.is_long), series)
+    others = _labelled_in_place(closes.where(~series.is_long), series.without_cuts(), spans)
+    return others.unionByName(joined, allowMissingColumns=True)
+
+
+def _labelled_in_place(closes: DataFrame, series: Series, spans: Sequence[int]) -> DataFrame:
+    """A date's bars lie side by side in their series. Pairing them there takes one shuffle instead of four."""
+    rolling = with_rolling(closes, series)
     same_date = over(["ticker"], ["date"], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     partners = f"sort_array(collect_list(struct(bar_id, close)) {same_date}) AS partners"
     first_pair = f"IF({IS_WARM}, struct(date, partners[0].close AS close), NULL)"

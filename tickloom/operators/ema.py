@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.smoothing import alpha, no_past, retention, retention_sql, smooth, smooth_one
 from tickloom.functions.values import exprs, finite
-from tickloom.operators.series import BLOCK, Series, over, with_row_number
+from tickloom.operators.series import BLOCK, Series, over, plan_series, with_row_number
 
 
-def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int]) -> DataFrame:
+def with_emas(
+    rows: DataFrame, series: Series, price: str, spans: Sequence[int], resumed: Sequence[str] = ()
+) -> DataFrame:
     """Add `ema_<span>`, which starts at a series' first price and repeats its value on rows without one.
 
+    A series can instead go on from an earlier row that had a price. `resumed` then names a column per span that
+    holds that row's average throughout the series, or null for a series that starts afresh.
+
     Spark prunes no columns across this step and forgets the partitioning, so select first and call it last.
     """
     if not spans:
@@ -36,7 +41,7 @@ def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int])
     schema = ", ".join([arranged.schema.toDDL(), *(f"ema_{span} DOUBLE" for span in spans)])
     kept, past_columns = arranged.columns, []
     if series.is_cut:
-        block_pasts = _block_pasts(rows, series, price, spans)
+        block_pasts = _block_pasts(rows, series, price, spans, resumed)
         past_columns = block_pasts.columns[len(partition) :]
         arranged = arranged.join(F.broadcast(block_pasts), partition, "left")
 
@@ -45,6 +50,8 @@ def with_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int])
         for batch in batches:
             prices, starts = _prices(batch[price]), _series_starts(batch.select(partition))
             pasts = np.tile(no_past(spans)[:, None], len(starts))
+            if resumed:
+                pasts[1:] = [_prices(batch[name].take(starts)) for name in resumed]
             if past_columns:
                 given = np.array([np.asarray(batch[name].take(starts)) for name in past_columns])
                 pasts = np.where(np.isnan(given), pasts, given)
@@ -83,7 +90,9 @@ def _rows_since_price(prices: np.ndarray, before: float) -> float:
     return len(prices) - 1 - at[-1] if len(at) else before + len(prices)
 
 
-def _block_pasts(rows: DataFrame, series: Series, price: str, spans: Sequence[int]) -> DataFrame:
+def _block_pasts(
+    rows: DataFrame, series: Series, price: str, spans: Sequence[int], resumed: Sequence[str]
+) -> DataFrame:
     """For each block of a long series, the past that the blocks before it leave."""
     partition = list(series.partition)
     past_columns = ["_rows_since_price", *(f"_past_{span}" for span in spans)]
@@ -93,18 +102,20 @@ def _block_pasts(rows: DataFrame, series: Series, price: str, spans: Sequence[in
         for batch_no, batch in enumerate(batches):
             starts = _series_starts(batch.select(partition))
             summaries = [_summary(spans, prices) for prices in np.split(_prices(batch[price]), starts[1:])]
-            stretches = batch.select(partition).take(starts).append_column("batch_no", [batch_no] * len(starts))
+            stretches = batch.drop_columns(price).take(starts).append_column("batch_no", [batch_no] * len(starts))
             yield stretches.append_column("summary", pa.array(summaries))
 
     def chain(stretches: pd.DataFrame) -> pd.DataFrame:
         stretches = stretches.sort_values([BLOCK, "batch_no"])
-        pasts = accumulate(stretches["summary"], partial(_past_after, spans), initial=no_past(spans))
+        start = np.append(0, stretches[list(resumed)].to_numpy(float)[0]) if resumed else no_past(spans)
+        pasts = accumulate(stretches["summary"], partial(_past_after, spans), initial=start)
         stretches[past_columns] = list(pasts)[:-1]
         return stretches.drop_duplicates(BLOCK)[partition + past_columns]
 
-    prices = _sorted(series.long_rows(rows), series).select(*partition, price)
+    prices = _sorted(series.long_rows(rows), series).select(*partition, *resumed, price)
     keys = prices.select(*partition).schema.toDDL()
-    stretches = prices.mapInArrow(summarize, f"{keys}, batch_no BIGINT, summary ARRAY<DOUBLE>")
+    carried = prices.drop(price).schema.toDDL()
+    stretches = prices.mapInArrow(summarize, f"{carried}, batch_no BIGINT, summary ARRAY<DOUBLE>")
     schema = ", ".join([keys, *(f"{name} DOUBLE" for name in past_columns)])
     return stretches.groupBy(*series.keys).applyInPandas(chain, schema)
 
@@ -132,17 +143,24 @@ def lookback(span: int, tolerance: float) -> int:
     return 1 + math.ceil(math.log(tolerance / 2) / math.log(1 - alpha(span))) if span > 1 else 1
 
 
-def latest_emas(rows: DataFrame, series: Series, price: str, spans: Sequence[int], tolerance: float) -> DataFrame:
+def latest_emas(
+    rows: DataFrame, key: str, order: Sequence[str], price: str, spans: Sequence[int], tolerance: float
+) -> DataFrame:
     """Per series, `last_<time>` of its last price and the averages there, estimated from recent prices alone.
 
     Every price shrinks the weight of all history before it by `1 - a` or more, so the error is at most
     `tolerance` times the series' largest absolute price. The estimate is a weighted sum and needs no Python.
+    Spark trims each partition to the recent prices before the shuffle. Only they and the rows without a price,
+    which count as gaps between them, are moved.
     """
-    time = series.order[0]
-    newest_first = over(series.keys, ["_position DESC"])
-    priced = with_row_number(rows, series, "_position").where(f"{finite(price)} IS NOT NULL")
-    ranked = priced.selectExpr(*series.keys, time, price, "_position", f"row_number() {newest_first} AS _rank")
-    recent = ranked.where(f"_rank <= {lookback(max(spans), tolerance)}")
+    narrow = rows.selectExpr(key, *order, f"{finite(price)} AS {price}")
+    gaps = narrow.where(f"{price} IS NULL")
+    series = plan_series(gaps, key, order)
+    rank = F.expr(f"row_number() {over(series.keys, series.backwards)}")
+    ranked = narrow.where(f"{price} IS NOT NULL").withColumn("_rank", rank)
+    latest = ranked.where(f"_rank <= {lookback(max(spans), tolerance)}").drop("_rank")
+    recent = with_row_number(latest.union(gaps), series, "_position").where(f"{price} IS NOT NULL")
+    time, newest_first = order[0], over(series.keys, ["_position DESC"])
 
     # The oldest of the recent prices starts the average, so it keeps nothing of what came before.
     stepped = recent.selectExpr("*", f"_position - lead(_position) {newest_first} AS _steps")

@@ -7,7 +7,7 @@ from tickloom.functions.values import exprs
 from tickloom.operators.bars import bar_series, closes_of
 from tickloom.operators.ema import with_emas
 from tickloom.operators.indicators import STANDARD, with_indicators, with_rolling
-from tickloom.operators.rows import Universe, restrict
+from tickloom.operators.rows import Universe, restricted_series
 from tickloom.operators.series import with_row_number
 from tickloom.schemas import FEATURES
 
@@ -19,9 +19,7 @@ IS_WARM = "sma_50 IS NOT NULL"
 
 def with_features(bars: DataFrame, universe: Universe = None) -> DataFrame:
     """Every stored bar of the universe with the eight features, warm-up rows included."""
-    # Measured before the universe is joined, the sizes come from a scan of one column.
-    series = bar_series(bars)
-    return with_indicators(restrict(bars, universe, series), series)
+    return with_indicators(*restricted_series(bars, universe, bar_series))
 
 
 def feature_table(bars: DataFrame, universe: Universe = None) -> DataFrame:
@@ -41,8 +39,8 @@ def feature_snapshot(bars: DataFrame, universe: Universe = None) -> DataFrame:
 
     `bars_behind` counts the ticker's later bars and `days_behind` the days to the table's newest date.
     """
-    series = bar_series(bars)
-    rolling = with_rolling(restrict(closes_of(bars), universe, series), series)
+    closes, series = restricted_series(closes_of(bars), universe, bar_series)
+    rolling = with_rolling(closes, series)
     numbered = with_emas(with_row_number(rolling, series, "position"), series, "close", STANDARD.ema_spans)
     warm_position = f"IF({IS_WARM}, position, NULL)"
     last_warm = (f"max_by({name}, {warm_position}) AS {name}" for name in ("bar_id", "date", "close", *FEATURES))

@@ -1,6 +1,6 @@
 """Choosing rows: the tickers in scope, and the newest version of a record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,20 @@ def restrict(rows: DataFrame, universe: Universe, series: Series = UNMEASURED) -
     return rows.where(F.col("ticker").isin(list(universe)))
 
 
+def restricted_series(
+    rows: DataFrame, universe: Universe, measure: Callable[[DataFrame], Series]
+) -> tuple[DataFrame, Series]:
+    """The rows of the universe, and their series.
+
+    A list of tickers filters the measuring scan too. A table of tickers is joined only after measuring, which
+    then needs no join and lets the join keep a long series spread.
+    """
+    if not isinstance(universe, DataFrame):
+        rows, universe = restrict(rows, universe), None
+    series = measure(rows)
+    return restrict(rows, universe, series), series
+
+
 def with_sector(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Add each ticker's sector, `unknown` where the symbols give none."""
     return rows.join(symbols.select("ticker", "sector"), "ticker", "left").fillna({"sector": "unknown"})

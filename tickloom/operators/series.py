@@ -28,7 +28,8 @@ BLOCK = "_block"
 UNCUT_ROWS_SETTING = "spark.tickloom.series.uncutRows"
 UNCUT_ROWS = 50_000
 
-# Together these allow about 40,000 cut points, taken from 800,000 sampled keys, at any size of data.
+# By default these allow about 40,000 cut points, taken from 800,000 sampled keys, at any size of data.
+MOST_TASKS_SETTING = "spark.tickloom.series.mostTasks"
 MOST_TASKS = 10_000
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 20
@@ -93,6 +94,10 @@ class Series:
         """The same blocks, with further columns to break ties."""
         return replace(self, order=(*self.order, *order))
 
+    def without_cuts(self) -> "Series":
+        """The series that are not long."""
+        return replace(self, is_long=None, cuts=None, n_cuts=0)
+
     def without_copies(self) -> "Series":
         """The same series for rows that have been through `arrange`."""
         return replace(self, has_copies=False, has_hot_copies=False)
@@ -150,7 +155,7 @@ def plan_series(
     whole = Series(keys, tuple(order), n_rows, longest, _tasks_if_small(spark, n_rows), has_copies=copies)
     uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
     fair_share = min(most_rows, max(uncut_rows, n_rows / task_count(spark)))
-    fair_share = max(fair_share, n_rows / MOST_TASKS)
+    fair_share = max(fair_share, n_rows / int(spark.conf.get(MOST_TASKS_SETTING, str(MOST_TASKS))))
     if key and longest <= fair_share:
         return whole
 

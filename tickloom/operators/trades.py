@@ -2,12 +2,13 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.values import exprs, is_positive
 from tickloom.operators.indicators import Indicators, with_indicators
-from tickloom.operators.rows import newest
+from tickloom.operators.rows import Universe, newest, restricted_series
 from tickloom.operators.series import plan_series, with_last_known
 from tickloom.sources.scratch import materialize
 
@@ -48,20 +49,23 @@ def interval_start(minutes: int, time: str = "ts") -> str:
     return f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + INTERVAL 1 MINUTE * ({since_midnight})"
 
 
-def summarize_periods(trades: DataFrame, period: str, name: str, aggregates: Sequence[str]) -> DataFrame:
+def summarize_periods(
+    trades: DataFrame, period: str, name: str, aggregates: Sequence[str], universe: Universe = None
+) -> DataFrame:
     """Aggregate each ticker's valid trades by the expression `period`, counting copies once.
 
     One sorted shuffle both drops the copies and groups the periods, where `distinct` followed by
     `groupBy` would move nearly every trade twice.
     """
     rows = valid_trades(trades).selectExpr("*", f"{period} AS {name}").drop("reported_at")
-    series = plan_series(rows, "ticker", (name, "seq"), copies=True)
+    measure = partial(plan_series, key="ticker", order=(name, "seq"), copies=True)
+    rows, series = restricted_series(rows, universe, measure)
     return series.arrange(rows).groupBy("ticker", name).agg(*exprs(*aggregates))
 
 
-def daily_bars(trades: DataFrame) -> DataFrame:
+def daily_bars(trades: DataFrame, universe: Universe = None) -> DataFrame:
     """Open, high, low, close, volume and number of trades per ticker and calendar date."""
-    return summarize_periods(trades, DAY, "date", BAR_AGGREGATES)
+    return summarize_periods(trades, DAY, "date", BAR_AGGREGATES, universe)
 
 
 def intraday_bars(trades: DataFrame, minutes: int = 30) -> DataFrame:
@@ -89,9 +93,7 @@ def with_prior_features(trades: DataFrame, features: DataFrame, columns: Sequenc
         "CAST(date_add(date, 1) AS TIMESTAMP_NTZ) AS ts",
         f"struct(date AS feature_date, {', '.join(columns)}) AS released",
     )
-    if series.is_cut:
-        # Carrying values across blocks reads them a second time.
-        releases = materialize(releases, "released-features")
-    timeline = rows.unionByName(releases, allowMissingColumns=True)
+    # Carrying values across blocks reads them a second time.
+    timeline = rows.unionByName(materialize(releases, "released-features"), allowMissingColumns=True)
     known = with_last_known(timeline, series, "released", "known")
     return known.where("seq IS NOT NULL").select(*rows.columns, "known.*")

@@ -22,7 +22,8 @@ def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every line that cleaning drops, with the reason."""
     files = downloads.newest_downloads(read_input(spark, data_dir, "raw_files"))
-    rejected = cleaning.rejects_of(cleaning.data_lines(restrict(files, read_tracked(spark, data_dir))))
+    lines = cleaning.data_lines(restrict(files, read_tracked(spark, data_dir)))
+    rejected = cleaning.rejects_of(cleaning.parsed_lines(lines))
     quarantine = Table(spark, scratch_folder(spark, "quarantine"))
     quarantine.overwrite(rejected.select("file_id", "ticker", "index", "reason", "line"))
     return quarantine.read()

@@ -55,7 +55,7 @@ def bars_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latest_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current exponential averages, from only as many closes as the tolerance needs."""
     bars = read_input(spark, data_dir, "ohlcv")
-    return latest_emas(bars, bar_series(bars), "close", STANDARD.ema_spans, EMA_TOLERANCE)
+    return latest_emas(bars, "ticker", ("date", "bar_id"), "close", STANDARD.ema_spans, EMA_TOLERANCE)
 
 
 def trade_level_ema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.models.logistic import fit_logistic
 from tickloom.models.suite import LOGISTIC, save_models
 from tickloom.plans.datasets import training_set
-from tickloom.session import with_one_task_per_core
+from tickloom.session import with_shuffle_partitions
 from tickloom.sources.inputs import read_input, read_tracked
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.feeds import DELIVERIES, Replay, replay
@@ -25,9 +25,14 @@ GO_LIVE = dt.date(2025, 1, 1)
 ONLINE_DELIVERIES = 4
 
 
-def _replayed[J: StreamJob](job: J, data_dir: str, *arrivals: str, deliveries: int = DELIVERIES) -> J:
-    """Run the job over its input tables, each ordered by its column in `arrivals`."""
-    spark = with_one_task_per_core(job.spark) if job.uses_state_store else job.spark
+def _replayed[J: StreamJob](
+    job: J, data_dir: str, *arrivals: str, deliveries: int = DELIVERIES, state_partitions: int | None = None
+) -> J:
+    """Run the job over its input tables, each ordered by its column in `arrivals`.
+
+    Its state has `state_partitions` partitions, by default as many as the session's shuffles.
+    """
+    spark = with_shuffle_partitions(job.spark, state_partitions) if state_partitions else job.spark
     tables = zip(job.inputs, arrivals, strict=True)
     replay(job, *(Replay(read_input(spark, data_dir, name), name, by, deliveries) for name, by in tables))
     return job
@@ -70,23 +75,27 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(job, data_dir, "prediction_id", "bar_id").result()
 
 
-def stream_price_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_move_alerts(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Alerts for arriving bars that move more than three times their ticker's recent volatility."""
     job = PriceAlertStream(spark, scratch_folder(spark, "stream"))
-    return _replayed(job, data_dir, "bar_id").result()
+    return _replayed(job, data_dir, "bar_id", state_partitions=state_partitions).result()
 
 
-def stream_live_predictions(spark: SparkSession, data_dir: str, go_live: dt.date = GO_LIVE) -> DataFrame:
+def stream_live_predictions(
+    spark: SparkSession, data_dir: str, go_live: dt.date = GO_LIVE, state_partitions: int | None = None
+) -> DataFrame:
     """A saved logistic regression's call for every bar that arrives from `go_live` on."""
     model_folder = scratch_folder(spark, "models")
     history = training_set(spark, data_dir).where(F.col("label_date") < go_live)
     save_models(spark, {LOGISTIC: fit_logistic(history)}, model_folder)
     tracked = read_tracked(spark, data_dir)
     job = LivePredictionStream(spark, scratch_folder(spark, "stream"), model_folder, tracked, go_live)
-    return _replayed(job, data_dir, "bar_id").result()
+    return _replayed(job, data_dir, "bar_id", state_partitions=state_partitions).result()
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, data_dir: str, deliveries: int = ONLINE_DELIVERIES, state_partitions: int | None = None
+) -> DataFrame:
     """The calls of a classifier that learns on the stream, each made before its label was known."""
     job = OnlineTrainingStream(spark, scratch_folder(spark, "stream"), read_tracked(spark, data_dir))
-    return _replayed(job, data_dir, "bar_id", deliveries=ONLINE_DELIVERIES).result()
+    return _replayed(job, data_dir, "bar_id", deliveries=deliveries, state_partitions=state_partitions).result()

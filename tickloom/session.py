@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MOST_ROWS_BROADCAST = 500_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result of the library depends on them."""
@@ -32,23 +34,25 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_one_task_per_core(spark: SparkSession) -> SparkSession:
-    """A sibling session for stateful streams, whose partitions Spark cannot merge and must commit one by one."""
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session that differs only in its number of shuffle partitions."""
     sibling = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             sibling.conf.set(name, value)
-    sibling.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
     return sibling
 
 
-def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
-    """Use every core, and `at_least` this many tasks, for rows that are cheap to store but costly to work on."""
-    tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    if rows.rdd.getNumPartitions() >= tasks:
-        return rows
-    # Sorted, a partition that is computed again after a failure comes out the same.
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every core for rows that are cheap to store but costly to work on. No result may depend on the layout."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Have `count` narrow rows broadcast in joins if they are few enough. More are left to a shuffle."""
+    return keys.hint("broadcast") if count <= MOST_ROWS_BROADCAST else keys
 
 
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

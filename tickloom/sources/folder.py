@@ -1,5 +1,6 @@
 """Small files and renames on whatever file system Spark reads from."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -64,8 +65,10 @@ class Folder:
         self.add_text(VERSION_FILE.format(number or self._last_version_number() + 1), text)
 
     def _last_version_number(self) -> int:
-        """Versions are numbered from 1 without gaps."""
-        return len(self._fs.listStatus(self._path(VERSIONS))) if self.exists(VERSIONS) else 0
+        """The highest number, whichever older versions have been cleared away. Hadoop sorts the matches."""
+        escaped = re.sub(r"([][{}*?\\])", r"\\\1", self.uri)
+        versions = self._fs.globStatus(self._path_class(f"{escaped}/{VERSIONS}/[0-9]*.json")) or []
+        return int(versions[len(versions) - 1].getPath().getName().removesuffix(".json")) if versions else 0
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder without replacing anything."""

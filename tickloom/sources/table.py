@@ -12,8 +12,8 @@ A table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,18 @@ from pyspark.sql.types import StructType
 from tickloom.session import small_table
 from tickloom.sources.folder import Folder
 
-# Parts are folded into one once there are this many and the later ones outweigh the first. A row is thus
-# rewritten only as often as the table doubles.
+# With this many parts, the smaller half are joined. Only if the later parts outweigh the first is the whole table
+# rewritten, which thus happens as often as it doubles.
 PARTS_BEFORE_COMPACTING = 16
 
+# Writers with this prefix describe the rows that the table holds, so an overwrite forgets them.
+ABOUT_CONTENT = "content: "
+
+# Sorted so, a file's statistics let a scan for recent dates or for one ticker skip most of it.
+LAYOUT = ("trunc(date, 'year')", "ticker", "date")
+
+type Marks = Mapping[str, int] | None
+
 log = logging.getLogger(__name__)
 
 
@@ -36,6 +44,11 @@ class Run:
     writer: str
     position: int = 0
 
+    @classmethod
+    def of_content(cls, name: str) -> "Run":
+        """A write named after its rows. It can be repeated once an overwrite has taken those away."""
+        return cls(ABOUT_CONTENT + name)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -44,18 +57,23 @@ class _Commit:
     parts: list[dict] = field(default_factory=list)
     merge_key: list[str] | None = None
     progress: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     def includes(self, run: Run) -> bool:
         return run.writer in self.progress and self.progress[run.writer] >= run.position
 
-    @property
-    def is_fragmented(self) -> bool:
-        sizes = [part["bytes"] for part in self.parts]
-        return len(sizes) >= PARTS_BEFORE_COMPACTING and sum(sizes[1:]) >= sizes[0]
+    def emptied(self) -> "_Commit":
+        """What an overwrite keeps: the number, and the runs that callers have named."""
+        named = {writer: position for writer, position in self.progress.items() if not writer.startswith(ABOUT_CONTENT)}
+        return _Commit(self.number, progress=named)
 
 
 class Table:
-    """The table in the folder `path`. Each write takes an optional `Run`."""
+    """The table in the folder `path`.
+
+    Each write takes an optional `Run`, and returns False if the table has that already. Its `marks`, such as how
+    far an input has been read, are committed with it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,49 +87,70 @@ class Table:
         """The position of the writer's last committed run."""
         return self._last_commit().progress.get(writer)
 
-    def read(self, or_empty: str | None = None) -> DataFrame:
-        """The rows as of now. A table that was never written is an error, unless `or_empty` gives its schema."""
-        commit = self._last_commit()
+    def marks(self) -> dict[str, int]:
+        """The newest value of each mark since the last overwrite."""
+        return self._last_commit().marks
+
+    def read(self, or_empty: str | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows as of now. A table that was never written is an error, unless `or_empty` gives its schema.
+
+        `only` keeps some rows, judging by their merge key alone. Merges are then applied to those rows only.
+        """
+        commit, only = self._last_commit(), only or (lambda rows: rows)
         if commit.schema is None:
             if or_empty is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            return small_table(self.spark, [], or_empty).limit(0)
-        rows = self._scan(commit, commit.parts)
+            return only(small_table(self.spark, [], or_empty).limit(0))
+        rows = only(self._scan(commit, commit.parts))
         merged = [part for part in commit.parts[1:] if part["merged"]]
         if merged:
-            rows = _without_replaced(rows, self._scan(commit, merged), commit.merge_key)
+            rows = _without_replaced(rows, only(self._scan(commit, merged)), commit.merge_key)
         if commit.merge_key:
             rows = rows.where("NOT _deleted")
         return rows.drop("_commit", "_deleted")
 
+    def highest(self, column: str):
+        """A value that none in `column` exceeds. Replaced rows count too, so no merge has to be applied."""
+        commit = self._last_commit()
+        return self._scan(commit, commit.parts).agg(F.max(column)).first()[0]
+
     def last_written(self, run: Run | None = None) -> DataFrame:
         """The rows that the newest write added, or the newest by the writer of `run` since the last compaction."""
         commit = self._last_commit()
         own = [part for part in commit.parts if run is None or part["writer"] == run.writer]
         return self._scan(commit, own[-1:]).where("NOT _deleted").drop("_commit", "_deleted")
 
-    def write(self, rows: DataFrame, mode: str, run: Run | None = None) -> None:
+    def write(self, rows: DataFrame, mode: str, run: Run | None = None, marks: Marks = None) -> bool:
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-        self._commit(rows, run, overwrite=mode == "overwrite")
+        return self._commit(rows, run, marks, overwrite=mode == "overwrite")
 
-    def append(self, rows: DataFrame, run: Run | None = None) -> None:
-        self._commit(rows, run)
+    def append(self, rows: DataFrame, run: Run | None = None, marks: Marks = None) -> bool:
+        return self.write(rows, "append", run, marks)
 
-    def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
-        self._commit(rows, run, overwrite=True)
+    def overwrite(self, rows: DataFrame, run: Run | None = None, marks: Marks = None) -> bool:
+        return self.write(rows, "overwrite", run, marks)
 
-    def merge(self, rows: DataFrame, key: Sequence[str], run: Run | None = None, delete: str = "false") -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        run: Run | None = None,
+        delete: str = "false",
+        marks: Marks = None,
+    ) -> bool:
         """Replace all stored rows that share a `key`, which is never null, with one of `rows`.
 
         Rows that meet the condition `delete` take the stored ones away and are not added. Only the changes
         are written, and `read` applies them.
         """
-        self._commit(rows, run, merge_key=list(key), delete=delete)
+        return self._commit(rows, run, marks, merge_key=list(key), delete=delete)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, so that readers have no changes to apply."""
-        self.overwrite(self.read())
+        """Rewrite the table as one part, so that readers have no changes to apply. Runs and marks stay."""
+        last = self._last_commit()
+        part = self._new_part(last, self.read().selectExpr("*", f"{last.number}L AS _commit", "false AS _deleted"))
+        self._publish(replace(last, parts=[part], merge_key=None))
 
     def _last_commit(self) -> _Commit:
         return _Commit(**json.loads(self._folder.last_version() or "{}"))
@@ -124,39 +163,58 @@ class Table:
         self,
         rows: DataFrame,
         run: Run | None,
+        marks: Marks,
         overwrite: bool = False,
         merge_key: list[str] | None = None,
         delete: str = "false",
-    ) -> None:
+    ) -> bool:
         last = self._last_commit()
         if run and last.includes(run):
             log.warning("%s already has %s, so nothing is written", self.path, run)
-            return
+            return False
         if last.schema is None and not overwrite and self._holds_other_files():
             raise ValueError(f"a new table would hide the files in {self.path}; first write their rows to a table")
-        if last.is_fragmented and not overwrite:
-            self.compact()
+        if overwrite:
+            last = last.emptied()
+        elif len(last.parts) >= PARTS_BEFORE_COMPACTING:
+            self._reduce_parts(last)
             last = self._last_commit()
-        if overwrite or last.schema is None:
-            last = _Commit(last.number, rows.schema.jsonValue(), progress=last.progress)
         if merge_key and last.merge_key not in (None, merge_key):
             raise ValueError(f"{self.path} was merged by {last.merge_key}; compact it to use {merge_key}")
-        schema = self._widened(StructType.fromJson(last.schema), rows.schema)
-
-        number = last.number + 1
-        folder = f"parts/{number}-{uuid.uuid4().hex}"
-        marked = rows.selectExpr("*", f"{number}L AS _commit", f"({delete}) IS TRUE AS _deleted")
-        marked.write.parquet(f"{self.path}/{folder}")
-        size = self._folder.size(folder)
-        part = {"folder": folder, "bytes": size, "merged": merge_key is not None, "writer": run and run.writer}
-        commit = _Commit(
-            number=number,
+        schema = self._widened(StructType.fromJson(last.schema), rows.schema) if last.schema else rows.schema
+
+        marked = rows.selectExpr("*", f"{last.number + 1}L AS _commit", f"({delete}) IS TRUE AS _deleted")
+        commit = replace(
+            last,
             schema=schema.jsonValue(),
-            parts=[*last.parts, part],
+            parts=[*last.parts, self._new_part(last, marked, merge_key is not None, run)],
             merge_key=merge_key or last.merge_key,
             progress=last.progress | ({run.writer: run.position} if run else {}),
+            marks=last.marks | dict(marks or {}),
         )
-        self._folder.add_version(json.dumps(asdict(commit)), number)
+        self._publish(commit)
+        return True
+
+    def _reduce_parts(self, last: _Commit) -> None:
+        first, later = last.parts[0], sorted(last.parts[1:], key=lambda part: -part["bytes"])
+        if sum(part["bytes"] for part in later) >= first["bytes"]:
+            return self.compact()
+        # Rows keep the number of their commit, so joined parts replace the same rows as before.
+        large, small = later[: (len(later) - 1) // 2], later[(len(later) - 1) // 2 :]
+        lots = {merged: [part for part in small if part["merged"] == merged] for merged in (False, True)}
+        joined = [self._new_part(last, self._scan(last, lot), merged) for merged, lot in lots.items() if lot]
+        self._publish(replace(last, parts=[first, *joined, *(part for part in last.parts if part in large)]))
+
+    def _new_part(self, last: _Commit, rows: DataFrame, merged: bool = False, run: Run | None = None) -> dict:
+        if {"ticker", "date"} <= set(rows.columns):
+            rows = rows.sortWithinPartitions(*map(F.expr, LAYOUT))
+        folder = f"parts/{last.number + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "bytes": self._folder.size(folder), "merged": merged, "writer": run and run.writer}
+
+    def _publish(self, changed: _Commit) -> None:
+        commit = replace(changed, number=changed.number + 1)
+        self._folder.add_version(json.dumps(asdict(commit)), commit.number)
 
     def _holds_other_files(self) -> bool:
         return any(name != "parts" and not name.startswith(("_", ".")) for name in self._folder.names())

@@ -14,9 +14,6 @@ class StreamJob(ABC):
     # The input tables that the job reads as streams, in the order that `writer` takes them.
     inputs: tuple[str, ...]
 
-    # Whether the job uses Spark's state store. Its first start then fixes the number of partitions.
-    uses_state_store = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -32,7 +32,6 @@ class OnlineTrainingStream(TableStreamJob):
     """
 
     inputs = ("ohlcv",)
-    uses_state_store = True
     CALLS = (
         "ticker STRING, date DATE, bar_id BIGINT, batch_no BIGINT, n_learned BIGINT, probability DOUBLE, "
         "prediction INT"

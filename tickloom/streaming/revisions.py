@@ -1,22 +1,24 @@
 """Tables that late and corrected input revises: ingested bars, features and model metrics.
 
 Nothing is too late for these jobs, so their memory is the tables themselves and not Spark's state store.
-Each batch writes only the rows that it can have changed.
+Each batch shuffles and writes only the rows that it can have changed, however long the history is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import CELLS, cell_counts, cell_ratios
-from tickloom.functions.values import exprs
-from tickloom.jobs.features import first_dates, revise_features
+from tickloom.functions.values import exprs, is_one_of_days
+from tickloom.jobs.features import revise_features
+from tickloom.jobs.reach import Reach, first_dates
 from tickloom.operators import cleaning
-from tickloom.operators.bars import DAILY_SERIES, closes_of, current_bars
+from tickloom.operators.bars import closes_of
 from tickloom.operators.downloads import downloads
 from tickloom.operators.outcomes import CALL_KEY, IS_CALL, with_outcomes
 from tickloom.operators.rows import Universe, newest, restrict
 from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE_SCHEMA, FEATURES
-from tickloom.session import side_by_side
+from tickloom.session import broadcast_if_few, side_by_side
+from tickloom.sources.scratch import materialize, work_folder
 from tickloom.sources.table import Run
 from tickloom.streaming.job import TableStreamJob
 
@@ -41,18 +43,23 @@ class RawFileStream(TableStreamJob):
         return raw_files.select("file_id", "file_name", "body")
 
     def process(self, batch: DataFrame, run: Run) -> None:
-        files = restrict(downloads(batch), self.universe)
-        lines = cleaning.data_lines(files, keep_empty=True)
-        source = "struct(file_id, index)"
-        stored = self.bars.read(or_empty=self.BARS).selectExpr(*BAR_KEY, f"{source} AS stored_source")
-        incoming = newest(cleaning.bars_of(lines), BAR_KEY, source).join(stored, list(BAR_KEY), "left")
+        lines = cleaning.data_lines(restrict(downloads(batch), self.universe), keep_empty=True)
+        with work_folder(self.spark, "batch") as folder:
+            parsed = materialize(cleaning.parsed_lines(lines), "lines", folder)
+            side_by_side(
+                self.spark,
+                lambda: self._merge_newer(parsed.where("date IS NOT NULL"), run, folder),
+                lambda: self.refused_files.append(cleaning.refusals_of(parsed), run),
+                lambda: self.rejected_lines.append(cleaning.rejects_of(parsed), run),
+            )
+
+    def _merge_newer(self, bars: DataFrame, run: Run, folder: str) -> None:
+        source, columns = "struct(file_id, index)", (*BAR_KEY, *BAR_VALUES, "file_id", "index")
+        stored = self.bars.read(self.BARS, only=Reach.of(first_dates(bars), folder).narrow)
+        sources = stored.selectExpr(*BAR_KEY, f"{source} AS stored_source")
+        incoming = newest(bars.select(*columns), BAR_KEY, source).join(sources, list(BAR_KEY), "left")
         newer = incoming.where(f"stored_source IS NULL OR {source} > stored_source")
-        side_by_side(
-            self.spark,
-            lambda: self.bars.merge(newer.select(*BAR_KEY, *BAR_VALUES, "file_id", "index"), BAR_KEY, run),
-            lambda: self.refused_files.append(cleaning.refusals_of(lines), run),
-            lambda: self.rejected_lines.append(cleaning.rejects_of(lines), run),
-        )
+        self.bars.merge(newer.select(*columns), BAR_KEY, run)
 
     def result(self) -> DataFrame:
         return self.bars.read(or_empty=self.BARS)
@@ -74,10 +81,9 @@ class FeatureStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         self.closes.append(batch, run)
-        revised = restrict(first_dates(batch), self.universe)
-        # Where a batch is small, Spark moves this restriction in front of the aggregation.
-        history = restrict(current_bars(self.closes.read()), revised)
-        revise_features(self.features, history, DAILY_SERIES, revised, run)
+        with work_folder(self.spark, "batch") as folder:
+            revised = Reach.of(restrict(first_dates(batch), self.universe), folder)
+            revise_features(self.features, self.closes.read(), revised, run, newest_only=True, within=folder)
 
     def result(self) -> DataFrame:
         return self.features.read(or_empty=FEATURE_TABLE_SCHEMA).select(*BAR_KEY, "bar_id", *FEATURES)
@@ -111,24 +117,32 @@ class ModelMetricsStream(TableStreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         bars = closes_of(batch.where("bar_id IS NOT NULL"))
         self.closes.append(bars, run)
-        self._resolve_calls(batch, run)
+        with work_folder(self.spark, "batch") as folder:
+            self._resolve_calls(batch, run, folder)
         self._recount_months(run)
 
     def result(self) -> DataFrame:
         return self.metrics.read(or_empty=self.METRICS)
 
-    def _resolve_calls(self, batch: DataFrame, run: Run) -> None:
-        """Nothing dated after a call's next bar can change it. All other calls of the batch's tickers may."""
-        stored = self.calls.read(or_empty=self.CALLS).join(first_dates(batch), "ticker")
-        reopened = stored.where("next_date IS NULL OR next_date >= since").select(*self.LOGGED)
+    def _resolve_calls(self, batch: DataFrame, run: Run, folder: str) -> None:
+        """A batch can change its tickers' calls from its first date on, and those on the last bar before that.
+
+        An older call that never got its bar stays closed until that very bar comes.
+        """
+        touched, closes = Reach.of(first_dates(batch), folder), self.closes.read()
+        before = closes.join(broadcast_if_few(touched.tickers, touched.count), "ticker").where("date < since")
+        last_before = before.groupBy("ticker").agg(F.max("date").alias("date"))
+        reach = Reach.of(first_dates(last_before.union(touched.tickers)), folder)
+        reopened = self.calls.read(self.CALLS, only=reach.narrow).select(*self.LOGGED)
         logged = reopened.unionByName(batch.where("prediction_id IS NOT NULL").select(*self.LOGGED))
-        resolved = with_outcomes(logged, self.closes.read())
+        resolved = with_outcomes(logged, reach.narrow(closes))
         self.calls.merge(resolved.select(*self.LOGGED, "next_date", "target"), CALL_KEY, run)
 
     def _recount_months(self, run: Run) -> None:
-        first_month = self.calls.last_written().selectExpr("trunc(min(date), 'month')").scalar()
-        calls = self.calls.read().where(F.col("date") >= first_month)
-        counted = calls.groupBy(*exprs("model", "trunc(date, 'month') AS month_start")).agg(
+        month = "trunc(date, 'month')"
+        months = self.calls.last_written().selectExpr(f"collect_set(unix_date({month}))").first()[0]
+        calls = self.calls.read(only=lambda rows: rows.where(is_one_of_days(month, months)))
+        counted = calls.groupBy(*exprs("model", f"{month} AS month_start")).agg(
             *exprs(f"count_if({IS_CALL} AND target IS NULL) AS n_pending", *cell_counts())
         )
         all_withdrawn = f"n_pending + {' + '.join(CELLS)} = 0"

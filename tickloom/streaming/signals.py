@@ -25,7 +25,6 @@ class SignalStream(StreamJob):
     """Appends through Spark's file sink, whose own log makes each batch count once."""
 
     inputs = ("ohlcv",)
-    uses_state_store = True
     SCHEMA: str
 
     def __init__(self, spark: SparkSession, folder: str):

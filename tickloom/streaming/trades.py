@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.smoothing import alpha
-from tickloom.functions.values import double, exprs
+from tickloom.functions.values import double, exprs, is_one_of_days
 from tickloom.operators.indicators import STANDARD
 from tickloom.operators.series import plan_series, with_row_number
 from tickloom.operators.trades import (
@@ -33,12 +33,12 @@ _TRADE_PLACE = "STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT>"
 class DailyBarStream(TableStreamJob):
     """Keeps daily bars current. No trade is too late, and a repeat counts once however late it comes.
 
-    The feed numbers seen so far are stored as one bit each, in words of 64.
+    The feed numbers seen so far are stored under their trade's date as one bit each, in words of 64.
     """
 
     inputs = ("trades",)
     BARS = f"ticker STRING, date DATE, {_BAR_VALUES}, opened {_TRADE_PLACE}, closed {_TRADE_PLACE}"
-    SEEN = "word BIGINT, bits BIGINT"
+    SEEN = "date DATE, word BIGINT, bits BIGINT"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -50,13 +50,14 @@ class DailyBarStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         word, bit = "shiftright(seq, 6)", "shiftleft(1L, int(seq & 63))"
-        first_word, first_date = batch.selectExpr(f"min({word})", f"min({DAY})").first()
-        seen = self.seen.read(or_empty=self.SEEN).where(F.col("word") >= first_word)
+        # Sets, not lower bounds: one repeat of an old trade must not bring all that came after it along.
+        is_touched = is_one_of_days("date", batch.selectExpr(f"collect_set(unix_date({DAY}))").first()[0])
+        seen = self.seen.read(or_empty=self.SEEN).where(is_touched).drop("date")
         fresh = batch.join(seen, F.expr(f"word = {word} AND (bits & {bit}) <> 0"), "left_anti")
 
         ends = ("min(struct(ts, seq)) AS opened", "max(struct(ts, seq)) AS closed")
         added = summarize_periods(fresh, DAY, "date", (*BAR_AGGREGATES, *ends))
-        stored = self.bars.read(or_empty=self.BARS).where(F.col("date") >= first_date)
+        stored = self.bars.read(self.BARS, only=lambda rows: rows.where(is_touched))
         revised = added.join(stored.selectExpr(*BAR_KEY, "struct(*) AS old"), list(BAR_KEY), "left").selectExpr(
             *BAR_KEY,
             "IF(old.opened < opened, old.open, open) AS open",
@@ -69,7 +70,8 @@ class DailyBarStream(TableStreamJob):
             "greatest(old.closed, closed) AS closed",
         )
         self.bars.merge(revised, BAR_KEY, run)
-        self.seen.append(batch.groupBy(*exprs(f"{word} AS word")).agg(*exprs(f"bit_or({bit}) AS bits")), run)
+        words = batch.groupBy(*exprs(f"{DAY} AS date", f"{word} AS word"))
+        self.seen.append(words.agg(*exprs(f"bit_or({bit}) AS bits")), run)
 
     def result(self) -> DataFrame:
         return self.bars.read(or_empty=self.BARS).drop("opened", "closed")
