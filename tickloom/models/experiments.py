@@ -1,7 +1,6 @@
 """Evaluations that fit many models: year by year, and over a grid of settings."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +55,14 @@ def select_model(
         fits = {c: Fit(penalty=Penalty.ridge(len(FEATURES), c)) for c in penalties}
         return [tested(LOGISTIC, c, model) for c, model in fit_logistic_models(split.train, fits).items()]
 
-    def forest(depth: int) -> list[tuple]:
-        return [tested(FOREST, depth, fit_forest(split.train, depth))]
+    def forests() -> list[tuple]:
+        # One after the other, because each fit caches kilobytes per row.
+        return [tested(FOREST, depth, fit_forest(split.train, depth)) for depth in depths]
 
     sizes = split.rows.selectExpr("count_if(subset = 'train')", "count_if(subset = 'test')").first()
     results = []
     if all(sizes):
-        lots = side_by_side(spark, regressions, *(partial(forest, depth) for depth in depths))
+        lots = side_by_side(spark, regressions, forests)
         results = sorted(result for lot in lots for result in lot)
     best = max(results, key=lambda result: result[-1], default=None)
     return small_table(
