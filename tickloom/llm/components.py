@@ -24,17 +24,20 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         if not remaining:
             break
         tasks = max(ceil(remaining / LINKS_PER_TASK), links.sparkSession.sparkContext.defaultParallelism)
-        names = stored(_least_within_two_links(links, step).coalesce(tasks), "names", folder)
+        names = _least_within_two_links(links, step, tasks, folder)
         links = stored(_contracted(links, names).coalesce(tasks), "links", folder)
         labels = names if labels is None else _renamed(labels, "component", names)
     return links.selectExpr("a AS node", "b AS component") if labels is None else stored(labels, "components", folder)
 
 
-def _least_within_two_links(links: DataFrame, seed: int) -> DataFrame:
+def _least_within_two_links(links: DataFrame, seed: int, tasks: int, folder: str) -> DataFrame:
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, component)")
     least = F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component")
     with_self = both_ways.selectExpr("node", "explode(array(node, component)) AS component")
-    return _renamed(both_ways, "component", with_self.groupBy("node").agg(least)).groupBy("node").agg(least)
+    # Joined to a stored table, a node with very many links can be split over tasks.
+    within_one = stored(with_self.groupBy("node").agg(least).coalesce(tasks), "neighbours", folder)
+    within_two = _renamed(both_ways, "component", within_one).groupBy("node").agg(least)
+    return stored(within_two.coalesce(tasks), "names", folder)
 
 
 def _contracted(links: DataFrame, names: DataFrame) -> DataFrame:

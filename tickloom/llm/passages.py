@@ -104,7 +104,7 @@ def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     holders = unexplained = windows = texts.select("ordinal", "node", F.inline("windows"))
     found = []
     for most_holders in HOLDERS_PER_ATTEMPT:
-        matches = stored(_matches(unexplained, holders, most_holders), "matches", folder)
+        matches = stored(_matches(unexplained, holders, most_holders, folder), "matches", folder)
         found.append(stored(_verified(matches, stretches, search), "verified", folder))
         if most_holders is None:
             break
@@ -113,17 +113,18 @@ def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
         if left.where(F.col("rank") == most_holders).isEmpty():
             break
         unexplained = left.where("rank = 1").select("signature", *WINDOW)
-        holders = windows.join(unexplained.select("signature").distinct(), "signature", "left_semi")
+        signatures = stored(unexplained.select("signature").distinct(), "signatures", folder)
+        holders = windows.join(signatures, "signature", "left_semi")
     return reduce(DataFrame.union, found)
 
 
-def _matches(windows: DataFrame, holders: DataFrame, most_holders: int | None) -> DataFrame:
+def _matches(windows: DataFrame, holders: DataFrame, most_holders: int | None, folder: str) -> DataFrame:
     """Each window with those of its signature's first holders that lie in an earlier document."""
     holders = holders.select("signature", F.struct(*WINDOW).alias("holder"))
     if most_holders:
         # Spark applies this limit before the shuffle too, so a frequent signature burdens no task.
         rank = F.row_number().over(Window.partitionBy("signature").orderBy("holder"))
-        holders = holders.withColumn("rank", rank).where(F.col("rank") <= most_holders)
+        holders = stored(holders.withColumn("rank", rank).where(F.col("rank") <= most_holders), "holders", folder)
     return windows.join(holders, "signature").where("(holder.ordinal, holder.node) < (ordinal, node)")
 
 

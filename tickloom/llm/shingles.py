@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_binaries, flat_bytes, row_numbers, scaled, sorted_distinct
+from tickloom.llm.arrays import as_binaries, flat_bytes, row_numbers, run_offsets, scaled, sorted_distinct
 from tickloom.llm.batches import arrow_schema, as_table, map_each_batch
 from tickloom.llm.corpus import ordinal, text_or_empty, text_sha256, total_bytes
 from tickloom.llm.words import Words
@@ -81,10 +81,11 @@ def map_with_frequencies(
     def ask(texts: pa.Table) -> pa.Table:
         shard = Shard.of(texts, shingle_words)
         counts = _saturated(np.bincount(shard.sets()[1]))
-        offsets = np.searchsorted(scaled(shard.hashes, buckets), np.arange(buckets + 1))
+        bucket = scaled(shard.hashes, buckets)
+        offsets = run_offsets(bucket)
         blocks = [as_binaries(values, offsets) for values in (shard.hashes.astype(np.uint32), counts)]
-        asked = as_table([np.arange(buckets), pa.repeat(texts["shard"][0], buckets), *blocks], questions_layout)
-        return asked.filter(np.diff(offsets) > 0)
+        sender = pa.repeat(texts["shard"][0], len(offsets) - 1)
+        return as_table([bucket[offsets[:-1]], sender, *blocks], questions_layout)
 
     def answer(questions: pa.Table) -> pa.Table:
         keys = np.unique(flat_bytes(questions["keys"])[0].view(np.uint32), return_inverse=True)[1]
