@@ -103,6 +103,7 @@ class PassageSearch:
         runs = run_offsets(np.cumsum(np.diff(x, prepend=0) >= self.width))
         head, tail = runs[:-1], runs[1:] - 1
         skipped = _is_among(own[x[head]], theirs[y[head]]).argmax(axis=1)
+        source_skipped = (theirs[y[head]] == tokens[x[head] + skipped, None]).argmax(axis=1)
         dropped = _is_among(own[x[tail]], theirs[y[tail]])[:, ::-1].argmax(axis=1)
         pair = np.searchsorted(offsets, x[head], "right") - 1
         best = np.maximum.reduceat(overlap, head)
@@ -111,7 +112,7 @@ class PassageSearch:
             x[head] + skipped - offsets[pair],
             x[tail] + self.width - dropped - offsets[pair],
             pairs["source"].take(pair),
-            pairs["source_word"].to_numpy()[pair] + y[head] + skipped - source_offsets[pair],
+            pairs["source_word"].to_numpy()[pair] + y[head] + source_skipped - source_offsets[pair],
             best / (2 * self.width - best),
         ]
 
