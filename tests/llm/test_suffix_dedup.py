@@ -59,7 +59,7 @@ def test_equals_brute_force_however_the_buckets_fall(spark, length, bucket_bytes
     assert results_in_order(remove_repeats(numbered(spark, texts), length, bucket_bytes)) == brute_force(texts, length)
 
 
-def test_several_passes_and_texts_cut_into_pieces_change_nothing(spark, monkeypatch):
+def test_sliced_buckets_and_texts_cut_into_pieces_change_nothing(spark, monkeypatch):
     for name, value in (("MOST_BUCKETS", 4), ("TEXT_AT_ONCE", 777), ("ROWS_AT_ONCE", 50)):
         monkeypatch.setattr(suffix_dedup, name, value)
     texts = tangled_texts()
@@ -78,8 +78,8 @@ def test_copies_of_one_string_are_spread_over_its_buckets():
     docs["ordinal"] = np.arange(copies)
     (suffixes,) = layout.suffixes(np.tile(np.arange(100, dtype=np.uint8), copies), np.arange(copies + 1) * 100, docs, 9999)
     splitters = layout.sort_keys(suffixes, *suffixes.windows())[:3]
-    sizes = {bucket: len(rows) for bucket, rows in route(suffixes, layout, splitters)}
-    assert sorted(sizes) == [0, 1, 2, 3] and sum(sizes.values()) == copies and max(sizes.values()) < copies / 3
+    sizes = np.bincount(np.concatenate([cells for cells, _ in route(suffixes, layout, splitters)]))
+    assert len(sizes) == 4 and sizes.sum() == copies and sizes.max() < copies / 3
 
 
 def test_a_repeated_row_is_one_document_and_rows_without_an_id_come_last(spark):

@@ -8,8 +8,7 @@ Bytes are compared, not hashes: the result is exact. `suffixes` explains which s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -26,7 +25,7 @@ from tickloom.llm.suffixes import PLACES, Layout, Suffixes, combine, earliest_eq
 from tickloom.session import task_count
 from tickloom.sources.scratch import work_folder
 
-# Bounds the splitters and their sample. A corpus that needs more buckets is sorted in several passes.
+# Bounds the splitters and their sample. Buckets that are then too large are sorted in slices, one at a time.
 MOST_BUCKETS = 32_768
 SAMPLES_PER_BUCKET = 32
 LONGEST_WINDOW = 4096
@@ -34,7 +33,7 @@ BUCKET_BYTES = 6 << 20
 TEXT_AT_ONCE = 3 << 19
 ROWS_AT_ONCE = 3 << 14
 
-BLOCKS = "bucket int, rows binary, places binary"
+BLOCKS = "cell long, rows binary, places binary"
 SPANS = "ordinal long, fingerprint long, start long, end long, splitter int"
 
 
@@ -69,42 +68,28 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket_bytes: int = BUCKE
     """The place and the `removed` runs of each document that has any."""
     if not 1 <= length <= LONGEST_WINDOW:
         raise ValueError(f"length must be from 1 to {LONGEST_WINDOW}, not {length}")
-    spark, texts, size = docs.sparkSession, placed(docs), max(total_bytes(docs), 1)
-    passes = ceil(size / bucket_bytes / MOST_BUCKETS)
-    buckets = min(max(ceil(size / bucket_bytes / passes), task_count(spark)), MOST_BUCKETS)
-    with work_folder(spark, "suffixes") as folder:
-        found = []
-        for number in range(passes):
-            share = _Share(Layout(length), number, passes)
-            splitters = _splitters(texts, share, buckets, SAMPLES_PER_BUCKET * buckets * passes / size)
-            found.append(_compare_across_boundaries(stored(_sort_buckets(texts, share, splitters), "spans", folder)))
-        spans = merged_spans(reduce(DataFrame.union, found), PLACE)
+    texts, layout, size = placed(docs), Layout(length), max(total_bytes(docs), 1)
+    buckets = min(max(ceil(size / bucket_bytes), task_count(docs.sparkSession)), MOST_BUCKETS)
+    splitters = _splitters(texts, layout, buckets, SAMPLES_PER_BUCKET * buckets / size)
+    with work_folder(docs.sparkSession, "suffixes") as folder:
+        found = stored(_sort_buckets(texts, layout, splitters, ceil(size / buckets / bucket_bytes)), "spans", folder)
+        spans = merged_spans(_compare_across_boundaries(found), PLACE)
         removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
         return stored(spans.groupBy(*PLACE).agg(removed), "repeated-spans")
 
 
-@dataclass(frozen=True)
-class _Share:
-    """The suffixes that pass `number` of `passes` sorts."""
+def _suffixes_of(batch: pa.RecordBatch, layout: Layout) -> Iterator[Suffixes]:
+    data, offsets = flat_bytes(batch["text"])
+    docs = np.zeros(len(batch), PLACES)
+    for name in PLACE:
+        docs[name] = batch[name].to_numpy()
+    for start in range(0, len(data), TEXT_AT_ONCE):
+        piece = data[start : start + TEXT_AT_ONCE + layout.length - 1]
+        yield from layout.suffixes(piece, offsets - start, docs, ROWS_AT_ONCE)
 
-    layout: Layout
-    number: int
-    passes: int
 
-    def of(self, batch: pa.RecordBatch) -> Iterator[Suffixes]:
-        data, offsets = flat_bytes(batch["text"])
-        docs = np.zeros(len(batch), PLACES)
-        for name in PLACE:
-            docs[name] = batch[name].to_numpy()
-        for start in range(0, len(data), TEXT_AT_ONCE):
-            piece = data[start : start + TEXT_AT_ONCE + self.layout.length - 1]
-            for suffixes in self.layout.suffixes(piece, offsets - start, docs, ROWS_AT_ONCE):
-                yield suffixes[self.layout.lead_slices(suffixes, self.passes) == self.number]
-
-
-def _splitters(texts: DataFrame, share: _Share, buckets: int, rate: float) -> np.ndarray:
+def _splitters(texts: DataFrame, layout: Layout, buckets: int, rate: float) -> np.ndarray:
     """Sort keys that divide a sample of the windows evenly. They decide where work is done, never its result."""
-    layout = share.layout
     windows = F.octet_length("text") - layout.length + 1
     drawn = texts.withColumn("draws", F.floor(windows * min(rate, 1.0) + uniform(*PLACE))).where("draws > 0")
 
@@ -115,7 +100,7 @@ def _splitters(texts: DataFrame, share: _Share, buckets: int, rate: float) -> np
                 chance = np.random.default_rng([doc[name] % 2**64 for name in PLACE])
                 starts = chance.integers(len(doc["text"]) - layout.length + 1, size=doc["draws"])
                 sample += [doc | {"text": doc["text"][start : start + layout.length]} for start in starts]
-            for suffixes in share.of(pa.RecordBatch.from_pylist(sample)):
+            for suffixes in _suffixes_of(pa.RecordBatch.from_pylist(sample), layout):
                 yield [[layout.sort_keys(suffixes, *suffixes.windows()).tobytes()]]
 
     keys = map_batches(drawn.dropDuplicates(PLACE), sampled_keys, "keys binary").toArrow()["keys"]
@@ -131,20 +116,24 @@ def _splitters(texts: DataFrame, share: _Share, buckets: int, rate: float) -> np
     return keys[np.searchsorted(filled, np.arange(1, buckets) * filled[-1] / buckets)]
 
 
-def _sort_buckets(texts: DataFrame, share: _Share, splitters: np.ndarray) -> DataFrame:
+def _sort_buckets(texts: DataFrame, layout: Layout, splitters: np.ndarray, slices: int) -> DataFrame:
     """Spans of repeated windows, and with a `splitter` number, each bucket's earliest copy of that splitter."""
-    layout, spans_layout = share.layout, arrow_schema(SPANS)
+    spans_layout, buckets = arrow_schema(SPANS), len(splitters) + 1
     shared = texts.sparkSession.sparkContext.broadcast(splitters)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        packer = zstandard.ZstdCompressor(level=1)
-        for suffixes in (suffixes for batch in batches for suffixes in share.of(batch)):
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for suffixes in (suffixes for batch in batches for suffixes in _suffixes_of(batch, layout)):
             distinct, repeats = combine(suffixes)
-            # A block without rows carries places that are already known to be repeats. Any bucket will do.
-            blocks = [(len(repeats) % (len(shared.value) + 1), None, packer.compress(repeats.tobytes()))]
-            for bucket, own in route(distinct, layout, shared.value):
-                blocks.append((bucket, packer.compress(own.rows.tobytes()), packer.compress(own.places.tobytes())))
-            yield list(zip(*blocks, strict=True))
+            if len(repeats):
+                # A block without rows carries places that are already known to be repeats. Any bucket will do.
+                yield [[suffixes.places["fingerprint"].sum() % buckets * slices], [None], [pack(repeats.tobytes())]]
+            for cells, lot in route(distinct, layout, shared.value, slices):
+                order = np.argsort(cells, kind="stable")
+                lot, edges = lot[order], run_offsets(cells[order])
+                blocks = [slice(*ends) for ends in pairwise(edges.tolist())]
+                packed = ([pack(values[block].tobytes()) for block in blocks] for values in (lot.rows, lot.places))
+                yield [cells[order[edges[:-1]]], *packed]
 
     def as_spans(places: np.ndarray, splitter: int | None = None) -> list[pa.RecordBatch]:
         origins = places["origin"].astype(np.int64)
@@ -153,22 +142,28 @@ def _sort_buckets(texts: DataFrame, share: _Share, splitters: np.ndarray) -> Dat
         return as_table([*(places[name].copy() for name in PLACE), *spans, marks], spans_layout).to_batches()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker, rows, places, number = zstandard.ZstdDecompressor(), bytearray(), bytearray(), 0
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            number = block["bucket"]
-            if block["rows"] is None:
-                yield from as_spans(np.frombuffer(unpacker.decompress(block["places"]), PLACES))
-            else:
-                rows += unpacker.decompress(block["rows"])
-                places += unpacker.decompress(block["places"])
-        bucket = Suffixes(np.frombuffer(rows, np.uint8).reshape(-1, layout.width), np.frombuffer(places, PLACES))
-        for repeats in later_windows(bucket, layout):
+        unpack = zstandard.ZstdDecompressor().decompress
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for cell, own_blocks in groupby(blocks, lambda block: block["cell"]):
+            rows, places = bytearray(), bytearray()
+            for block in own_blocks:
+                if block["rows"] is None:
+                    yield from as_spans(np.frombuffer(unpack(block["places"]), PLACES))
+                else:
+                    rows += unpack(block["rows"])
+                    places += unpack(block["places"])
+            yield from sort_cell(cell // slices, np.frombuffer(rows, np.uint8), np.frombuffer(places, PLACES))
+
+    def sort_cell(bucket: int, rows: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+        suffixes = Suffixes(rows.reshape(-1, layout.width), places)
+        for repeats in later_windows(suffixes, layout):
             yield from as_spans(repeats)
-        for edge in np.unique(np.searchsorted(shared.value, shared.value[max(number - 1, 0) : number + 1])):
-            yield from as_spans(earliest_equal_to(shared.value[edge : edge + 1], bucket, layout), int(edge))
+        for edge in np.unique(np.searchsorted(shared.value, shared.value[max(bucket - 1, 0) : bucket + 1])):
+            yield from as_spans(earliest_equal_to(shared.value[edge : edge + 1], suffixes, layout), int(edge))
 
-    blocks = map_batches(texts, deal, BLOCKS, most=TEXT_AT_ONCE)
-    return blocks.repartitionById(len(splitters) + 1, "bucket").mapInArrow(sort, SPANS)
+    dealt = map_batches(texts, deal, BLOCKS, most=TEXT_AT_ONCE)
+    by_range = dealt.repartitionById(buckets, F.expr(f"int(cell DIV {slices})"))
+    return by_range.sortWithinPartitions("cell").mapInArrow(sort, SPANS)
 
 
 def _compare_across_boundaries(found: DataFrame) -> DataFrame:

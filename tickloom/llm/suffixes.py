@@ -123,12 +123,6 @@ class Layout:
     def leads(self, suffixes: Suffixes) -> np.ndarray:
         return suffixes.rows[:, self.spread - 1 : self.length]
 
-    def lead_slices(self, suffixes: Suffixes, slices: int) -> np.ndarray:
-        """Deal rows out evenly, so that equal leads stay together."""
-        heads = np.zeros((len(suffixes), 8), np.uint8)
-        heads[:, : self.lead] = self.leads(suffixes)[:, :8]
-        return scaled(mix(heads.view(np.uint64).ravel()), slices)
-
     def sort_keys(self, suffixes: Suffixes, row: np.ndarray, column: np.ndarray) -> np.ndarray:
         """Byte strings that sort as these windows do."""
         content = sliding_window_view(suffixes.rows, self.length, axis=1)[row, column]
@@ -168,17 +162,19 @@ def combine(suffixes: Suffixes) -> tuple[Suffixes, np.ndarray]:
     return suffixes[first], suffixes.places[later]
 
 
-def route(suffixes: Suffixes, layout: Layout, splitters: np.ndarray) -> Iterator[tuple[int, Suffixes]]:
-    """Deal rows to the buckets between sorted `splitters`.
+def route(
+    suffixes: Suffixes, layout: Layout, splitters: np.ndarray, slices: int = 1
+) -> Iterator[tuple[np.ndarray, Suffixes]]:
+    """Lots of rows with the cell of each: its bucket between the sorted `splitters` times `slices`, plus a hash.
 
     A row stays whole unless a splitter has its lead. Windows that equal splitters are spread over all buckets
-    that touch those, so no lead and no string, however frequent, has to fit one bucket.
+    that touch those, so no lead and no string, however frequent, has to fit one cell.
     """
     splitter_leads = splitters.astype(f"S{layout.lead}")
     leads = as_strings(layout.leads(suffixes))
     low = np.searchsorted(splitter_leads, leads)
     is_split = np.searchsorted(splitter_leads, leads, "right") > low
-    yield from _by_bucket(suffixes, np.flatnonzero(~is_split), low[~is_split])
+    yield (low * slices + _slice_numbers(leads, slices))[~is_split], suffixes[~is_split]
 
     split, step = suffixes[is_split], WINDOWS_AT_ONCE // layout.spread
     for start in range(0, len(split), step):
@@ -187,16 +183,15 @@ def route(suffixes: Suffixes, layout: Layout, splitters: np.ndarray) -> Iterator
         keys = layout.sort_keys(lot, row, column)
         low, high = np.searchsorted(splitters, keys), np.searchsorted(splitters, keys, "right")
         salt = mix(lot.places["ordinal"] ^ lot.places["fingerprint"]).view(np.int64)
-        buckets = low + salt[row] % (high - low + 1)
-        heads, places = lot.runs(row, column, buckets)
-        yield from _by_bucket(layout.masked(lot.rows[row[heads]], places), np.arange(len(heads)), buckets[heads])
+        cells = (low + salt[row] % (high - low + 1)) * slices + _slice_numbers(keys, slices)
+        heads, places = lot.runs(row, column, cells)
+        yield cells[heads], layout.masked(lot.rows[row[heads]], places)
 
 
-def _by_bucket(suffixes: Suffixes, which: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, Suffixes]]:
-    order = np.argsort(buckets, kind="stable")
-    edges = run_offsets(buckets[order])
-    for start, end in zip(edges[:-1], edges[1:], strict=True):
-        yield int(buckets[order[start]]), suffixes[which[order[start:end]]]
+def _slice_numbers(strings: np.ndarray, slices: int) -> np.ndarray:
+    width = -(-strings.itemsize // 8)
+    numbers = strings.astype(f"S{8 * width}").view(np.uint64).reshape(-1, width)
+    return scaled(mix(numbers @ (mix(np.arange(width)) | np.uint64(1))), slices)
 
 
 def later_windows(bucket: Suffixes, layout: Layout) -> Iterator[np.ndarray]:
