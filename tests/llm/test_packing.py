@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tests.support import assert_same_rows, data_folder
 from tickloom.llm import queries
 from tickloom.llm.packing import Packing, best_cuts, pack
 from tickloom.llm.vocabularies import tokenizer_file
+from tickloom.llm.word_encoder import LETTERS, WordTokenizer
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,15 @@ def test_partitions_and_batches_change_nothing(spark, cutting_spark, vocabulary)
     sequence_lengths(pieces.orderBy("sequence_id", "offset").collect(), 64)
 
 
+def test_plain_words_get_the_librarys_ids_by_the_short_way(vocabulary):
+    chance = random.Random(3)
+    alphabets = [LETTERS, "aeinstAÉéßΣ", [*LETTERS[:80], *"'1.\u0301"]]
+    words = ["".join(chance.choices(chance.choice(alphabets), k=chance.randint(1, 9))) for _ in range(9000)]
+    words = [word + chance.choice(["", "", ".", "?"]) for word in words]
+    found = WordTokenizer(vocabulary.read_text(encoding="utf-8"))(pa.array(words)).to_pylist()
+    assert found == [ids[:-1] for ids in library_ids(vocabulary, words)]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_refused(spark):
     with pytest.raises(ValueError, match="each word by itself"):
         pack(numbered(spark, ["a"]), tokenizer_file("byte_bpe_50k.json"))

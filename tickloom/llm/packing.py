@@ -7,7 +7,6 @@ It runs in blocks of consecutive documents. The blocks depend on the data alone,
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from math import ceil
 from pathlib import Path
 
@@ -16,11 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import as_binaries, as_lists, flat_bytes, flat_values, offsets_of, ranges, sorted_distinct, whole
-from tickloom.llm.batches import bounded_slices, map_batches, python_strings
+from tickloom.llm.arrays import as_binaries, flat_bytes, flat_values, offsets_of, ranges, sorted_distinct
+from tickloom.llm.batches import bounded_slices, map_batches
 from tickloom.llm.corpus import PLACE, placed, total_bytes, uniform
+from tickloom.llm.word_encoder import WordTokenizer
 from tickloom.llm.word_table import TABLE_WORDS, WordEncoder, WordTable
 from tickloom.llm.words import Words, byte_class
 
@@ -28,13 +27,9 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 SENTENCE_STOPS = byte_class(b".!?")
 
-# Words are encoded many to a call, with this rare word after each.
-SEPARATOR = "~"
-
 MOST_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 8
-WORDS_AT_ONCE = 128
-TEXT_AT_ONCE = 3 << 20
+TEXT_AT_ONCE = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -65,12 +60,12 @@ def pack(docs: DataFrame, tokenizer_file: Path | str, packing: Packing = Packing
     The tokenizer must encode white-space separated words independently, else this raises `ValueError`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _check_words_are_independent(Tokenizer.from_str(definition))
+    WordTokenizer(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     texts = placed(docs, F.col("doc_id").cast("long"))
 
     def new_encoder() -> WordEncoder:
-        return _word_encoder(Tokenizer.from_str(shared.value))
+        return WordTokenizer(shared.value)
 
     table = WordTable.of(texts, lambda column: Words(column).as_arrow(), new_encoder, packing.table_words)
 
@@ -150,35 +145,6 @@ def _runs(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(parts)
 
 
-def _check_words_are_independent(tokenizer: Tokenizer) -> None:
-    probe = "One word, then\nanother:  it's été 2024."
-    together, *apart = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *probe.split()])
-    if together != [token for word in apart for token in word]:
-        raise ValueError("the tokenizer must drop white space and encode each word by itself")
-
-
-def _word_encoder(tokenizer: Tokenizer) -> WordEncoder:
-    """The ids of many words are cut at the separator's id. Where a word has that id too, they go one by one."""
-
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    separator = ids_of(SEPARATOR)
-
-    def encode_lot(words: list[str]) -> pa.Array:
-        ids = ids_of(f" {SEPARATOR} ".join([*words, ""]))
-        ends = np.flatnonzero(ids == separator) if len(separator) == 1 else []
-        if len(ends) != len(words):
-            return pa.array([ids_of(word) for word in words], pa.list_(pa.int32()))
-        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def encode(words: pa.Array) -> pa.Array:
-        lots = [encode_lot(list(lot)) for lot in batched(python_strings(words), WORDS_AT_ONCE)]
-        return whole(pa.chunked_array(lots, pa.list_(pa.int32())))
-
-    return encode
-
-
 def _tokenize(
     texts: pa.ChunkedArray, table: WordTable, encoder: WordEncoder, end_id: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
