@@ -32,8 +32,8 @@ def merges() -> Merges:
 @given(st.lists(st.text(st.sampled_from("aaeehlnost0-=. é漢"), min_size=1, max_size=70), max_size=20))
 @settings(deadline=None)
 def test_replay_gives_what_merging_word_by_word_gives(words):
-    unsplit = library_encoding(queries.BYTE_RANKS, ".+")
-    assert merges().encode(pa.array(words, pa.string())).to_pylist() == [unsplit.encode_ordinary(word) for word in words]
+    wanted = [library_encoding(queries.BYTE_RANKS, ".+").encode_ordinary(word) for word in words]
+    assert merges().encode(pa.array(words, pa.string())).to_pylist() == wanted
 
 
 @pytest.mark.parametrize(("name", "table_words"), [(queries.BYTE_RANKS, 100_000), (MULTILINGUAL_RANKS, 20)])

@@ -39,7 +39,8 @@ def test_a_batch_is_compared_with_all_snapshots_and_changes_none(spark, monkeypa
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_TASK", 1)
     batch = frame(spark, [(4, "a"), (5, "b"), (6, "c"), (7, "d"), (8, "d"), (10, "e")])
     _, report = ingest(batch, f"{tmp_path}/2", [Snapshot(spark, first.path), second])
-    assert values(report, "keep_id", "group_size", "first_batch") == [(5, 3, 0), (6, 2, 1), (8, 2, 2), (9, 2, 0), (10, 1, 2)]
+    groups = values(report, "keep_id", "group_size", "first_batch")
+    assert groups == [(5, 3, 0), (6, 2, 1), (8, 2, 2), (9, 2, 0), (10, 1, 2)]
     with pytest.raises(AnalysisException):
         Snapshot.write(batch, first.path)
 

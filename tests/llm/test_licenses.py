@@ -17,7 +17,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 1), st.sampled_from(["", " ", "e", "x", "é"])), max_size=4))
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 1), st.text(" exé", max_size=1)), max_size=4))
 def test_seeds_lose_nothing_that_trying_all_runs_of_words_finds(edits):
     phrase, text = "gnu general public license", "see a gnu general public license or so"
     for at, removed, added in edits:

@@ -81,8 +81,8 @@ def test_a_source_is_found_behind_many_earlier_holders_of_its_parts(spark):
 
 def test_cutting_keeps_the_first_and_drops_emptied_documents(spark):
     passage = own_words("é", 55)
-    rows = [(1, passage), (1, passage), (2, f"Before {passage}\nafter"), (3, f" {passage} "), (None, passage), (4, None)]
-    left = values(without_passages(frame(spark, rows)), "doc_id", "text")
+    rows = [(1, passage), (1, passage), (2, f"Before {passage}\nafter"), (3, f" {passage} "), (None, passage)]
+    left = values(without_passages(frame(spark, [*rows, (4, None)])), "doc_id", "text")
     assert left == [(1, passage), (1, passage), (2, "Before after"), (4, None)]
 
 

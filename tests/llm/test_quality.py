@@ -90,7 +90,7 @@ def test_weak_labels_agree_with_the_labels_that_they_never_saw(spark, sample):
 
 def test_the_weak_scorer_carries_over_to_new_texts_whatever_the_partitions(spark):
     chance = random.Random(3)
-    rows = [(n, junk(chance, 100, n // 6) if n % 6 == 0 else prose(chance, chance.choice([6, 200]))) for n in range(300)]
+    rows = [(n, prose(chance, chance.choice([6, 200])) if n % 6 else junk(chance, 100, n // 6)) for n in range(300)]
     scorers = [fit_weak_scorer(frame(spark, rows[:200], partitions)) for partitions in (1, 5)]
     assert np.array_equal(scorers[0].weights, scorers[1].weights)
     judged = classify_quality(frame(spark, [*rows[200:], (300, None), (306, " ")]), scorers[0])

@@ -69,14 +69,16 @@ def test_sliced_buckets_and_texts_cut_into_pieces_change_nothing(spark, monkeypa
 def test_ninety_nine_bytes_stay_and_a_hundred_go(spark):
     shared = "".join(random.Random(1).choices("abcdefgh", k=100))
     texts = [f"<{shared}>", f"[{shared[:99]}]", f"({shared})", shared[:50], shared[50:]]
-    assert [spans for spans, _ in results_in_order(remove_repeats(numbered(spark, texts)))] == [[], [], [(1, 101)], [], []]
+    results = results_in_order(remove_repeats(numbered(spark, texts)))
+    assert [spans for spans, _ in results] == [[], [], [(1, 101)], [], []]
 
 
 def test_copies_of_one_string_are_spread_over_its_buckets():
     layout, copies = Layout(100), 400
     docs = np.zeros(copies, PLACES)
     docs["ordinal"] = np.arange(copies)
-    (suffixes,) = layout.suffixes(np.tile(np.arange(100, dtype=np.uint8), copies), np.arange(copies + 1) * 100, docs, 9999)
+    data = np.tile(np.arange(100, dtype=np.uint8), copies)
+    (suffixes,) = layout.suffixes(data, np.arange(copies + 1) * 100, docs, 9999)
     splitters = layout.sort_keys(suffixes, *suffixes.windows())[:3]
     sizes = np.bincount(np.concatenate([cells for cells, _ in route(suffixes, layout, splitters)]))
     assert len(sizes) == 4 and sizes.sum() == copies and sizes.max() < copies / 3

@@ -62,8 +62,8 @@ class PassageSearch:
         is_shared = frequencies[shard.sequence] > 1
         starts, ends = self._stretches(shard, is_shared)
         text = np.searchsorted(shard.offsets, starts, "right") - 1
-        inside, offsets, stretch_ids = ranges(starts, ends - starts), offsets_of(ends - starts), shard.new_ids(len(text))
-        tokens = shard.hashes[shard.sequence[inside]]
+        inside, offsets = ranges(starts, ends - starts), offsets_of(ends - starts)
+        tokens, stretch_ids = shard.hashes[shard.sequence[inside]], shard.new_ids(len(text))
 
         found = []
         for seed in range(self.hashes):

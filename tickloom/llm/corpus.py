@@ -51,7 +51,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     usable = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
     by_id = usable.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = by_id.orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    texts = joined.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return texts.groupBy("text").agg(F.avg("label").alias("label"))
 
 

@@ -196,7 +196,7 @@ def _pairs_across(members: DataFrame, components: DataFrame, join: JaccardJoin,
     labelled = _with_component(with_hub.withColumnRenamed("component", "home"), "node", components)
     labelled = labelled.selectExpr("signature", "node", "size", "reach", "component", "component != home AS is_stray")
     labelled = stored(labelled, "labelled", folder)
-    strays = labelled.where("is_stray").select("signature", F.struct("node", "size", "reach", "component").alias("stray"))
+    strays = labelled.where("is_stray").selectExpr("signature", "struct(node, size, reach, component) AS stray")
     return (
         labelled.join(strays, "signature")
         .where("component != stray.component AND (NOT is_stray OR node < stray.node)")

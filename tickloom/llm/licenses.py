@@ -85,7 +85,7 @@ class Scanner:
     def __init__(self, notices: Sequence[Notice]):
         self._notices = [Notice(normalised(notice.phrase), notice.label, notice.most_edits) for notice in notices]
         self._patterns = [
-            [regex.compile(f"(?:{regex.escape(notice.phrase)}){{e<={edits}}}") for edits in range(notice.most_edits + 1)]
+            [regex.compile(f"(?:{regex.escape(notice.phrase)}){{e<={k}}}") for k in range(notice.most_edits + 1)]
             for notice in self._notices
         ]
         self._seeds = ahocorasick.Automaton()

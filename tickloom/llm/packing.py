@@ -23,7 +23,9 @@ from tickloom.llm.word_encoder import WordTokenizer
 from tickloom.llm.word_table import TABLE_WORDS, WordEncoder, WordTable
 from tickloom.llm.words import Words, byte_class
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
+PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
+)
 
 SENTENCE_STOPS = byte_class(b".!?")
 
@@ -113,7 +115,8 @@ def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     chance = F.octet_length("text") * (SAMPLES_PER_BLOCK * blocks / size)
     # Big-endian bytes with the sign bit flipped sort as the numbers do.
     key = F.unhex(F.concat(*(F.lpad(F.hex(F.col(name).bitwiseXOR(-(2**63))), 16, "0") for name in PLACE)))
-    drawn = texts.where(uniform(*PLACE) < chance).select(key.alias("key"), F.greatest(chance, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(chance, F.lit(1.0)).alias("weight")
+    drawn = texts.where(uniform(*PLACE) < chance).select(key.alias("key"), weight)
     sample = drawn.distinct().toArrow().sort_by("key")
     filled = np.cumsum(sample["weight"].to_numpy()) // SAMPLES_PER_BLOCK
     splitters = _as_keys(sample["key"])[1:][np.diff(filled, prepend=0)[:-1] > 0]

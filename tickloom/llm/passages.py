@@ -68,7 +68,8 @@ def _byte_spans(words: Words, removed: pa.Array) -> pa.Array:
 
 def _with_passages(docs: DataFrame, carried: Column, search: PassageSearch) -> DataFrame:
     """Only the earliest copy of a text is searched. Every later copy is one passage from start to end."""
-    rows = docs.select(carried, ordinal().alias("own"), text_sha256()).join(_searched_texts(docs, search), "text_sha256")
+    keyed = docs.select(carried, ordinal().alias("own"), text_sha256())
+    rows = keyed.join(_searched_texts(docs, search), "text_sha256")
     is_copy = (F.col("own") > F.col("ordinal")) & (F.col("n_words") >= search.words)
     whole = [F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")]
     copied = _passage(*whole, F.col("ordinal"), F.lit(0).cast("long"), F.lit(1.0))
@@ -130,7 +131,8 @@ def _matches(windows: DataFrame, holders: DataFrame, most_holders: int | None, f
 
 def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
     match = F.expr("struct(first, last, holder.centre - centre AS shift, holder.first AS low, holder.last AS high)")
-    pairs = matches.groupBy("stretch", F.col("holder.stretch").alias("other")).agg(F.collect_list(match).alias("matches"))
+    by_pair = matches.groupBy("stretch", F.col("holder.stretch").alias("other"))
+    pairs = by_pair.agg(F.collect_list(match).alias("matches"))
     sources = stretches.selectExpr("stretch other", "ordinal source", "word source_word", "tokens source_tokens")
     both = pairs.where(F.size("matches") >= search.enough_hashes).join(stretches, "stretch").join(sources, "other")
     return map_each_batch(both, search.verify, VERIFIED, sized_by="tokens", most=TOKENS_AT_ONCE)

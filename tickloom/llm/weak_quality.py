@@ -143,7 +143,8 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
 
     counted = map_each_batch(texts_of(docs).select("text"), count_patterns, "pattern long, documents long")
     table = counted.groupBy("pattern").agg(F.sum("documents").alias("documents")).toArrow().sort_by("pattern")
-    votes, documents = np.column_stack(np.unravel_index(table["pattern"].to_numpy(), shape)), table["documents"].to_numpy()
+    patterns, documents = (column.to_numpy() for column in table.columns)
+    votes = np.column_stack(np.unravel_index(patterns, shape))
     return LabelModel.fit(votes, documents), int(documents.sum())
 
 
