@@ -222,14 +222,15 @@ def test_the_training_job_compares_both_models_on_the_same_rows(result, labelled
 
 
 def test_training_from_the_database_gives_the_same_metrics(result, odd_market):
-    stored, plain = (result(name).set_index("model").sort_index() for name in ("database_train_job", "train_and_compare_job"))
+    jobs = ("database_train_job", "train_and_compare_job")
+    stored, plain = (result(name).set_index("model").sort_index() for name in jobs)
     pd.testing.assert_frame_equal(stored.drop(columns="n_joined"), plain)
     assert set(stored.n_joined) == {len(expected(odd_market, "feature_bar_join"))}
 
 
 def test_a_daily_update_scores_the_inserted_bars_with_the_earlier_fit(result, odd_market, labelled):
-    wanted = expected(odd_market, "inserted_bar_features").to_pandas()
-    calls, wanted = (rows.sort_values(["ticker", "date"], ignore_index=True) for rows in (result("daily_update_job"), wanted))
+    both = (result("daily_update_job"), expected(odd_market, "inserted_bar_features").to_pandas())
+    calls, wanted = (rows.sort_values(["ticker", "date"], ignore_index=True) for rows in both)
     assert len(calls) > 0
     pd.testing.assert_frame_equal(calls[wanted.columns], wanted, rtol=1e-9, atol=1e-12)
     np.testing.assert_allclose(calls.probability, ExactFit(labelled).probability(calls), atol=1e-3)

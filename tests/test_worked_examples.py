@@ -223,7 +223,7 @@ def test_models_meet_only_on_the_days_that_both_called(run):
 
 
 def test_growth_compounds_the_picks_and_stands_still_without_any(run):
-    log = calls(("m", "A", 1, 1, 0.5), ("m", "B", 1, 0, 0.5), ("m", "A", 2, 0, 0.5), ("m", "B", 2, 1, 0.5), ("m", "A", 3, 1, 0.5))
+    log = calls(*(("m", *call, 0.5) for call in (("A", 1, 1), ("B", 1, 0), ("A", 2, 0), ("B", 2, 1), ("A", 3, 1))))
     assert run("prediction_returns", predictions=log, ohlcv=bar_rows({"A": [10, 20, 40, 10], "B": [4, 2, 0]})) == [
         ("m", day(1), 2, 1, 0.25, 1, 2),
         ("m", day(2), 1, 0, 1, 0, 2),
