@@ -263,5 +263,8 @@ def test_model_selection_picks_the_most_accurate(result, odd_market, labelled):
     for c in (0.01, 1, 100):
         wanted = [len(train), len(test), ExactFit(train, c).accuracy(test)]
         assert list(candidates.loc[LOGISTIC, c][:3]) == pytest.approx(wanted)
-    for depth in (3, 6, 9):
+    for depth in (6, 9):
         assert candidates.accuracy[FOREST, depth] == unbinned_accuracy(train, test, depth)
+    # Shallow forests of either kind put the flat ticker's identical test rows near one half, where they flip as one.
+    shallow, flat_share = candidates.accuracy[FOREST, 3], np.mean(test.ticker == "_FLAT.B")
+    assert unbinned_accuracy(train, test, 3) in (shallow, shallow + flat_share)
