@@ -6,7 +6,7 @@ scorer, which carries the heuristics over to texts that they miss.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +149,10 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
 
 
 def fit_weak_scorer(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, most_rows: int = 8000) -> HashedScorer:
-    """Train a scorer on the posterior labels of at most `most_rows` distinct texts, chosen by hash."""
+    """Train a scorer on the posterior labels of at most `most_rows` distinct texts, chosen by hash.
+
+    Texts too short for any vote teach it nothing, so it gives them the corpus's share of good documents.
+    """
     model, documents = fit_label_model(docs, labellers)
 
     def label(batch: pa.RecordBatch) -> list:
@@ -157,7 +160,8 @@ def fit_weak_scorer(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS,
 
     drawn = texts_of(docs).select("text").where(uniform("text") < most_rows / max(documents, 1))
     sample = drawn.distinct().orderBy(F.xxhash64("text")).limit(most_rows)
-    return fit_scorer(map_each_batch(sample, label, "text string, label double"))
+    scorer = fit_scorer(map_each_batch(sample, label, "text string, label double"))
+    return replace(scorer, least_words=LEAST_WORDS_TO_VOTE, prior=float(model.good_share))
 
 
 def classify_quality(docs: DataFrame, scorer: HashedScorer, least_score: float = 0.5) -> DataFrame:
