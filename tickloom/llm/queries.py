@@ -89,7 +89,10 @@ def weak_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a lexicon learned without the labels of a held-out fifth."""
+    """Each document's toxicity, by a lexicon learned without the labels of a held-out fifth.
+
+    A row without an id is scored too. Its `held_out` is null.
+    """
     docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     lexicon = toxicity.learn_lexicon(docs, read_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -171,8 +171,11 @@ def _candidate_terms(folded: DataFrame, most_terms: int) -> list[str]:
     words = folded.select(F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"), "label")
     words = words.where("word != ''").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
-    terms = words.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "seen").where("term IS NOT NULL")
-    terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term")
+    terms = terms.agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"), F.min("word").alias("word"))
+    # Of the terms that match the very same words, only the narrowest is backed by evidence: `moron`, not `mor*`.
+    narrowest = F.max_by("term", F.struct(F.col("term") == F.col("word"), F.length("term"))).alias("term")
+    terms = terms.groupBy("word", "seen").agg(narrowest, F.max("toxic").alias("toxic"))
 
     toxic, seen = F.col("toxic"), F.col("seen")
     surprises = [count * F.log(count / (seen * share)) for count, share in ((toxic, rate), (seen - toxic, 1 - rate))]
