@@ -5,23 +5,23 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, numbered, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, junk, numbered, prose, words_of
 from tests.support import data_folder, values
 from tickloom.llm import queries
 from tickloom.llm.arrays import offsets_of
-from tickloom.llm.compact_windows import PassageSearch, bag_overlaps, compact_windows
+from tickloom.llm.compact_windows import PassageSearch, compact_windows, similarities
 from tickloom.llm.passages import repeated_passages, without_passages
 
 
 def near_duplicate_starts(texts: list[str | None]) -> list[set[int]]:
-    """Per text, the words at which 50 words share 41 of their 46 shingles with 50 words of an earlier text."""
+    """Per text, the words at which 50 words have a similarity of 0.8 with 50 words of an earlier text."""
     holders, sequences, results = defaultdict(list), [], []
     for number, text in enumerate(texts):
         words = words_of(text, fold_case=True)
         sequences.append(own := [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)])
         results.append({at for at in range(len(own) - 45) if has_partner(own[at : at + 46], holders, sequences)})
-        for at, shingle in enumerate(own):
-            holders[shingle].append((number, at))
+        for shingle in set(own):
+            holders[shingle].append(number)
     return results
 
 
@@ -29,9 +29,15 @@ def has_partner(window: list[int], holders: dict, sequences: list) -> bool:
     """A partner lacks at most five shingles, so it holds one of any six."""
     if sum(shingle in holders for shingle in window) < 41:
         return False
-    places = (place for shingle in window[:6] for place in holders.get(shingle, []))
-    others = (sequences[text][start : start + 46] for text, at in places for start in range(at, max(at - 46, -1), -1))
-    return any(len(other) == 46 and (Counter(window) & Counter(other)).total() >= 41 for other in others)
+    texts = {text for shingle in set(window[:6]) for text in holders.get(shingle, [])}
+    others = (sequences[text][at : at + 46] for text in sorted(texts) for at in range(len(sequences[text]) - 45))
+    own = set(window)
+    return any(similarity(window, other) >= 0.8 for other in others if len(own.intersection(other)) > len(own) / 2)
+
+
+def similarity(one: list[int], other: list[int]) -> float:
+    bags = (Counter(one) & Counter(other)).total() / (Counter(one) | Counter(other)).total()
+    return min(bags, len(set(one) & set(other)) / len(set(one) | set(other)))
 
 
 def own_words(prefix: str, count: int) -> str:
@@ -48,8 +54,8 @@ def test_each_sequence_lies_in_one_window_that_has_its_minimum(rows, width):
 
 
 @given(*[st.lists(st.sampled_from([-(10**15), 10**9, 10**12]), min_size=6, max_size=6)] * 2)
-def test_overlaps_count_repeats(left, right):
-    assert bag_overlaps(np.array([left]), np.array([right])) == [(Counter(left) & Counter(right)).total()]
+def test_similarities_of_sequences_with_repeats(left, right):
+    assert similarities(np.array([left]), np.array([right])) == [similarity(left, right)]
 
 
 def test_all_that_goes_is_a_near_duplicate_and_none_stays_whole(spark):
@@ -59,6 +65,8 @@ def test_all_that_goes_is_a_near_duplicate_and_none_stays_whole(spark):
     for _ in range(120):
         passage = edited(chance, chance.choice(shared), chance.choice([0, 0, 1, 2, 4]))
         texts.append(f"{prose(chance, chance.choice([0, 30]))} {passage} {prose(chance, chance.choice([0, 30]))}")
+    texts += [" ".join(word for word in chance.sample("pqrst", 3) for _ in range(30)) for _ in range(25)]
+    texts += [f"{prose(chance, 9)} {junk(random.Random(kind), 100, kind)}" for kind in (0, 0, 3, 3)]
     found = by_id(repeated_passages(numbered(spark, texts), PassageSearch(hashes=16, shard_bytes=20_000)))
     wanted = near_duplicate_starts(texts)
     assert sum(map(bool, wanted)) > 50

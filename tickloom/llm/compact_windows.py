@@ -21,9 +21,10 @@ from tickloom.llm.shingles import SHARD_BYTES, Shard
 
 TEXTS = (
     "node long, text_sha256 string, ordinal long, n_words long,"
-    " stretches array<struct<stretch: long, word: long, tokens: array<long>>>,"
-    " windows array<struct<signature: long, stretch: long, centre: int, first: int, last: int>>"
+    " stretches array<struct<stretch: long, word: long, tokens: array<long>, frequencies: array<int>>>,"
+    " windows array<struct<signature: long, stretch: long, centre: int, first: int, last: int, is_widest: boolean>>"
 )
+PROBES = "signature long, ordinal long, node long, stretch long, centre int, first int, last int"
 VERIFIED = "node long, stretch long, word long, start long, end long, source long, source_word long, similarity double"
 
 SEQUENCES_AT_ONCE = 1 << 14
@@ -31,10 +32,13 @@ SEQUENCES_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Two runs of `words` words are near duplicates if their bags of shingles have a Jaccard similarity of `percent`.
+    """Two runs of `words` words are near duplicates if their shingles have a Jaccard similarity of `percent`.
 
-    A pair is verified if `enough_hashes` of its `hashes` min-hashes agree. With the defaults, that holds for
-    99.9% of the pairs at a similarity of 0.8, and for all equal ones.
+    That must hold for the sets of shingles, which is what min-hashes estimate, and also with repeats counted.
+
+    Pairs in which `enough_hashes` of the `hashes` min-hashes agree are verified first. Those in which none agrees
+    are never seen: with the defaults, three in a million at a similarity of 0.8, and no equal pair. Runs are
+    compared only where a shared shingle lines up, so words added or moved count against a borderline pair.
     """
 
     words: int = 50
@@ -57,6 +61,11 @@ class PassageSearch:
     def least_overlap(self) -> int:
         return -(-2 * self.width * self.percent // (100 + self.percent))
 
+    @property
+    def slack(self) -> int:
+        """How many of a sequence's tokens a near duplicate can lack."""
+        return self.width - self.least_overlap
+
     def index(self, shard: Shard, frequencies: np.ndarray) -> list:
         """The `TEXTS` of a shard. Only stretches whose tokens mostly occur in other texts can hold a near duplicate."""
         is_shared = frequencies[shard.sequence] > 1
@@ -74,10 +83,16 @@ class PassageSearch:
         centre, first, last, signature = found[np.argsort(found[:, 0], kind="stable")].T
         own = np.searchsorted(offsets, centre, "right") - 1
         places = {"centre": centre - offsets[own], "first": first - offsets[own], "last": last - offsets[own]}
-        windows = as_structs(signature=signature, stretch=stretch_ids[own], **places)
-
-        tokens = as_lists(tokens.view(np.int64), offsets)
-        stretches = as_structs(stretch=stretch_ids, word=starts - shard.offsets[text], tokens=tokens)
+        widest_first, is_widest = np.lexsort((first - last, signature, own)), np.zeros(len(own), bool)
+        is_widest[widest_first[run_offsets(own[widest_first], signature[widest_first])[:-1]]] = True
+        windows = as_structs(signature=signature, stretch=stretch_ids[own], **places, is_widest=is_widest)
+
+        stretches = as_structs(
+            stretch=stretch_ids,
+            word=starts - shard.offsets[text],
+            tokens=as_lists(tokens.view(np.int64), offsets),
+            frequencies=as_lists(frequencies[shard.sequence[inside]], offsets),
+        )
         each_text = np.arange(len(shard.texts) + 1)
         return [
             shard.new_ids(len(shard.texts)),
@@ -88,16 +103,39 @@ class PassageSearch:
             as_lists(windows, np.searchsorted(text[own], each_text)),
         ]
 
+    def probes(self, stretches: pa.RecordBatch) -> list:
+        """`PROBES` for the starts that are `open` and not `explained`: their rarest tokens, shaped like windows.
+
+        A near duplicate can lack only a few of a sequence's tokens, so it holds one of these.
+        """
+        tokens, offsets = flat_values(stretches["tokens"])
+        frequencies = flat_values(stretches["frequencies"])[0]
+        starts = np.flatnonzero(_covered(stretches["open"], offsets) & ~_covered(stretches["explained"], offsets))
+        rarest_first = np.lexsort((mix(np.arange(len(tokens)) - offsets[row_numbers(offsets)]), tokens, frequencies))
+        ranks, found = sliding_window_view(np.argsort(rarest_first), self.width), [np.zeros(0, np.int64)]
+        for lot in np.array_split(starts, len(starts) // SEQUENCES_AT_ONCE + 1):
+            at = rarest_first[np.sort(ranks[lot], axis=1)]
+            is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
+            may_lack = is_new.sum(axis=1, keepdims=True) * (100 - self.percent) // 100
+            in_prefix = (is_new.cumsum(axis=1) <= may_lack + 1) & (np.arange(self.width) <= self.slack)
+            found.append((at << 32 | lot[:, None])[is_new & in_prefix & (frequencies[at] > 1)])
+        cells = np.sort(np.concatenate(found))
+        runs = run_offsets(cells - np.arange(len(cells)))
+        centre, first, last = cells[runs[:-1]] >> 32, cells[runs[:-1]] & 0xFFFFFFFF, cells[runs[1:] - 1] & 0xFFFFFFFF
+        own = np.searchsorted(offsets, centre, "right") - 1
+        owners = (stretches[name].take(own) for name in ("ordinal", "node", "stretch"))
+        return [tokens[centre], *owners, *(place - offsets[own] for place in (centre, first, last))]
+
     def verify(self, pairs: pa.RecordBatch) -> list:
         """The `VERIFIED` passages of pairs of a stretch and an earlier source, as spans of the stretch's tokens."""
         tokens, offsets = flat_values(pairs["tokens"])
         source_tokens, source_offsets = flat_values(pairs["source_tokens"])
         own, theirs = sliding_window_view(tokens, self.width), sliding_window_view(source_tokens, self.width)
         x, y = self._candidates(pairs["matches"], offsets, source_offsets)
-        overlap = np.zeros(len(x), np.int64)
+        similarity = np.zeros(len(x))
         for lot in (slice(start, start + SEQUENCES_AT_ONCE) for start in range(0, len(x), SEQUENCES_AT_ONCE)):
-            overlap[lot] = bag_overlaps(own[x[lot]], theirs[y[lot]])
-        x, y, overlap = (values[overlap >= self.least_overlap] for values in (x, y, overlap))
+            similarity[lot] = similarities(own[x[lot]], theirs[y[lot]])
+        x, y, similarity = (values[similarity >= self.percent / 100] for values in (x, y, similarity))
 
         # Overlapping sequences make one passage, less the tokens at its ends that the source lacks.
         runs = run_offsets(np.cumsum(np.diff(x, prepend=0) >= self.width))
@@ -106,14 +144,13 @@ class PassageSearch:
         source_skipped = (theirs[y[head]] == tokens[x[head] + skipped, None]).argmax(axis=1)
         dropped = _is_among(own[x[tail]], theirs[y[tail]])[:, ::-1].argmax(axis=1)
         pair = np.searchsorted(offsets, x[head], "right") - 1
-        best = np.maximum.reduceat(overlap, head)
         return [
             *(pairs[name].take(pair) for name in ("node", "stretch", "word")),
             x[head] + skipped - offsets[pair],
             x[tail] + self.width - dropped - offsets[pair],
             pairs["source"].take(pair),
             pairs["source_word"].to_numpy()[pair] + y[head] + source_skipped - source_offsets[pair],
-            best / (2 * self.width - best),
+            np.maximum.reduceat(similarity, head),
         ]
 
     def _stretches(self, shard: Shard, is_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,15 +159,29 @@ class PassageSearch:
         fits = (np.arange(len(text)) + self.width <= shard.offsets[text + 1]) & (shard.word_counts >= self.words)[text]
         shared_before, starts = offsets_of(is_shared), np.flatnonzero(fits)
         starts = starts[shared_before[starts + self.width] - shared_before[starts] >= self.least_overlap]
+        distinct, distinct_shared = self._distinct_tokens(shard.sequence, is_shared)
+        starts = starts[100 * distinct_shared[starts] >= self.percent * distinct[starts]]
         runs = run_offsets(np.cumsum(np.diff(starts, prepend=0) >= self.width))
         return starts[runs[:-1]], starts[runs[1:] - 1] + self.width
 
+    def _distinct_tokens(self, sequence: np.ndarray, is_shared: np.ndarray) -> list[np.ndarray]:
+        """For the sequence at each start, how many distinct tokens it has, and how many distinct shared ones."""
+        at = np.arange(len(sequence))
+        ordered = np.sort(sequence << 32 | at)
+        # A token counts for the starts from which it is the first of its kind.
+        first_start = at + 1
+        first_start[ordered & 0xFFFFFFFF] -= np.minimum(np.diff(ordered, prepend=-self.width), self.width)
+        return [
+            np.cumsum(np.bincount(np.maximum(first_start[wanted], 0), minlength=len(at)) - wanted) + wanted
+            for wanted in (np.ones(len(at), bool), is_shared)
+        ]
+
     def _candidates(self, matches: pa.Array, offsets: np.ndarray, source_offsets: np.ndarray) -> tuple:
         """The interval join: pairs of starts that lie in enough matched windows, and those that overlap them."""
         pair = matches.value_parent_indices().to_numpy()
         first, last, shift, source_first, source_last = (field.to_numpy() for field in matches.flatten().flatten())
-        slack = self.width - self.least_overlap
-        first, last = np.maximum(first, source_first - shift - slack), np.minimum(last, source_last - shift + slack)
+        first = np.maximum(first, source_first - shift - self.slack)
+        last = np.minimum(last, source_last - shift + self.slack)
         lengths = np.maximum(last - first + 1, 0)
         x = ranges(first + offsets[pair], lengths)
         cells = np.repeat(shift.astype(np.int64), lengths) << 32 | x
@@ -166,21 +217,38 @@ def compact_windows(keys: np.ndarray, offsets: np.ndarray, width: int) -> np.nda
     return np.hstack(found)
 
 
-def bag_overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, how many values of `left` can be paired off with an equal one of `right`."""
-    overlaps = np.full(len(left), left.shape[1])
+def similarities(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row, the Jaccard similarity of the hashes as sets or as bags, whichever is lower."""
+    result = np.ones(len(left))
     differing = np.flatnonzero((left != right).any(axis=1))
-    together = np.sort(np.hstack([_made_distinct(left[differing]), _made_distinct(right[differing])]), axis=1)
-    overlaps[differing] = (together[:, 1:] == together[:, :-1]).sum(axis=1)
-    return overlaps
+    left, right = np.sort(left[differing], axis=1), np.sort(right[differing], axis=1)
+    bags = _jaccard(_made_distinct(left), _made_distinct(right))
+    result[differing] = np.minimum(_jaccard(left, right), bags)
+    return result
+
+
+def _jaccard(*sorted_rows: np.ndarray) -> np.ndarray:
+    *sizes, union = (
+        1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1) for rows in (*sorted_rows, np.sort(np.hstack(sorted_rows)))
+    )
+    return (sum(sizes) - union) / union
 
 
 def _made_distinct(hashes: np.ndarray) -> np.ndarray:
-    """Add to each hash the number of its copies before it in its row."""
-    hashes, columns = np.sort(hashes, axis=1), np.arange(hashes.shape[1])
+    """Add to each hash the number of its copies before it in its sorted row."""
+    columns = np.arange(hashes.shape[1])
     first_copy = np.maximum.accumulate(np.where(hashes != np.roll(hashes, 1, axis=1), columns, 0), axis=1)
     return hashes + columns - first_copy
 
 
+def _covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Marks the positions that lie in one of their row's spans."""
+    row = spans.value_parent_indices().to_numpy()
+    low, high = offsets[row], offsets[row + 1]
+    edges = (np.clip(low + edge.to_numpy(), low, high) for edge in spans.flatten().flatten())
+    opened, closed = (np.bincount(edge, minlength=offsets[-1] + 1) for edge in edges)
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (values[:, :, None] == others[:, None, :]).any(axis=2)

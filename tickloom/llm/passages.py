@@ -4,10 +4,11 @@ Under each of several hash functions, all sequences in a compact window share on
 are joined by signature, sequences that lie in enough joined windows are candidates, and those are verified.
 
 A passage that many documents share is not paired all with all. Its windows first meet only the earliest holder of
-their signature. Those that this leaves unexplained meet the first few, and what then remains meets all earlier
-holders. So every near duplicate that the hashes detect overlaps a reported passage.
+their signature, and those that this leaves unexplained the first few. What then remains meets every earlier place
+that holds one of its rarest tokens, as every near duplicate must.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists, as_structs, offsets_of
 from tickloom.llm.batches import bounded_slices, map_each_batch, stored
-from tickloom.llm.compact_windows import TEXTS, VERIFIED, PassageSearch
+from tickloom.llm.compact_windows import PROBES, TEXTS, VERIFIED, PassageSearch
 from tickloom.llm.corpus import LAST_ID, ordinal, text_sha256
 from tickloom.llm.shingles import map_with_frequencies
 from tickloom.llm.spans import cut_documents, merged_spans
 from tickloom.llm.words import Words
+from tickloom.session import broadcast_if_few
 from tickloom.sources.scratch import work_folder
 
-HOLDERS_PER_ATTEMPT = (1, 16, None)
+HOLDERS_PER_ATTEMPT = (1, 8)
 TOKENS_AT_ONCE = 1 << 17
 
 WINDOW = ["ordinal", "node", "stretch", "centre", "first", "last"]
@@ -102,44 +104,68 @@ def _searched_texts(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     stretches = texts.select("ordinal", "node", F.inline("stretches"))
-    holders = unexplained = windows = texts.select("ordinal", "node", F.inline("windows"))
-    found = []
+    windows = texts.select("ordinal", "node", F.inline("windows"))
+    unexplained, found = windows, []
     for most_holders in HOLDERS_PER_ATTEMPT:
-        matches = stored(_matches(unexplained, holders, most_holders, folder), "matches", folder)
+        holders = _sharing_signatures(windows, unexplained, folder) if found else windows
+        holders = stored(_first_holders(holders.where("is_widest"), most_holders), "holders", folder)
+        matches = stored(_matches(unexplained, holders), "matches", folder)
         found.append(stored(_verified(matches, stretches, search), "verified", folder))
-        if most_holders is None:
+        explained = _explained_starts(reduce(DataFrame.union, found), search)
+        is_inside = F.expr("stretch = explained AND start <= first AND last < end")
+        left = matches.where("rank = 1").join(explained.withColumnRenamed("stretch", "explained"), is_inside, "anti")
+        unexplained = stored(left.select("signature", *WINDOW), "unexplained", folder)
+        if unexplained.isEmpty():
             break
-        first_and_last = matches.where(F.col("rank").isin(1, most_holders))
-        left = stored(_outside(first_and_last, reduce(DataFrame.union, found), search), "unexplained", folder)
-        if left.where(F.col("rank") == most_holders).isEmpty():
-            break
-        unexplained = left.where("rank = 1").select("signature", *WINDOW)
-        signatures = stored(unexplained.select("signature").distinct(), "signatures", folder)
-        holders = windows.join(signatures, "signature", "left_semi")
+    else:
+        matches = _rare_token_matches(unexplained, explained, stretches, search, folder)
+        found.append(stored(_verified(matches, stretches, replace(search, enough_hashes=1)), "verified", folder))
     return reduce(DataFrame.union, found)
 
 
-def _matches(windows: DataFrame, holders: DataFrame, most_holders: int | None, folder: str) -> DataFrame:
-    """Each window with those of its signature's first holders that lie in an earlier document."""
-    holders = holders.select("signature", F.struct(*WINDOW).alias("holder"))
-    if most_holders:
-        # Spark applies this limit before the shuffle too, so a frequent signature burdens no task.
-        rank = F.row_number().over(Window.partitionBy("signature").orderBy("holder"))
-        holders = stored(holders.withColumn("rank", rank).where(F.col("rank") <= most_holders), "holders", folder)
-    return windows.join(holders, "signature").where("(holder.ordinal, holder.node) < (ordinal, node)")
+def _first_holders(windows: DataFrame, most: int) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a frequent signature burdens no task."""
+    rank = F.row_number().over(Window.partitionBy("signature").orderBy("ordinal", "stretch"))
+    return windows.select("signature", F.struct(*WINDOW).alias("holder"), rank.alias("rank")).where(f"rank <= {most}")
+
+
+def _sharing_signatures(holders: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
+    signatures = stored(windows.select("signature").distinct(), "signatures", folder)
+    return holders.join(broadcast_if_few(signatures, signatures.count()), "signature", "left_semi")
+
+
+def _matches(windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each window with the holders of its signature that lie in an earlier document."""
+    joined = windows.select("signature", *WINDOW).join(holders, "signature")
+    return joined.where("(holder.ordinal, holder.node) < (ordinal, node)")
+
+
+def _rare_token_matches(
+    unexplained: DataFrame, explained: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str
+) -> DataFrame:
+    spans = unexplained.groupBy("stretch").agg(F.expr("collect_list(struct(first, last + 1 AS end)) AS open"))
+    closed = explained.groupBy("stretch").agg(F.expr("collect_list(struct(start, end)) AS explained"))
+    spans = spans.join(closed, "stretch", "left").withColumn("explained", F.coalesce("explained", F.array()))
+    asked = stretches.join(spans, "stretch")
+    probes = map_each_batch(asked, search.probes, PROBES, sized_by="tokens", most=TOKENS_AT_ONCE)
+    probes = stored(probes, "probes", folder)
+    tokens = stretches.selectExpr("ordinal", "node", "stretch", "posexplode(tokens) AS (centre, signature)")
+    tokens = tokens.withColumns({"first": F.col("centre") - search.width + 1, "last": F.col("centre")})
+    holders = _sharing_signatures(tokens, probes, folder).select("signature", F.struct(*WINDOW).alias("holder"))
+    return stored(_matches(probes, holders), "matches", folder)
 
 
 def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
     match = F.expr("struct(first, last, holder.centre - centre AS shift, holder.first AS low, holder.last AS high)")
     by_pair = matches.groupBy("stretch", F.col("holder.stretch").alias("other"))
     pairs = by_pair.agg(F.collect_list(match).alias("matches"))
+    own = stretches.drop("frequencies")
     sources = stretches.selectExpr("stretch other", "ordinal source", "word source_word", "tokens source_tokens")
-    both = pairs.where(F.size("matches") >= search.enough_hashes).join(stretches, "stretch").join(sources, "other")
+    both = pairs.where(F.size("matches") >= search.enough_hashes).join(own, "stretch").join(sources, "other")
     return map_each_batch(both, search.verify, VERIFIED, sized_by="tokens", most=TOKENS_AT_ONCE)
 
 
-def _outside(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows that hold a sequence which overlaps none of the passages."""
+def _explained_starts(passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per stretch, the spans of the starts whose sequence overlaps one of the passages."""
     touching = passages.select("stretch", (F.col("start") - search.width + 1).alias("start"), "end")
-    explained = merged_spans(touching, ["stretch"]).withColumnRenamed("stretch", "explained")
-    return windows.join(explained, F.expr("stretch = explained AND start <= first AND last < end"), "left_anti")
+    return merged_spans(touching, ["stretch"])
