@@ -29,6 +29,10 @@ VERIFIED = "node long, stretch long, word long, start long, end long, source lon
 
 SEQUENCES_AT_ONCE = 1 << 14
 
+# Multiplying by the first scatters 32-bit positions, and by the second brings them back.
+SCRAMBLE = 0x9E3779B1
+UNSCRAMBLE = pow(SCRAMBLE, -1, 2**32)
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -203,15 +207,15 @@ def compact_windows(keys: np.ndarray, offsets: np.ndarray, width: int) -> np.nda
     """Rows `centre`, `first` and `last`: all sequences that start from `first` to `last` have the min-hash at `centre`.
 
     These are the nodes of each row's Cartesian tree that span at least `width` keys. The trees are built from the
-    roots down, all nodes of a depth at once. Ties are broken at random, which keeps repetitive rows shallow.
+    roots down, all nodes of a depth at once. Ties go by a hash of the position, so repetitive rows stay shallow.
     """
-    positions = np.random.default_rng(0).permutation(len(keys))
-    tagged = np.append(keys >> np.uint64(32) << np.uint64(32), np.uint64(0))
-    tagged[positions] |= np.arange(len(keys), dtype=np.uint64)
+    scrambled = (np.arange(len(keys)) - offsets[row_numbers(offsets)]).astype(np.uint32) * np.uint32(SCRAMBLE)
+    tagged = np.append(keys >> np.uint64(32) << np.uint64(32) | scrambled, np.uint64(0))
     found, spans = [np.zeros((3, 0), np.int64)], np.column_stack([offsets[:-1], offsets[1:]])
     while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
         low, high = spans.T
-        centre = positions[np.minimum.reduceat(tagged, spans.ravel())[::2].astype(np.uint32)]
+        position = np.minimum.reduceat(tagged, spans.ravel())[::2].astype(np.uint32) * np.uint32(UNSCRAMBLE)
+        centre = offsets[np.searchsorted(offsets, low, "right") - 1] + position
         found.append([centre, np.maximum(low, centre - width + 1), np.minimum(centre, high - width)])
         spans = np.column_stack([low, centre, centre + 1, high]).reshape(-1, 2)
     return np.hstack(found)

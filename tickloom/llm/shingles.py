@@ -115,6 +115,8 @@ def _distinct_texts(docs: DataFrame, shards: int) -> DataFrame:
 
     rows = docs.select(text_sha256(), ordinal(), text_or_empty().alias("text"))
     combined = map_each_batch(rows, earliest_copies, "text_sha256 string, ordinal long, text string", most=64 << 20)
-    dealt = combined.withColumn("shard", F.pmod(F.xxhash64("text_sha256"), F.lit(shards)).cast("int"))
+    # Shards are ranges of the digest, so `new_ids` orders the texts alike for any number of shards.
+    leading_bits = F.conv(F.substring("text_sha256", 1, 8), 16, 10).cast("long")
+    dealt = combined.withColumn("shard", F.shiftright(leading_bits * shards, 32).cast("int"))
     copies = dealt.repartition("shard").groupBy("shard", "text_sha256")
     return copies.agg(F.min("ordinal").alias("ordinal"), F.first("text").alias("text"))
