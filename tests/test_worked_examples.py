@@ -92,7 +92,8 @@ def test_one_missing_value_makes_whole_numbers_doubles(run):
 def test_only_the_last_two_downloads_are_compared_and_not_by_spelling(run):
     old = "Date,Close\n2024-01-01,1\n2024-01-02,2\n2024-01-03,3"
     new = "Close,Date\n2.0,2024-01-02 00:00:00+09:00\n3,2024-01-03\n,2024-01-03\n4,2024-01-04"
-    assert run("restated_bars", "date difference old_close new_close", raw_files=files("Date\n2020-01-01", old, new)) == [
+    downloads = files("Date\n2020-01-01", old, new)
+    assert run("restated_bars", "date difference old_close new_close", raw_files=downloads) == [
         (day(1), "removed", 1, None),
         (day(3), "changed", 3, None),
         (day(4), "added", None, 4),
@@ -130,7 +131,8 @@ def test_equal_averages_are_not_above_and_warm_up_is_no_crossing(run):
 
 
 def test_movers_tie_by_code_points_and_skip_unpriced_bars(run):
-    assert run("daily_top_movers", ohlcv=bar_rows({"a": [2, 2, 3], "B": [4, 0, 6], "C": [8, 8, 2], "D": [1, 1, 1]})) == [
+    bars = bar_rows({"a": [2, 2, 3], "B": [4, 0, 6], "C": [8, 8, 2], "D": [1, 1, 1]})
+    assert run("daily_top_movers", ohlcv=bars) == [
         (day(3), "gainer", 1, "B", 6, 0.5),
         (day(3), "gainer", 2, "a", 3, 0.5),
         (day(3), "loser", 1, "C", 2, -0.75),
