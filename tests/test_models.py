@@ -263,8 +263,11 @@ def test_model_selection_picks_the_most_accurate(result, odd_market, labelled):
     for c in (0.01, 1, 100):
         wanted = [len(train), len(test), ExactFit(train, c).accuracy(test)]
         assert list(candidates.loc[LOGISTIC, c][:3]) == pytest.approx(wanted)
+    assert candidates.accuracy[FOREST, 3] == unbinned_accuracy(train, test, 3)
+    # A known effect of binning: the flat ticker's identical test rows lie outside the range of all training rows.
+    # Deep trees without bins judge them by the few most extreme rows, ours by the whole last bin, so they may flip.
+    flat_share = np.mean(test.ticker == "_FLAT.B")
     for depth in (6, 9):
-        assert candidates.accuracy[FOREST, depth] == unbinned_accuracy(train, test, depth)
-    # Shallow forests of either kind put the flat ticker's identical test rows near one half, where they flip as one.
-    shallow, flat_share = candidates.accuracy[FOREST, 3], np.mean(test.ticker == "_FLAT.B")
-    assert unbinned_accuracy(train, test, 3) in (shallow, shallow + flat_share)
+        accuracy = candidates.accuracy[FOREST, depth]
+        wanted = unbinned_accuracy(train, test, depth)
+        assert accuracy == wanted or accuracy + flat_share == wanted
