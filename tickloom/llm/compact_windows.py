@@ -135,11 +135,22 @@ class PassageSearch:
         tokens, offsets = flat_values(pairs["tokens"])
         source_tokens, source_offsets = flat_values(pairs["source_tokens"])
         own, theirs = sliding_window_view(tokens, self.width), sliding_window_view(source_tokens, self.width)
-        x, y = self._candidates(pairs["matches"], offsets, source_offsets)
-        similarity = np.zeros(len(x))
-        for lot in (slice(start, start + SEQUENCES_AT_ONCE) for start in range(0, len(x), SEQUENCES_AT_ONCE)):
-            similarity[lot] = similarities(own[x[lot]], theirs[y[lot]])
-        x, y, similarity = (values[similarity >= self.percent / 100] for values in (x, y, similarity))
+
+        def verified(cells: np.ndarray) -> list[np.ndarray]:
+            x = cells & 0xFFFFFFFF
+            pair = np.searchsorted(offsets, x, "right") - 1
+            low, high = source_offsets[pair], source_offsets[pair + 1] - self.width
+            y, similarity = np.clip(low + x - offsets[pair] + (cells >> 32), low, high), np.zeros(len(x))
+            for lot in (slice(start, start + SEQUENCES_AT_ONCE) for start in range(0, len(x), SEQUENCES_AT_ONCE)):
+                similarity[lot] = similarities(own[x[lot]], theirs[y[lot]])
+            return [values[similarity >= self.percent / 100] for values in (cells, x, y, similarity)]
+
+        seeds = self._candidates(pairs["matches"], offsets)
+        hits = verified(seeds)
+        more = verified(np.setdiff1d(self._overlapping(hits[0], offsets), seeds, assume_unique=True))
+        _, x, y, similarity = map(np.append, hits, more)
+        order = np.argsort(x << 32 | y)
+        x, y, similarity = x[order], y[order], similarity[order]
 
         # Overlapping sequences make one passage, less the tokens at its ends that the source lacks.
         runs = run_offsets(np.cumsum(np.diff(x, prepend=0) >= self.width))
@@ -180,8 +191,11 @@ class PassageSearch:
             for wanted in (np.ones(len(at), bool), is_shared)
         ]
 
-    def _candidates(self, matches: pa.Array, offsets: np.ndarray, source_offsets: np.ndarray) -> tuple:
-        """The interval join: pairs of starts that lie in enough matched windows, and those that overlap them."""
+    def _candidates(self, matches: pa.Array, offsets: np.ndarray) -> np.ndarray:
+        """The interval join: the starts that lie in enough matched windows.
+
+        Each is a cell, with the start in its low 32 bits and the shift to the source's start above them.
+        """
         pair = matches.value_parent_indices().to_numpy()
         first, last, shift, source_first, source_last = (field.to_numpy() for field in matches.flatten().flatten())
         first = np.maximum(first, source_first - shift - self.slack)
@@ -189,18 +203,17 @@ class PassageSearch:
         lengths = np.maximum(last - first + 1, 0)
         x = ranges(first + offsets[pair], lengths)
         cells = np.repeat(shift.astype(np.int64), lengths) << 32 | x
-        cells = sorted_distinct(cells[np.bincount(x)[x] >= self.enough_hashes])
+        return sorted_distinct(cells[np.bincount(x)[x] >= self.enough_hashes])
 
-        x, shift = cells & 0xFFFFFFFF, cells >> 32
+    def _overlapping(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The cells with the same shift whose sequences overlap those of the sorted `cells`."""
+        x = cells & 0xFFFFFFFF
         pair = np.searchsorted(offsets, x, "right") - 1
         runs = run_offsets(pair, cells - np.arange(len(cells)))
-        pair, shift = pair[runs[:-1]], shift[runs[:-1]]
-        low = np.maximum(x[runs[:-1]] - self.width + 1, offsets[pair])
-        lengths = np.minimum(x[runs[1:] - 1] + self.width - 1, offsets[pair + 1] - self.width) - low + 1
-        x, pair = ranges(low, lengths), np.repeat(pair, lengths)
-        y = x - offsets[pair] + np.repeat(shift, lengths) + source_offsets[pair]
-        both = sorted_distinct(x << 32 | np.clip(y, source_offsets[pair], source_offsets[pair + 1] - self.width))
-        return both >> 32, both & 0xFFFFFFFF
+        head, tail = runs[:-1], runs[1:] - 1
+        low = np.maximum(x[head] - self.width + 1, offsets[pair[head]])
+        high = np.minimum(x[tail] + self.width - 1, offsets[pair[head] + 1] - self.width)
+        return sorted_distinct(ranges(cells[head] - x[head] + low, high - low + 1))
 
 
 def compact_windows(keys: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:

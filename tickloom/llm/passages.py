@@ -111,9 +111,10 @@ def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
         holders = stored(_first_holders(holders.where("is_widest"), most_holders), "holders", folder)
         matches = stored(_matches(unexplained, holders), "matches", folder)
         found.append(stored(_verified(matches, stretches, search), "verified", folder))
-        explained = _explained_starts(reduce(DataFrame.union, found), search)
+        explained = stored(_explained_starts(reduce(DataFrame.union, found), search), "explained", folder)
+        spans = broadcast_if_few(explained.withColumnRenamed("stretch", "explained"), explained.count())
         is_inside = F.expr("stretch = explained AND start <= first AND last < end")
-        left = matches.where("rank = 1").join(explained.withColumnRenamed("stretch", "explained"), is_inside, "anti")
+        left = matches.where("rank = 1").join(spans, is_inside, "anti")
         unexplained = stored(left.select("signature", *WINDOW), "unexplained", folder)
         if unexplained.isEmpty():
             break
@@ -126,7 +127,8 @@ def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
 def _first_holders(windows: DataFrame, most: int) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a frequent signature burdens no task."""
     rank = F.row_number().over(Window.partitionBy("signature").orderBy("ordinal", "stretch"))
-    return windows.select("signature", F.struct(*WINDOW).alias("holder"), rank.alias("rank")).where(f"rank <= {most}")
+    first = windows.withColumn("rank", rank).where(F.col("rank") <= most)
+    return first.select("signature", F.struct(*WINDOW).alias("holder"), "rank")
 
 
 def _sharing_signatures(holders: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
