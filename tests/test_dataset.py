@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from tests.support import assert_same_rows, bar_frame, bar_row, bar_rows, day, input_frame, values
@@ -6,6 +8,7 @@ from tickloom.operators.features import feature_table
 from tickloom.operators.splits import number_by_position, split_by_date, split_by_position, train_count
 from tickloom.schemas import FEATURES
 from tickloom.sources.inputs import read_input
+from tickloom.sources.scratch import materialize
 
 
 def with_flat_features(bars):
@@ -39,9 +42,20 @@ def test_a_repeated_date_multiplies_in_the_join(spark):
     assert values(join_bars(with_flat_features(bars), bars), "feature_id", "bar_id") == [(0, 0), (0, 7), (7, 0), (7, 7)]
 
 
-def test_pairing_in_place_equals_the_join(spark, odd_market):
-    bars = read_input(spark, odd_market, "ohlcv")
-    assert_same_rows(training_rows_from_bars(bars), training_rows(feature_table(bars), bars))
+def test_a_much_repeated_date_is_paired_in_many_tasks(spark, cutting_spark):
+    rows = [*bar_rows({"A": [1, 2, 3], "B": [1, 2]}), *(bar_row(10 + n, "A", day(2), n % 7) for n in range(199))]
+    cut, whole = (input_frame(session, "ohlcv", rows) for session in (cutting_spark, spark))
+    joined = join_bars(with_flat_features(cut), cut).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert len(joined) == 200**2 + 4
+    assert max(Counter(joined["task"].to_pylist()).values()) < len(joined) / 3
+    assert_same_rows(joined, join_bars(with_flat_features(whole), whole), ignore=["task"])
+    assert_same_rows(*(training_rows(with_flat_features(bars), bars) for bars in (cut, whole)))
+
+
+def test_pairing_in_place_equals_the_join(any_spark, odd_market):
+    bars = read_input(any_spark, odd_market, "ohlcv")
+    features = materialize(feature_table(bars), "features")
+    assert_same_rows(training_rows_from_bars(bars), training_rows(features, bars))
 
 
 @pytest.mark.parametrize("split", [split_by_position, number_by_position])

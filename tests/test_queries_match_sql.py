@@ -14,6 +14,7 @@ STATED = sorted(QUERIES.keys() & sql.names())
 CUT_SENSITIVE = (
     "bars_with_features",
     "daily_bars",
+    "feature_bar_join",
     "features_as_of_trades",
     "latest_feature_snapshot",
     "model_ranking_quality",

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tickloom.operators.series import (
     BLOCK,
+    exact_medians,
     plan_series,
     row_at,
     with_last_known,
@@ -47,6 +49,13 @@ def test_blocks_give_what_a_plain_window_gives(skewed, operator, value, plain):
     assert_same_rows(actual, skewed.selectExpr("id", f"{plain} {WINDOW} AS result"))
 
 
+@pytest.mark.parametrize("measure", ["sqrt(id)", "double(id % 7)", "double(value)"])
+def test_medians_of_distinct_tied_and_mostly_missing_values_are_exact(skewed, measure):
+    rows = skewed.selectExpr("key", f"{measure} AS measure")
+    plain = rows.dropna().groupBy("key").agg(F.median("measure").alias("median"))
+    assert_same_rows(exact_medians(rows, "key", "measure", "median"), plain)
+
+
 def test_a_row_that_is_a_third_of_the_table_counts_once(cutting_spark):
     rows = cutting_spark.range(3000).selectExpr("'a' AS key", "least(id, 2000) AS id")
     series = plan_series(rows, "key", ["id"], copies=True)

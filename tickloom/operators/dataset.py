@@ -11,8 +11,9 @@ from tickloom.operators.ema import with_emas
 from tickloom.operators.features import FEATURE_TABLE_COLUMNS, IS_WARM
 from tickloom.operators.indicators import STANDARD, with_rolling
 from tickloom.operators.rows import Universe, restricted_series
-from tickloom.operators.series import Series, over, with_next
+from tickloom.operators.series import BLOCK, Series, over, with_next
 from tickloom.schemas import BAR_KEY, BAR_VALUES, FEATURES
+from tickloom.session import task_count
 
 # A date that is stored twice has two feature rows and two bars, so a joined row is named by both.
 ROW_KEY = ("feature_id", "bar_id", "ticker", "date")
@@ -29,7 +30,8 @@ IS_COMPLETE_WHEN_WARM = "volatility_20 IS NOT NULL"
 
 def join_bars(features: DataFrame, bars: DataFrame) -> DataFrame:
     """Inner join on ticker and date. `feature_id` is the bar behind the feature row."""
-    return _renamed(_paired(features.select(*FEATURE_TABLE_COLUMNS), bars)).select(*ROW_KEY, *FEATURES, *BAR_VALUES)
+    paired = _paired(features.select(*FEATURE_TABLE_COLUMNS), bars, bar_series(bars, MOST_BARS_PAIRED))
+    return _renamed(paired).select(*ROW_KEY, *FEATURES, *BAR_VALUES)
 
 
 def training_rows(features: DataFrame, bars: DataFrame) -> DataFrame:
@@ -66,8 +68,15 @@ def stage_counts(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     return tickers.join(stored, "ticker", "left").join(derived, "ticker", "left").fillna(0)
 
 
-def _paired(features: DataFrame, bars: DataFrame) -> DataFrame:
-    return features.join(bars.selectExpr(*BAR_KEY, "bar_id AS partner_id", *BAR_VALUES), list(BAR_KEY))
+def _paired(features: DataFrame, bars: DataFrame, series: Series) -> DataFrame:
+    """A date that is stored k times gives k² pairs. Each block of its feature rows makes its own share of them."""
+    partners = bars.selectExpr(*BAR_KEY, "bar_id AS partner_id", *BAR_VALUES)
+    if not series.is_cut:
+        return features.join(partners, list(BAR_KEY))
+    # Spark would merge tasks by the bytes that they read, which say nothing of the pairs that they make.
+    keys, tasks = [*BAR_KEY, BLOCK], task_count(bars.sparkSession)
+    copies = series.with_blocks_of_ties(partners).repartition(tasks, *keys)
+    return series.with_block(features).repartition(tasks, *keys).join(copies, keys)
 
 
 def _renamed(paired: DataFrame) -> DataFrame:
@@ -75,7 +84,7 @@ def _renamed(paired: DataFrame) -> DataFrame:
 
 
 def _labelled_by_join(features: DataFrame, bars: DataFrame, series: Series) -> DataFrame:
-    paired = _paired(features, bars)
+    paired = _paired(features, bars, series)
     return _with_target(with_next(paired, series.refined("partner_id"), "struct(date, close)", "next"))
 
 

@@ -9,7 +9,8 @@ from tickloom.operators.bars import DAILY_SERIES, apply_per_ticker, current_bars
 from tickloom.operators.features import IS_WARM
 from tickloom.operators.indicators import Indicators, with_rolling
 from tickloom.operators.rows import restrict, tracked_tickers, with_sector
-from tickloom.operators.series import over
+from tickloom.operators.series import exact_medians, over
+from tickloom.sources.scratch import materialize
 
 # One price is above another only by more than this, so that float noise in equal averages signals nothing.
 PRICE_MARGIN = 1e-6
@@ -46,27 +47,19 @@ def sector_breadth(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per sector and day, how many tracked tickers rise, fall or lie above their 50-bar average."""
     tracked = restrict(current_bars(bars), tracked_tickers(symbols))
     warm = with_sector(with_rolling(tracked, DAILY_SERIES).where(IS_WARM), symbols)
-    # The median is read off a sort, which spills. Spark's `median` would hold a whole group in memory.
-    by_volatility = (["sector", "date"], ["volatility_20 NULLS LAST"])
-    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    ranked = warm.selectExpr(
-        "sector",
-        "date",
-        "daily_return",
-        "volatility_20",
-        f"{_is_above('close', 'sma_50')} AS is_above",
-        f"row_number() {over(*by_volatility)} AS rank",
-        f"count(volatility_20) {over(*by_volatility, whole_group)} / 2 AS half",
-    )
-    return ranked.groupBy("sector", "date").agg(
+    sector_day, is_above = "concat_ws(' ', date, sector) AS sector_day", f"{_is_above('close', 'sma_50')} AS is_above"
+    measures = warm.selectExpr("sector", "date", sector_day, "daily_return", "volatility_20", is_above)
+    measures = materialize(measures, "breadth")
+    counts = measures.groupBy("sector_day", "sector", "date").agg(
         *exprs(
             "count(*) AS n_tickers",
             "count_if(daily_return > 0) AS n_advancing",
             "count_if(daily_return < 0) AS n_declining",
             "count_if(is_above) AS n_above_sma_50",
-            "avg(volatility_20) FILTER (WHERE rank BETWEEN half AND half + 1) AS median_volatility",
         )
     )
+    medians = exact_medians(measures, "sector_day", "volatility_20", "median_volatility")
+    return counts.join(medians, "sector_day", "left").drop("sector_day")
 
 
 def drawdowns(bars: DataFrame) -> DataFrame:

@@ -116,6 +116,13 @@ class Series:
             rows = rows.withColumn(BLOCK, F.explode(F.array(block)))
         return rows
 
+    def with_blocks_of_ties(self, rows: DataFrame) -> DataFrame:
+        """For rows that lack the id which ends the order: a copy for every block where some id would put them."""
+        tie_breaker = self.order[-1]
+        for edge, extreme in (("_first", -(2**63)), ("_last", 2**63 - 1)):
+            rows = self.with_block(rows.withColumn(tie_breaker, F.lit(extreme))).withColumnRenamed(BLOCK, edge)
+        return rows.withColumn(BLOCK, F.explode(F.sequence("_first", "_last"))).drop(tie_breaker, "_first", "_last")
+
     def long_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut, with their block."""
         return self.with_block(rows.where(self.is_long))
@@ -254,6 +261,20 @@ def row_at(rows: DataFrame, series: Series, position: int) -> DataFrame:
     return numbered.where("_number = _wanted").select(*rows.columns)
 
 
+def exact_medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per `key` that has a `value`, the middle one or the mean of the middle two. Nulls do not count.
+
+    Spark's `median` holds a whole group in memory. Here equal values are counted before they move, and a group
+    that is still large is sorted in blocks.
+    """
+    present = rows.where(f"{value} IS NOT NULL")
+    tallies = present.groupBy(key, value).agg(F.expr("count(*) AS _times"))
+    series = plan_series(tallies, key, [value])
+    halves = present.groupBy(key).agg(F.expr("count(*) / 2 AS _half"))
+    running = series.join(with_running_total(tallies, series, "_times", "_so_far"), halves)
+    return running.where("_half BETWEEN _so_far - _times AND _so_far").groupBy(key).agg(F.avg(value).alias(name))
+
+
 def borrowed_rows(rows: DataFrame, series: Series, value: str, count: int) -> DataFrame:
     """Copies of the rows that each block needs from earlier ones, labelled with the block that needs them.
 
