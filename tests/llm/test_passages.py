@@ -87,6 +87,26 @@ def test_a_source_is_found_behind_many_earlier_holders_of_its_parts(spark):
     assert [tuple(passage) for passage in found[21].passages] == [(2, 62, 20, 0, 1.0)]
 
 
+def test_every_word_of_an_exact_repeat_goes_beside_a_common_passage(spark):
+    common = own_words("p", 60)
+    texts = [f"{common} {own_words(f'n{n}x', 9)}" for n in range(12)]
+    for count in (1, 2, 5, 10, 30, 45):
+        longer = f"{own_words(f'b{count}x', count)} {common} {own_words(f'a{count}x', count)}"
+        texts += [f"one {longer} two", f"three {longer} four"]
+    # The source holds a near repeat before the exact one.
+    words = own_words("w", 50).split()
+    texts += [" ".join(["other", *words[1:], *words, *words[:-1], "word"]), " ".join(words)]
+    # The earliest holders of the last shingle hold too little of the passage before it.
+    ending = " ".join([own_words("q", 50), *common.split()[-4:], "last"])
+    texts += [*(f"e{n} {ending}" for n in range(12)), f"five {common} last", f"six {common} last"]
+    found, seen = by_id(repeated_passages(numbered(spark, texts))), set()
+    for number, words in enumerate(map(str.split, texts)):
+        runs = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        repeated = {at + step for at, run in enumerate(runs) if run in seen for step in range(50)}
+        assert repeated <= {word for span in found[number].removed for word in range(*span)}, number
+        seen.update(runs)
+
+
 def test_cutting_keeps_the_first_and_drops_emptied_documents(spark):
     passage = own_words("é", 55)
     rows = [(1, passage), (1, passage), (2, f"Before {passage}\nafter"), (3, f" {passage} "), (None, passage)]

@@ -108,13 +108,17 @@ class PassageSearch:
         ]
 
     def probes(self, stretches: pa.RecordBatch) -> list:
-        """`PROBES` for the starts that are `open` and not `explained`: their rarest tokens, shaped like windows.
+        """`PROBES`, shaped like windows, for the `open` starts whose sequence is not wholly `removed`.
 
-        A near duplicate can lack only a few of a sequence's tokens, so it holds one of these.
+        A near duplicate can lack only a few of a sequence's tokens, so it holds one of the rarest. To add words to
+        the only removed span in a sequence, it must also hold a token outside that span. The rarer choice is probed.
         """
         tokens, offsets = flat_values(stretches["tokens"])
         frequencies = flat_values(stretches["frequencies"])[0]
-        starts = np.flatnonzero(_covered(stretches["open"], offsets) & ~_covered(stretches["explained"], offsets))
+        is_kept = ~_covered(stretches["removed"], offsets)
+        kept_before, spans_before = offsets_of(is_kept), offsets_of(is_kept[:-1] & ~is_kept[1:])
+        starts = np.flatnonzero(_covered(stretches["open"], offsets))
+        starts = starts[kept_before[starts + self.width] > kept_before[starts]]
         rarest_first = np.lexsort((mix(np.arange(len(tokens)) - offsets[row_numbers(offsets)]), tokens, frequencies))
         ranks, found = sliding_window_view(np.argsort(rarest_first), self.width), [np.zeros(0, np.int64)]
         for lot in np.array_split(starts, len(starts) // SEQUENCES_AT_ONCE + 1):
@@ -122,7 +126,11 @@ class PassageSearch:
             is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
             may_lack = is_new.sum(axis=1, keepdims=True) * (100 - self.percent) // 100
             in_prefix = (is_new.cumsum(axis=1) <= may_lack + 1) & (np.arange(self.width) <= self.slack)
-            found.append((at << 32 | lot[:, None])[is_new & in_prefix & (frequencies[at] > 1)])
+            others = frequencies[at] - 1
+            rarest, outside = others * (is_new & in_prefix), others * is_kept[at]
+            spans = spans_before[lot + self.width - 1] - spans_before[lot] + ~is_kept[lot]
+            by_outside = (spans == 1) & (outside.sum(axis=1) <= rarest.sum(axis=1))
+            found.append((at << 32 | lot[:, None])[np.where(by_outside[:, None], outside, rarest) > 0])
         cells = np.sort(np.concatenate(found))
         runs = run_offsets(cells - np.arange(len(cells)))
         centre, first, last = cells[runs[:-1]] >> 32, cells[runs[:-1]] & 0xFFFFFFFF, cells[runs[1:] - 1] & 0xFFFFFFFF
@@ -152,20 +160,24 @@ class PassageSearch:
         order = np.argsort(x << 32 | y)
         x, y, similarity = x[order], y[order], similarity[order]
 
-        # Overlapping sequences make one passage, less the tokens at its ends that the source lacks.
-        runs = run_offsets(np.cumsum(np.diff(x, prepend=0) >= self.width))
-        head, tail = runs[:-1], runs[1:] - 1
-        skipped = _is_among(own[x[head]], theirs[y[head]]).argmax(axis=1)
-        source_skipped = (theirs[y[head]] == tokens[x[head] + skipped, None]).argmax(axis=1)
-        dropped = _is_among(own[x[tail]], theirs[y[tail]])[:, ::-1].argmax(axis=1)
+        skipped, dropped = np.zeros((2, len(x)), np.int64)
+        inexact = np.flatnonzero(similarity < 1)
+        for lot in np.array_split(inexact, len(inexact) // SEQUENCES_AT_ONCE + 1):
+            left, right = own[x[lot]], theirs[y[lot]]
+            skipped[lot], dropped[lot] = _lacking_at_start(left, right), _lacking_at_start(left[:, ::-1], right)
+
+        # Overlapping sequences make one passage, less the tokens at its ends that none of them finds in its source.
+        runs = run_offsets(np.cumsum(np.diff(x, prepend=0) >= self.width))[:-1]
+        head = np.argsort(x + skipped, kind="stable")[runs]
+        source_skipped = (theirs[y[head]] == tokens[x[head] + skipped[head], None]).argmax(axis=1)
         pair = np.searchsorted(offsets, x[head], "right") - 1
         return [
             *(pairs[name].take(pair) for name in ("node", "stretch", "word")),
-            x[head] + skipped - offsets[pair],
-            x[tail] + self.width - dropped - offsets[pair],
+            x[head] + skipped[head] - offsets[pair],
+            np.maximum.reduceat(x + self.width - dropped, runs) - offsets[pair],
             pairs["source"].take(pair),
             pairs["source_word"].to_numpy()[pair] + y[head] + source_skipped - source_offsets[pair],
-            np.maximum.reduceat(similarity, head),
+            np.maximum.reduceat(similarity, runs),
         ]
 
     def _stretches(self, shard: Shard, is_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -267,5 +279,10 @@ def _covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (values[:, :, None] == others[:, None, :]).any(axis=2)
+def _lacking_at_start(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, how many values come before the first that is among the others."""
+    counts, rows = np.zeros(len(values), np.int64), np.arange(len(values))
+    for column in values.T:
+        rows = rows[(others[rows] != column[rows, None]).all(axis=1)]
+        counts[rows] += 1
+    return counts

@@ -4,12 +4,11 @@ Under each of several hash functions, all sequences in a compact window share on
 are joined by signature, sequences that lie in enough joined windows are candidates, and those are verified.
 
 A passage that many documents share is not paired all with all. Its windows first meet only the earliest holder of
-their signature, and those that this leaves unexplained the first few. What then remains meets every earlier place
-that holds one of its rarest tokens, as every near duplicate must.
+their signature. A sequence is settled once all its words are removed. The others are looked up by tokens of which a
+source must hold one: at their earliest holder, then at the first few, and then at every earlier place.
 """
 
 from dataclasses import replace
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -105,28 +104,25 @@ def _searched_texts(docs: DataFrame, search: PassageSearch) -> DataFrame:
 def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     stretches = texts.select("ordinal", "node", F.inline("stretches"))
     windows = texts.select("ordinal", "node", F.inline("windows"))
-    unexplained, found = windows, []
-    for most_holders in HOLDERS_PER_ATTEMPT:
-        holders = _sharing_signatures(windows, unexplained, folder) if found else windows
-        holders = stored(_first_holders(holders.where("is_widest"), most_holders), "holders", folder)
-        matches = stored(_matches(unexplained, holders), "matches", folder)
-        found.append(stored(_verified(matches, stretches, search), "verified", folder))
-        explained = stored(_explained_starts(reduce(DataFrame.union, found), search), "explained", folder)
-        spans = broadcast_if_few(explained.withColumnRenamed("stretch", "explained"), explained.count())
-        is_inside = F.expr("stretch = explained AND start <= first AND last < end")
-        left = matches.where("rank = 1").join(spans, is_inside, "anti")
-        unexplained = stored(left.select("signature", *WINDOW), "unexplained", folder)
-        if unexplained.isEmpty():
+    holders = stored(_first_holders(windows.where("is_widest"), 1), "holders", folder)
+    unfinished = stored(_matches(windows, holders), "matches", folder)
+    found = stored(_verified(unfinished, stretches, search), "verified", folder)
+    for most_holders in (*HOLDERS_PER_ATTEMPT, None):
+        probes = stored(_probes(unfinished, found, stretches, search, folder), "probes", folder)
+        if probes.isEmpty():
             break
-    else:
-        matches = _rare_token_matches(unexplained, explained, stretches, search, folder)
-        found.append(stored(_verified(matches, stretches, replace(search, enough_hashes=1)), "verified", folder))
-    return reduce(DataFrame.union, found)
+        holders = _token_holders(probes, stretches, most_holders, search, folder)
+        matches = stored(_matches(probes, holders), "matches", folder)
+        found = found.union(stored(_verified(matches, stretches, replace(search, enough_hashes=1)), "verified", folder))
+        # A probe that did not reach the last holder allowed has met all earlier ones.
+        if most_holders is None or (unfinished := matches.where(F.col("rank") == most_holders)).isEmpty():
+            break
+    return found
 
 
 def _first_holders(windows: DataFrame, most: int) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a frequent signature burdens no task."""
-    rank = F.row_number().over(Window.partitionBy("signature").orderBy("ordinal", "stretch"))
+    rank = F.row_number().over(Window.partitionBy("signature").orderBy("ordinal", "node", "stretch", "centre"))
     first = windows.withColumn("rank", rank).where(F.col("rank") <= most)
     return first.select("signature", F.struct(*WINDOW).alias("holder"), "rank")
 
@@ -142,19 +138,31 @@ def _matches(windows: DataFrame, holders: DataFrame) -> DataFrame:
     return joined.where("(holder.ordinal, holder.node) < (ordinal, node)")
 
 
-def _rare_token_matches(
-    unexplained: DataFrame, explained: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str
+def _probes(
+    windows: DataFrame, found: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str
+) -> DataFrame:
+    """The probes for the sequences of `windows` that keep a word after the passages `found` are removed."""
+    removed = stored(_removed_tokens(found, search), "removed", folder)
+    spans = broadcast_if_few(removed.withColumnRenamed("stretch", "owner"), removed.count())
+    is_inside = F.expr(f"stretch = owner AND start <= first AND last + {search.width} <= end")
+    left = windows.join(spans, is_inside, "anti")
+    starts = left.groupBy("stretch").agg(F.expr("collect_set(struct(first, last + 1 AS end)) AS open"))
+    closed = removed.groupBy("stretch").agg(F.expr("collect_list(struct(start, end)) AS removed"))
+    starts = starts.join(closed, "stretch", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    asked = stretches.join(starts, "stretch")
+    return map_each_batch(asked, search.probes, PROBES, sized_by="tokens", most=TOKENS_AT_ONCE)
+
+
+def _token_holders(
+    probes: DataFrame, stretches: DataFrame, most: int | None, search: PassageSearch, folder: str
 ) -> DataFrame:
-    spans = unexplained.groupBy("stretch").agg(F.expr("collect_list(struct(first, last + 1 AS end)) AS open"))
-    closed = explained.groupBy("stretch").agg(F.expr("collect_list(struct(start, end)) AS explained"))
-    spans = spans.join(closed, "stretch", "left").withColumn("explained", F.coalesce("explained", F.array()))
-    asked = stretches.join(spans, "stretch")
-    probes = map_each_batch(asked, search.probes, PROBES, sized_by="tokens", most=TOKENS_AT_ONCE)
-    probes = stored(probes, "probes", folder)
+    """The first `most` places, or all, of each token that is probed."""
     tokens = stretches.selectExpr("ordinal", "node", "stretch", "posexplode(tokens) AS (centre, signature)")
     tokens = tokens.withColumns({"first": F.col("centre") - search.width + 1, "last": F.col("centre")})
-    holders = _sharing_signatures(tokens, probes, folder).select("signature", F.struct(*WINDOW).alias("holder"))
-    return stored(_matches(probes, holders), "matches", folder)
+    tokens = _sharing_signatures(tokens, probes, folder)
+    if most is None:
+        return tokens.select("signature", F.struct(*WINDOW).alias("holder"))
+    return stored(_first_holders(tokens, most), "holders", folder)
 
 
 def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -167,7 +175,8 @@ def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -
     return map_each_batch(both, search.verify, VERIFIED, sized_by="tokens", most=TOKENS_AT_ONCE)
 
 
-def _explained_starts(passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per stretch, the spans of the starts whose sequence overlaps one of the passages."""
-    touching = passages.select("stretch", (F.col("start") - search.width + 1).alias("start"), "end")
-    return merged_spans(touching, ["stretch"])
+def _removed_tokens(passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per stretch, the spans of the tokens that lose all their words to the passages."""
+    overhang = search.shingle_words - 1
+    in_words = passages.select("stretch", "start", (F.col("end") + overhang).alias("end"))
+    return merged_spans(in_words, ["stretch"]).withColumn("end", F.col("end") - overhang)
