@@ -26,18 +26,18 @@ def near_duplicate_starts(texts: list[str | None]) -> list[set[int]]:
 
 
 def has_partner(window: list[int], holders: dict, sequences: list) -> bool:
-    """A partner lacks at most five shingles, so it holds one of any six."""
-    if sum(shingle in holders for shingle in window) < 41:
+    """A partner lacks at most a fifth of the distinct shingles, so it holds one of any more than that."""
+    own = set(window)
+    may_lack = len(own) // 5
+    if sum(shingle not in holders for shingle in own) > may_lack:
         return False
-    texts = {text for shingle in set(window[:6]) for text in holders.get(shingle, [])}
+    texts = {text for shingle in list(own)[: may_lack + 1] for text in holders.get(shingle, [])}
     others = (sequences[text][at : at + 46] for text in sorted(texts) for at in range(len(sequences[text]) - 45))
-    own = set(window)
     return any(similarity(window, other) >= 0.8 for other in others if len(own.intersection(other)) > len(own) / 2)
 
 
 def similarity(one: list[int], other: list[int]) -> float:
-    bags = (Counter(one) & Counter(other)).total() / (Counter(one) | Counter(other)).total()
-    return min(bags, len(set(one) & set(other)) / len(set(one) | set(other)))
+    return len(set(one) & set(other)) / len(set(one) | set(other))
 
 
 def own_words(prefix: str, count: int) -> str:
@@ -107,6 +107,16 @@ def test_every_word_of_an_exact_repeat_goes_beside_a_common_passage(spark):
         seen.update(runs)
 
 
+def test_how_often_a_shingle_repeats_makes_no_difference(spark):
+    texts = ["a " * 10 + "b " * 40, "a " * 40 + "b " * 10]
+    # The source has only 38 distinct shingles, all among the 46 of the later text.
+    start = own_words("w", 37) + " x" * 5
+    texts += [start + " x" * 8, f"{start} {own_words('z', 8)}"]
+    found = by_id(repeated_passages(numbered(spark, texts)))
+    assert [tuple(passage) for passage in found[1].passages] == [(0, 50, 0, 0, 1.0)]
+    assert [tuple(passage) for passage in found[3].passages] == [(0, 42, 2, 0, 38 / 46)]
+
+
 def test_cutting_keeps_the_first_and_drops_emptied_documents(spark):
     passage = own_words("é", 55)
     rows = [(1, passage), (1, passage), (2, f"Before {passage}\nafter"), (3, f" {passage} "), (None, passage)]

@@ -21,7 +21,8 @@ from tickloom.llm.shingles import SHARD_BYTES, Shard
 
 TEXTS = (
     "node long, text_sha256 string, ordinal long, n_words long,"
-    " stretches array<struct<stretch: long, word: long, tokens: array<long>, frequencies: array<int>>>,"
+    " stretches array<struct<stretch: long, word: long, tokens: array<long>, frequencies: array<int>,"
+    " repeats: boolean>>,"
     " windows array<struct<signature: long, stretch: long, centre: int, first: int, last: int, is_widest: boolean>>"
 )
 PROBES = "signature long, ordinal long, node long, stretch long, centre int, first int, last int"
@@ -38,7 +39,7 @@ UNSCRAMBLE = pow(SCRAMBLE, -1, 2**32)
 class PassageSearch:
     """Two runs of `words` words are near duplicates if their shingles have a Jaccard similarity of `percent`.
 
-    That must hold for the sets of shingles, which is what min-hashes estimate, and also with repeats counted.
+    The shingles count as sets, which is what min-hashes estimate: how often one repeats makes no difference.
 
     Pairs in which `enough_hashes` of the `hashes` min-hashes agree are verified first. Those in which none agrees
     are never seen: with the defaults, three in a million at a similarity of 0.8, and no equal pair. Runs are
@@ -61,19 +62,15 @@ class PassageSearch:
         """The tokens, that is shingles, in a sequence."""
         return self.words - self.shingle_words + 1
 
-    @property
-    def least_overlap(self) -> int:
-        return -(-2 * self.width * self.percent // (100 + self.percent))
-
     @property
     def slack(self) -> int:
-        """How many of a sequence's tokens a near duplicate can lack."""
-        return self.width - self.least_overlap
+        """How many of a sequence's distinct tokens a near duplicate can lack."""
+        return self.width * (100 - self.percent) // 100
 
     def index(self, shard: Shard, frequencies: np.ndarray) -> list:
         """The `TEXTS` of a shard. Only stretches whose tokens mostly occur in other texts can hold a near duplicate."""
         is_shared = frequencies[shard.sequence] > 1
-        starts, ends = self._stretches(shard, is_shared)
+        starts, ends, repeats = self._stretches(shard, is_shared)
         text = np.searchsorted(shard.offsets, starts, "right") - 1
         inside, offsets = ranges(starts, ends - starts), offsets_of(ends - starts)
         tokens, stretch_ids = shard.hashes[shard.sequence[inside]], shard.new_ids(len(text))
@@ -96,6 +93,7 @@ class PassageSearch:
             word=starts - shard.offsets[text],
             tokens=as_lists(tokens.view(np.int64), offsets),
             frequencies=as_lists(frequencies[shard.sequence[inside]], offsets),
+            repeats=repeats,
         )
         each_text = np.arange(len(shard.texts) + 1)
         return [
@@ -112,6 +110,9 @@ class PassageSearch:
 
         A near duplicate can lack only a few of a sequence's tokens, so it holds one of the rarest. To add words to
         the only removed span in a sequence, it must also hold a token outside that span. The rarer choice is probed.
+
+        A source that lacks many tokens is only similar enough if it has few distinct ones. Probes that only such
+        a source can answer have the token's bits inverted, and meet only the stretches with `repeats`.
         """
         tokens, offsets = flat_values(stretches["tokens"])
         frequencies = flat_values(stretches["frequencies"])[0]
@@ -124,19 +125,24 @@ class PassageSearch:
         for lot in np.array_split(starts, len(starts) // SEQUENCES_AT_ONCE + 1):
             at = rarest_first[np.sort(ranks[lot], axis=1)]
             is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
-            may_lack = is_new.sum(axis=1, keepdims=True) * (100 - self.percent) // 100
-            in_prefix = (is_new.cumsum(axis=1) <= may_lack + 1) & (np.arange(self.width) <= self.slack)
-            others = frequencies[at] - 1
-            rarest, outside = others * (is_new & in_prefix), others * is_kept[at]
+            distinct, others = is_new.sum(axis=1, keepdims=True), frequencies[at] - 1
+            # The most tokens that a source shares if it lacks all rarer ones, or just those that no other text has.
+            overlap = distinct - is_new.cumsum(axis=1) + 1
+            shared = (is_new & (others > 0)).sum(axis=1, keepdims=True)
+            rarest, outside = others * (is_new & (100 * overlap >= self.percent * distinct)), others * is_kept[at]
             spans = spans_before[lot + self.width - 1] - spans_before[lot] + ~is_kept[lot]
-            by_outside = (spans == 1) & (outside.sum(axis=1) <= rarest.sum(axis=1))
-            found.append((at << 32 | lot[:, None])[np.where(by_outside[:, None], outside, rarest) > 0])
+            by_outside = ((spans == 1) & (outside.sum(axis=1) <= rarest.sum(axis=1)))[:, None]
+            overlap = np.where(by_outside, shared, overlap)
+            needs_repeats = 100 * overlap < self.percent * (distinct + self.width - overlap)
+            found.append(((2 * at + needs_repeats) << 32 | lot[:, None])[np.where(by_outside, outside, rarest) > 0])
         cells = np.sort(np.concatenate(found))
         runs = run_offsets(cells - np.arange(len(cells)))
-        centre, first, last = cells[runs[:-1]] >> 32, cells[runs[:-1]] & 0xFFFFFFFF, cells[runs[1:] - 1] & 0xFFFFFFFF
+        centre, needs_repeats = np.divmod(cells[runs[:-1]] >> 32, 2)
+        first, last = cells[runs[:-1]] & 0xFFFFFFFF, cells[runs[1:] - 1] & 0xFFFFFFFF
         own = np.searchsorted(offsets, centre, "right") - 1
         owners = (stretches[name].take(own) for name in ("ordinal", "node", "stretch"))
-        return [tokens[centre], *owners, *(place - offsets[own] for place in (centre, first, last))]
+        signature = np.where(needs_repeats, ~tokens[centre], tokens[centre])
+        return [signature, *owners, *(place - offsets[own] for place in (centre, first, last))]
 
     def verify(self, pairs: pa.RecordBatch) -> list:
         """The `VERIFIED` passages of pairs of a stretch and an earlier source, as spans of the stretch's tokens."""
@@ -180,16 +186,15 @@ class PassageSearch:
             np.maximum.reduceat(similarity, runs),
         ]
 
-    def _stretches(self, shard: Shard, is_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unions of overlapping sequences that have enough shared tokens."""
+    def _stretches(self, shard: Shard, is_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unions of overlapping sequences that have enough shared tokens, and whether one of them repeats any."""
         text = row_numbers(shard.offsets)
         fits = (np.arange(len(text)) + self.width <= shard.offsets[text + 1]) & (shard.word_counts >= self.words)[text]
-        shared_before, starts = offsets_of(is_shared), np.flatnonzero(fits)
-        starts = starts[shared_before[starts + self.width] - shared_before[starts] >= self.least_overlap]
         distinct, distinct_shared = self._distinct_tokens(shard.sequence, is_shared)
-        starts = starts[100 * distinct_shared[starts] >= self.percent * distinct[starts]]
+        starts = np.flatnonzero(fits & (100 * distinct_shared >= self.percent * distinct))
         runs = run_offsets(np.cumsum(np.diff(starts, prepend=0) >= self.width))
-        return starts[runs[:-1]], starts[runs[1:] - 1] + self.width
+        repeats = np.minimum.reduceat(distinct[starts], runs[:-1]) < self.width
+        return starts[runs[:-1]], starts[runs[1:] - 1] + self.width, repeats
 
     def _distinct_tokens(self, sequence: np.ndarray, is_shared: np.ndarray) -> list[np.ndarray]:
         """For the sequence at each start, how many distinct tokens it has, and how many distinct shared ones."""
@@ -247,12 +252,10 @@ def compact_windows(keys: np.ndarray, offsets: np.ndarray, width: int) -> np.nda
 
 
 def similarities(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, the Jaccard similarity of the hashes as sets or as bags, whichever is lower."""
+    """Row by row, the Jaccard similarity of the hashes as sets."""
     result = np.ones(len(left))
     differing = np.flatnonzero((left != right).any(axis=1))
-    left, right = np.sort(left[differing], axis=1), np.sort(right[differing], axis=1)
-    bags = _jaccard(_made_distinct(left), _made_distinct(right))
-    result[differing] = np.minimum(_jaccard(left, right), bags)
+    result[differing] = _jaccard(np.sort(left[differing], axis=1), np.sort(right[differing], axis=1))
     return result
 
 
@@ -263,13 +266,6 @@ def _jaccard(*sorted_rows: np.ndarray) -> np.ndarray:
     return (sum(sizes) - union) / union
 
 
-def _made_distinct(hashes: np.ndarray) -> np.ndarray:
-    """Add to each hash the number of its copies before it in its sorted row."""
-    columns = np.arange(hashes.shape[1])
-    first_copy = np.maximum.accumulate(np.where(hashes != np.roll(hashes, 1, axis=1), columns, 0), axis=1)
-    return hashes + columns - first_copy
-
-
 def _covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Marks the positions that lie in one of their row's spans."""
     row = spans.value_parent_indices().to_numpy()

@@ -157,7 +157,8 @@ def _token_holders(
     probes: DataFrame, stretches: DataFrame, most: int | None, search: PassageSearch, folder: str
 ) -> DataFrame:
     """The first `most` places, or all, of each token that is probed."""
-    tokens = stretches.selectExpr("ordinal", "node", "stretch", "posexplode(tokens) AS (centre, signature)")
+    tokens = stretches.selectExpr("ordinal", "node", "stretch", "repeats", "posexplode(tokens) AS (centre, signature)")
+    tokens = tokens.union(tokens.where("repeats").withColumn("signature", F.bitwise_not("signature")))
     tokens = tokens.withColumns({"first": F.col("centre") - search.width + 1, "last": F.col("centre")})
     tokens = _sharing_signatures(tokens, probes, folder)
     if most is None:
@@ -169,7 +170,7 @@ def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -
     match = F.expr("struct(first, last, holder.centre - centre AS shift, holder.first AS low, holder.last AS high)")
     by_pair = matches.groupBy("stretch", F.col("holder.stretch").alias("other"))
     pairs = by_pair.agg(F.collect_list(match).alias("matches"))
-    own = stretches.drop("frequencies")
+    own = stretches.drop("frequencies", "repeats")
     sources = stretches.selectExpr("stretch other", "ordinal source", "word source_word", "tokens source_tokens")
     both = pairs.where(F.size("matches") >= search.enough_hashes).join(own, "stretch").join(sources, "other")
     return map_each_batch(both, search.verify, VERIFIED, sized_by="tokens", most=TOKENS_AT_ONCE)
