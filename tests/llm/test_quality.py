@@ -1,3 +1,4 @@
+import base64
 import random
 
 import numpy as np
@@ -97,6 +98,15 @@ def test_the_weak_scorer_carries_over_to_new_texts_whatever_the_partitions(spark
     assert values(judged.where("NOT kept"), "doc_id") == list(range(204, 307, 6))
 
 
+def test_short_texts_are_judged_by_their_characters(spark, sample):
+    # The corrupted texts, the encoded blob and the address are made up for this test.
+    blob = base64.b64encode(random.Random(5).randbytes(900)).decode()
+    bad = ["Kalo*** mine$$$ and&&& ruta###", "Kalo | mine | ruta. |", "#*$%&" * 200, blob]
+    good = ["This.", "Kalo, the mine.", "A.\nAll rights reserved.", "Kalo mine. 192.0.2.111", "漢字だけの文。" * 40]
+    judged = classify_quality(numbered(spark, bad + good), fit_weak_scorer(sample[0]))
+    assert values(judged, "kept", order=["doc_id"]) == [False] * len(bad) + [True] * len(good)
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     chance = random.Random(4)
     docs = numbered(spark, [prose(chance, chance.choice([1, 9, 60, 2000])) for _ in range(80)])

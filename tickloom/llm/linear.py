@@ -35,15 +35,10 @@ SHAPES[ord("0") : ord("9") + 1] = ord("0")
 
 @dataclass(frozen=True)
 class HashedScorer:
-    """The probability of label 1 is the logistic function of `weights` times the features, plus `bias`.
-
-    A text of fewer than `least_words` is not judged and gets `prior`.
-    """
+    """The probability of label 1 is the logistic function of `weights` times the features, plus `bias`."""
 
     weights: np.ndarray
     bias: float
-    least_words: int = 1
-    prior: float = 0.5
 
     def margins(self, words: Words) -> np.ndarray:
         margins = np.full(len(words.counts), self.bias)
@@ -53,8 +48,7 @@ class HashedScorer:
 
     def probabilities(self, words: Words) -> np.ndarray:
         """A text without words scores 0."""
-        unjudged = [words.counts == 0, words.counts < self.least_words]
-        return np.select(unjudged, [0.0, self.prior], logistic(self.margins(words)))
+        return np.where(words.counts == 0, 0.0, logistic(self.margins(words)))
 
     def score(self, text: Column) -> Column:
         """`probabilities` for a column of texts that are not null."""

@@ -6,14 +6,14 @@ scorer, which carries the heuristics over to texts that they miss.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import run_offsets
+from tickloom.llm.arrays import as_binaries, ranges, run_offsets
 from tickloom.llm.batches import map_each_batch
 from tickloom.llm.corpus import text_or_empty, texts_of, uniform
 from tickloom.llm.linear import SHAPES, HashedScorer, fit_scorer, logistic
@@ -23,6 +23,7 @@ from tickloom.llm.words import Words, byte_class
 BAD, GOOD, ABSTAIN = range(3)
 MOST_LABELLERS = 12
 LEAST_WORDS_TO_VOTE = 8
+BYTES_PER_WORD = 8
 EM_STEPS = 200
 
 # Votes of bad and good that each labeller is taken to have cast beforehand, on bad and on good documents.
@@ -34,16 +35,21 @@ PUNCTUATION = byte_class(bytes(byte for byte in range(33, 127) if not chr(byte).
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good where `measure` is at most `good_up_to`, bad from `bad_from` on, and abstains in between."""
+    """Votes good where `measure` is at most `good_up_to`, bad from `bad_from` on, and abstains in between.
+
+    Only those that go `by_characters` vote on a text of fewer than `LEAST_WORDS_TO_VOTE` words.
+    """
 
     name: str
     measure: Callable[[Words], np.ndarray]
     good_up_to: float
     bad_from: float
+    by_characters: bool = False
 
     def votes(self, words: Words) -> np.ndarray:
         value = self.measure(words)
-        cases = [words.counts < LEAST_WORDS_TO_VOTE, value >= self.bad_from, value <= self.good_up_to]
+        least_words = 1 if self.by_characters else LEAST_WORDS_TO_VOTE
+        cases = [words.counts < least_words, value >= self.bad_from, value <= self.good_up_to]
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
@@ -51,16 +57,28 @@ def _per_word(words: Words, counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(words.counts, 1)
 
 
+def _bytes_per_word(words: Words, is_counted: np.ndarray) -> np.ndarray:
+    """A text of few words counts by its length, and never as so short that a single full stop is a fault."""
+    by_length = np.maximum(np.diff(words.byte_offsets) / BYTES_PER_WORD, LEAST_WORDS_TO_VOTE)
+    return words.count_bytes(is_counted) / np.where(words.counts < LEAST_WORDS_TO_VOTE, by_length, words.counts)
+
+
 def _symbols(words: Words) -> np.ndarray:
-    return _per_word(words, words.count_bytes(SYMBOLS.take(words.data)))
+    return _bytes_per_word(words, SYMBOLS.take(words.data))
 
 
 def _punctuation(words: Words) -> np.ndarray:
-    return _per_word(words, words.count_bytes(PUNCTUATION.take(words.data)))
+    """In a text of few words, marks beside a digit do not count: one date or phone number would condemn it."""
+    is_mark = PUNCTUATION.take(words.data)
+    lengths = np.diff(words.byte_offsets) * (words.counts < LEAST_WORDS_TO_VOTE)
+    at = ranges(words.byte_offsets[:-1], np.maximum(lengths - 1, 0))
+    for mark, neighbour in ((at, at + 1), (at + 1, at)):
+        is_mark[mark] &= SHAPES[words.data[neighbour]] != ord("0")
+    return _bytes_per_word(words, is_mark)
 
 
 def _capitals(words: Words) -> np.ndarray:
-    return _per_word(words, words.count_bytes(words.data - ord("A") < 26))
+    return _bytes_per_word(words, words.data - ord("A") < 26)
 
 
 def _odd_endings(words: Words) -> np.ndarray:
@@ -86,9 +104,9 @@ def _monotony(words: Words) -> np.ndarray:
 
 
 LABELLERS = (
-    Labeller("symbols", _symbols, 0.05, 0.25),
-    Labeller("punctuation", _punctuation, 0.35, 0.5),
-    Labeller("capitals", _capitals, 0.6, 1.5),
+    Labeller("symbols", _symbols, 0.05, 0.25, by_characters=True),
+    Labeller("punctuation", _punctuation, 0.35, 0.5, by_characters=True),
+    Labeller("capitals", _capitals, 0.6, 1.5, by_characters=True),
     Labeller("odd endings", _odd_endings, 0.3, 0.45),
     Labeller("repeated phrases", _repeated_phrases, 0.3, 0.7),
     Labeller("stutters", _stutters, 0.1, 0.3),
@@ -100,7 +118,7 @@ LABELLERS = (
 class LabelModel:
     """`vote_chances[labeller, label, vote]` is how likely a vote is on a document with that label.
 
-    An abstention is no evidence. Otherwise short texts, on which all labellers abstain, would form a class.
+    An abstention is no evidence. Otherwise short texts, on which most labellers abstain, would form a class.
     """
 
     good_share: float
@@ -121,9 +139,17 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the chance that its document is good."""
-        evidence = np.log(self.vote_chances[:, GOOD] / self.vote_chances[:, BAD])
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return logistic(prior + (evidence * (votes[:, :, None] == [BAD, GOOD])).sum(axis=(1, 2)))
+        return logistic(self.prior_margin + self.evidence(votes))
+
+    def evidence(self, votes: np.ndarray) -> np.ndarray:
+        """What each row of votes adds to the log odds that its document is good."""
+        per_vote = np.log(self.vote_chances[:, GOOD] / self.vote_chances[:, BAD])
+        return (per_vote * (votes[:, :, None] == [BAD, GOOD])).sum(axis=(1, 2))
+
+    @property
+    def prior_margin(self) -> float:
+        """The log odds that a document without votes is good."""
+        return np.log(self.good_share / (1 - self.good_share))
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -132,6 +158,23 @@ class LabelModel:
         return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
 
+@dataclass(frozen=True)
+class WeakScorer(HashedScorer):
+    """The features of a few words say little, so the votes on such a text are added. With none it gets the prior."""
+
+    model: LabelModel
+    labellers: Sequence[Labeller]
+
+    def margins(self, words: Words) -> np.ndarray:
+        margins = super().margins(words)
+        short = np.flatnonzero((words.counts > 0) & (words.counts < LEAST_WORDS_TO_VOTE))
+        if len(short):
+            votes = _votes(as_binaries(words.data, words.byte_offsets).take(short), self.labellers)
+            judged = margins[short] + self.model.evidence(votes)
+            margins[short] = np.where((votes != ABSTAIN).any(axis=1), judged, self.model.prior_margin)
+        return margins
+
+
 def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> tuple[LabelModel, int]:
     """The model of the votes on all documents, and their number. Only the counts of vote patterns are collected."""
     if not 1 <= len(labellers) <= MOST_LABELLERS:
@@ -139,7 +182,7 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
     shape = (3,) * len(labellers)
 
     def count_patterns(batch: pa.RecordBatch) -> tuple:
-        return np.unique(np.ravel_multi_index(_votes(batch, labellers).T, shape), return_counts=True)
+        return np.unique(np.ravel_multi_index(_votes(batch["text"], labellers).T, shape), return_counts=True)
 
     counted = map_each_batch(texts_of(docs).select("text"), count_patterns, "pattern long, documents long")
     table = counted.groupBy("pattern").agg(F.sum("documents").alias("documents")).toArrow().sort_by("pattern")
@@ -149,19 +192,16 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
 
 
 def fit_weak_scorer(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, most_rows: int = 8000) -> HashedScorer:
-    """Train a scorer on the posterior labels of at most `most_rows` distinct texts, chosen by hash.
-
-    Texts too short for any vote teach it nothing, so it gives them the corpus's share of good documents.
-    """
+    """Train a scorer on the posterior labels of at most `most_rows` distinct texts, chosen by hash."""
     model, documents = fit_label_model(docs, labellers)
 
     def label(batch: pa.RecordBatch) -> list:
-        return [batch["text"], model.posterior(_votes(batch, labellers))]
+        return [batch["text"], model.posterior(_votes(batch["text"], labellers))]
 
     drawn = texts_of(docs).select("text").where(uniform("text") < most_rows / max(documents, 1))
     sample = drawn.distinct().orderBy(F.xxhash64("text")).limit(most_rows)
     scorer = fit_scorer(map_each_batch(sample, label, "text string, label double"))
-    return replace(scorer, least_words=LEAST_WORDS_TO_VOTE, prior=float(model.good_share))
+    return WeakScorer(scorer.weights, scorer.bias, model, labellers)
 
 
 def classify_quality(docs: DataFrame, scorer: HashedScorer, least_score: float = 0.5) -> DataFrame:
@@ -175,6 +215,6 @@ def without_rejected(docs: DataFrame, scorer: HashedScorer, least_score: float =
     return docs.where(scorer.score(text_or_empty()) >= least_score)
 
 
-def _votes(batch: pa.RecordBatch, labellers: Sequence[Labeller]) -> np.ndarray:
-    words = Words(batch["text"])
+def _votes(texts: pa.Array, labellers: Sequence[Labeller]) -> np.ndarray:
+    words = Words(texts)
     return np.column_stack([labeller.votes(words) for labeller in labellers])
