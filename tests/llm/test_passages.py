@@ -1,13 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, junk, numbered, prose, words_of
 from tests.support import data_folder, values
-from tickloom.llm import queries
+from tickloom.llm import passages, queries
 from tickloom.llm.arrays import offsets_of
 from tickloom.llm.compact_windows import PassageSearch, compact_windows, similarities
 from tickloom.llm.passages import repeated_passages, without_passages
@@ -107,6 +109,54 @@ def test_every_word_of_an_exact_repeat_goes_beside_a_common_passage(spark):
         seen.update(runs)
 
 
+def test_a_sequence_that_many_texts_share_is_not_paired_all_with_all(spark):
+    # The earliest holders of the shingle repeat it too briefly to be a source.
+    texts = [f"u{n} s{n // 2} {'of ' * 49} t{n // 2} v{n}" for n in range(24)]
+    texts += [f"{own_words(f'b{n}x', 9)} {'of ' * 60} {own_words(f'a{n}x', 9)}" for n in range(40)]
+    found = by_id(repeated_passages(numbered(spark, texts)))
+    assert found[24].passages == []
+    assert [list(map(tuple, found[n].passages)) for n in range(25, 64)] == [[(9, 69, 24, 9, 1.0)]] * 39
+
+
+def test_texts_that_nearly_match_are_not_verified_all_with_all(spark):
+    def matches_verified(count: int) -> int:
+        texts = [f"{own_words('p', 60)} one{n} two{n} {own_words('q', 8)}" for n in range(count)]
+        texts += [f"two{n} {own_words('q', 4)}" for n in range(count)]
+        verify, counts = passages._verified, []
+
+        def counted(matches, *more):
+            counts.append(matches.count())
+            return verify(matches, *more)
+
+        with mock.patch.object(passages, "_verified", counted):
+            found = by_id(repeated_passages(numbered(spark, texts)))
+        assert [list(map(tuple, found[n].removed)) for n in range(1, count)] == [[(0, 60)]] * (count - 1)
+        return sum(counts)
+
+    assert matches_verified(200) < 5 * matches_verified(50)
+
+
+@given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 40), min_size=6, max_size=12), min_size=2, max_size=8))
+def test_every_sequence_keeps_its_earliest_source_among_the_offers(rows):
+    search, holders = PassageSearch(words=6, shingle_words=1, percent=60), Counter(t for row in rows for t in set(row))
+    records = [
+        dict.fromkeys(["ordinal", "node", "stretch"], number)
+        | {"tokens": [(token + 1) << 8 for token in row], "frequencies": [holders[token] for token in row]}
+        | {"open": [{"start": 0, "end": len(row) - 5}], "removed": []}
+        for number, row in enumerate(rows)
+    ]
+    numbers, spans = pa.list_(pa.int64()), pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    layout = pa.schema(zip(records[0], [*[pa.int64()] * 3, numbers, numbers, spans, spans]))
+    stretches = pa.RecordBatch.from_pylist(records, layout)
+    both = (search.needs(stretches), search.offers(stretches))
+    needs, offers = (set(zip(columns[0], columns[3].to_pylist())) for columns in both)
+    pairs = {(own, other) for need, own in needs for offer, other in offers if need == offer}
+    sequences = [(number, row[at : at + 6]) for number, row in enumerate(rows) for at in range(len(row) - 5)]
+    for number, own in sequences:
+        source = next(other for other, theirs in sequences if similarity(own, theirs) >= 0.6)
+        assert source == number or (number, source) in pairs
+
+
 def test_how_often_a_shingle_repeats_makes_no_difference(spark):
     texts = ["a " * 10 + "b " * 40, "a " * 40 + "b " * 10]
     # The source has only 38 distinct shingles, all among the 46 of the later text.

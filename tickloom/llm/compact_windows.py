@@ -1,5 +1,6 @@
 """Compact windows (Feng and Deng, 2021), and verifying what they point to. The work of one task in `passages`."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.arrays import (
+    ODD_CONSTANT,
     as_lists,
     as_structs,
     flat_values,
@@ -26,8 +28,12 @@ TEXTS = (
     " windows array<struct<signature: long, stretch: long, centre: int, first: int, last: int, is_widest: boolean>>"
 )
 PROBES = "signature long, ordinal long, node long, stretch long, centre int, first int, last int"
+NEEDS = "signature long, ordinal long, node long, stretch long"
+OFFERS = f"{NEEDS}, context long"
 VERIFIED = "node long, stretch long, word long, start long, end long, source long, source_word long, similarity double"
 
+OWNER = ["ordinal", "node", "stretch"]
+
 SEQUENCES_AT_ONCE = 1 << 14
 
 # Multiplying by the first scatters 32-bit positions, and by the second brings them back.
@@ -115,34 +121,79 @@ class PassageSearch:
         a source can answer have the token's bits inverted, and meet only the stretches with `repeats`.
         """
         tokens, offsets = flat_values(stretches["tokens"])
-        frequencies = flat_values(stretches["frequencies"])[0]
-        is_kept = ~_covered(stretches["removed"], offsets)
-        kept_before, spans_before = offsets_of(is_kept), offsets_of(is_kept[:-1] & ~is_kept[1:])
-        starts = np.flatnonzero(_covered(stretches["open"], offsets))
-        starts = starts[kept_before[starts + self.width] > kept_before[starts]]
-        rarest_first = np.lexsort((mix(np.arange(len(tokens)) - offsets[row_numbers(offsets)]), tokens, frequencies))
-        ranks, found = sliding_window_view(np.argsort(rarest_first), self.width), [np.zeros(0, np.int64)]
-        for lot in np.array_split(starts, len(starts) // SEQUENCES_AT_ONCE + 1):
-            at = rarest_first[np.sort(ranks[lot], axis=1)]
-            is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
-            distinct, others = is_new.sum(axis=1, keepdims=True), frequencies[at] - 1
-            # The most tokens that a source shares if it lacks all rarer ones, or just those that no other text has.
-            overlap = distinct - is_new.cumsum(axis=1) + 1
-            shared = (is_new & (others > 0)).sum(axis=1, keepdims=True)
-            rarest, outside = others * (is_new & (100 * overlap >= self.percent * distinct)), others * is_kept[at]
-            spans = spans_before[lot + self.width - 1] - spans_before[lot] + ~is_kept[lot]
-            by_outside = ((spans == 1) & (outside.sum(axis=1) <= rarest.sum(axis=1)))[:, None]
-            overlap = np.where(by_outside, shared, overlap)
+        found = [np.zeros(0, np.int64)]
+        for start, at, distinct, overlap in self._telling_tokens(stretches, by_size=False):
             needs_repeats = 100 * overlap < self.percent * (distinct + self.width - overlap)
-            found.append(((2 * at + needs_repeats) << 32 | lot[:, None])[np.where(by_outside, outside, rarest) > 0])
+            found.append((2 * at + needs_repeats) << 32 | start)
         cells = np.sort(np.concatenate(found))
         runs = run_offsets(cells - np.arange(len(cells)))
         centre, needs_repeats = np.divmod(cells[runs[:-1]] >> 32, 2)
         first, last = cells[runs[:-1]] & 0xFFFFFFFF, cells[runs[1:] - 1] & 0xFFFFFFFF
         own = np.searchsorted(offsets, centre, "right") - 1
-        owners = (stretches[name].take(own) for name in ("ordinal", "node", "stretch"))
         signature = np.where(needs_repeats, ~tokens[centre], tokens[centre])
-        return [signature, *owners, *(place - offsets[own] for place in (centre, first, last))]
+        return [signature, *_owners(stretches, own), *(place - offsets[own] for place in (centre, first, last))]
+
+    def places(self, stretches: pa.RecordBatch, most: int | None) -> list:
+        """Where probes can be answered, shaped like `PROBES`: the batch's first `most` places of each token.
+
+        Without a limit these are all places but those whose sequences all occur earlier in the same stretch.
+        """
+        stretches = _earliest_first(stretches)
+        tokens, offsets = flat_values(stretches["tokens"])
+        rows, at = row_numbers(offsets), np.arange(len(tokens))
+        if most is None:
+            new_before = offsets_of(self._new_sequences(tokens, offsets) != 0)
+            at = at[new_before[at + 1] > new_before[np.maximum(at - self.width + 1, 0)]]
+        repeating = at[stretches["repeats"].to_numpy(zero_copy_only=False)[rows[at]]]
+        signature, at = np.append(tokens[at], ~tokens[repeating]), np.append(at, repeating)
+        if most is not None:
+            order = np.argsort(signature, kind="stable")
+            runs = run_offsets(signature[order])
+            first = order[ranges(runs[:-1], np.minimum(np.diff(runs), most))]
+            signature, at = signature[first], at[first]
+        centre = at - offsets[rows[at]]
+        return [signature, *_owners(stretches, rows[at]), centre, centre - self.width + 1, centre]
+
+    def needs(self, stretches: pa.RecordBatch) -> list:
+        """`NEEDS`: every source that the stretch's probes can verify is among the `offers` of one of these.
+
+        A signature stands for a token in a sequence of a certain size, that is number of distinct tokens.
+        """
+        tokens, offsets = flat_values(stretches["tokens"])
+        found = [np.zeros(0, np.int64)]
+        for _, at, distinct, overlap in self._telling_tokens(stretches, by_size=True):
+            least = -(-self.percent * distinct // 100)
+            most = np.minimum(100 * overlap // self.percent + overlap - distinct, self.width)
+            found.append(sorted_distinct(ranges(at << 32 | least, np.maximum(most - least + 1, 0))))
+        at, size = np.divmod(np.concatenate(found), 1 << 32)
+        return [tokens[at] ^ size, *_owners(stretches, row_numbers(offsets)[at])]
+
+    def offers(self, stretches: pa.RecordBatch) -> list:
+        """`OFFERS`: each shared token with each size of the sequences around it, once per `context` in the batch.
+
+        The context is a hash of the sequences of that size, in which tokens that no other text has count only by
+        where they repeat. Places with the same context are thus equally good sources for any other text.
+        """
+        stretches = _earliest_first(stretches)
+        tokens, offsets = flat_values(stretches["tokens"])
+        rows, is_shared = row_numbers(offsets), flat_values(stretches["frequencies"])[0] > 1
+        at, low, high = np.arange(len(tokens)), offsets[rows], offsets[rows + 1] - self.width
+        sequence = np.unique(tokens, return_inverse=True)[1]
+        gaps, sizes = self._gaps(sequence), self._distinct_tokens(sequence, is_shared)[0]
+        masked = np.where(is_shared, tokens, np.where(gaps <= at - low, gaps, self.width))
+        by_size = np.sort(sizes << 32 | at)
+        sums = np.append(np.uint64(0), np.cumsum(self._new_sequences(masked, offsets)[by_size & 0xFFFFFFFF]))
+
+        # From one start to the next a size changes by at most one, so all between the extremes occur.
+        first, end = np.maximum(at - self.width + 1, low), np.minimum(at, high) + 1
+        edges = np.column_stack([first, end])[is_shared].ravel()
+        least, most = (extreme.reduceat(np.append(sizes, 0), edges)[::2] for extreme in (np.minimum, np.maximum))
+        at, size = np.divmod(ranges(at[is_shared] << 32 | least, most - least + 1), 1 << 32)
+        before, after = (sums[np.searchsorted(by_size, size << 32 | edge[at])] for edge in (first, end))
+        signature, context = tokens[at] ^ size, (after - before).view(np.int64)
+        kept = np.unique(signature ^ context, return_index=True)[1]
+        kept = kept[context[kept] != 0]
+        return [signature[kept], *_owners(stretches, rows[at[kept]]), context[kept]]
 
     def verify(self, pairs: pa.RecordBatch) -> list:
         """The `VERIFIED` passages of pairs of a stretch and an earlier source, as spans of the stretch's tokens."""
@@ -199,15 +250,60 @@ class PassageSearch:
     def _distinct_tokens(self, sequence: np.ndarray, is_shared: np.ndarray) -> list[np.ndarray]:
         """For the sequence at each start, how many distinct tokens it has, and how many distinct shared ones."""
         at = np.arange(len(sequence))
-        ordered = np.sort(sequence << 32 | at)
         # A token counts for the starts from which it is the first of its kind.
-        first_start = at + 1
-        first_start[ordered & 0xFFFFFFFF] -= np.minimum(np.diff(ordered, prepend=-self.width), self.width)
+        first_start = at + 1 - self._gaps(sequence)
         return [
             np.cumsum(np.bincount(np.maximum(first_start[wanted], 0), minlength=len(at)) - wanted) + wanted
             for wanted in (np.ones(len(at), bool), is_shared)
         ]
 
+    def _gaps(self, sequence: np.ndarray) -> np.ndarray:
+        """How far back each token last occurred, up to `width`."""
+        ordered, gaps = np.sort(sequence << 32 | np.arange(len(sequence))), np.zeros(len(sequence), np.int64)
+        gaps[ordered & 0xFFFFFFFF] = np.minimum(np.diff(ordered, prepend=-self.width), self.width)
+        return gaps
+
+    def _new_sequences(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A rolling hash of the sequence at each start, or 0 if none fits or its stretch has had it before."""
+        at, rows = np.arange(len(tokens)), row_numbers(offsets)
+        factors = (int(ODD_CONSTANT), pow(int(ODD_CONSTANT), -1, 2**64))
+        powers, inverses = (np.cumprod(np.full(len(tokens), factor, np.uint64)) for factor in factors)
+        sums = np.append(np.uint64(0), np.cumsum(mix(tokens) * powers))
+        rolling = (sums[np.minimum(at + self.width, len(tokens))] - sums[at]) * inverses
+        # The sequences at a stretch's ends are also compared where they do not line up, so they count apart.
+        last = offsets[rows + 1] - self.width
+        hashes, is_new = mix(rolling ^ mix(2 * (at == offsets[rows]) + (at == last))), np.zeros(len(tokens), bool)
+        is_new[np.unique(hashes ^ mix(rows), return_index=True)[1]] = True
+        return hashes * (is_new & (at <= last))
+
+    def _telling_tokens(self, stretches: pa.RecordBatch, by_size: bool) -> Iterator[list[np.ndarray]]:
+        """For the open sequences, the tokens of which a source must hold one.
+
+        Each comes as the sequence's start, its own position, the sequence's size, and the most tokens that such a
+        source shares. Where sources are looked up `by_size`, a token that only a smaller one can answer costs nothing.
+        """
+        tokens, offsets = flat_values(stretches["tokens"])
+        frequencies = flat_values(stretches["frequencies"])[0]
+        is_kept = ~_covered(stretches["removed"], offsets)
+        kept_before, spans_before = offsets_of(is_kept), offsets_of(is_kept[:-1] & ~is_kept[1:])
+        starts = np.flatnonzero(_covered(stretches["open"], offsets))
+        starts = starts[kept_before[starts + self.width] > kept_before[starts]]
+        rarest_first = np.lexsort((mix(np.arange(len(tokens)) - offsets[row_numbers(offsets)]), tokens, frequencies))
+        ranks = sliding_window_view(np.argsort(rarest_first), self.width)
+        for lot in np.array_split(starts, len(starts) // SEQUENCES_AT_ONCE + 1):
+            at = rarest_first[np.sort(ranks[lot], axis=1)]
+            is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
+            distinct, others = is_new.sum(axis=1, keepdims=True), frequencies[at] - 1
+            # The most tokens that a source shares if it lacks all rarer ones, or just those that no other text has.
+            overlap = distinct - is_new.cumsum(axis=1) + 1
+            shared = (is_new & (others > 0)).sum(axis=1, keepdims=True)
+            rarest, outside = others * (is_new & (100 * overlap >= self.percent * distinct)), others * is_kept[at]
+            costs = rarest * (100 * overlap >= self.percent * (2 * distinct - overlap)) if by_size else rarest
+            spans = spans_before[lot + self.width - 1] - spans_before[lot] + ~is_kept[lot]
+            by_outside = ((spans == 1) & (outside.sum(axis=1) <= costs.sum(axis=1)))[:, None]
+            row, column = np.nonzero(np.where(by_outside, outside, rarest))
+            yield [lot[row], at[row, column], distinct[row, 0], np.where(by_outside, shared, overlap)[row, column]]
+
     def _candidates(self, matches: pa.Array, offsets: np.ndarray) -> np.ndarray:
         """The interval join: the starts that lie in enough matched windows.
 
@@ -266,6 +362,14 @@ def _jaccard(*sorted_rows: np.ndarray) -> np.ndarray:
     return (sum(sizes) - union) / union
 
 
+def _earliest_first(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    return stretches.sort_by([(name, "ascending") for name in OWNER])
+
+
+def _owners(stretches: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    return [stretches[name].take(rows) for name in OWNER]
+
+
 def _covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Marks the positions that lie in one of their row's spans."""
     row = spans.value_parent_indices().to_numpy()

@@ -5,10 +5,13 @@ are joined by signature, sequences that lie in enough joined windows are candida
 
 A passage that many documents share is not paired all with all. Its windows first meet only the earliest holder of
 their signature. A sequence is settled once all its words are removed. The others are looked up by tokens of which a
-source must hold one: at their earliest holder, then at the first few, and then at every earlier place.
+source must hold one: at their earliest holder, then at the first few, and then in every earlier stretch that could be
+a source. Of stretches that are alike around such a token, the earliest stands for all.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists, as_structs, offsets_of
 from tickloom.llm.batches import bounded_slices, map_each_batch, stored
-from tickloom.llm.compact_windows import PROBES, TEXTS, VERIFIED, PassageSearch
+from tickloom.llm.compact_windows import NEEDS, OFFERS, OWNER, PROBES, TEXTS, VERIFIED, PassageSearch
 from tickloom.llm.corpus import LAST_ID, ordinal, text_sha256
 from tickloom.llm.shingles import map_with_frequencies
 from tickloom.llm.spans import cut_documents, merged_spans
@@ -27,7 +30,8 @@ from tickloom.sources.scratch import work_folder
 HOLDERS_PER_ATTEMPT = (1, 8)
 TOKENS_AT_ONCE = 1 << 17
 
-WINDOW = ["ordinal", "node", "stretch", "centre", "first", "last"]
+WINDOW = [*OWNER, "centre", "first", "last"]
+HOLDER_IS_EARLIER = "(holder.ordinal, holder.node) < (ordinal, node)"
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -108,18 +112,29 @@ def _search(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     unfinished = stored(_matches(windows, holders), "matches", folder)
     found = stored(_verified(unfinished, stretches, search), "verified", folder)
     for most_holders in (*HOLDERS_PER_ATTEMPT, None):
-        probes = stored(_probes(unfinished, found, stretches, search, folder), "probes", folder)
+        asking = stored(_unsettled(unfinished, found, stretches, search, folder), "unsettled", folder)
+        probes = stored(_map_stretches(asking, search.probes, PROBES), "probes", folder)
         if probes.isEmpty():
             break
-        holders = _token_holders(probes, stretches, most_holders, search, folder)
-        matches = stored(_matches(probes, holders), "matches", folder)
-        found = found.union(stored(_verified(matches, stretches, replace(search, enough_hashes=1)), "verified", folder))
+        if most_holders is None:
+            matches = _all_matches(probes, asking, stretches, search, folder)
+        else:
+            places = _map_stretches(stretches, partial(search.places, most=most_holders), PROBES)
+            holders = _first_holders(_among(places, probes.select("signature"), folder), most_holders)
+            matches = _matches(probes, stored(holders, "holders", folder))
+        matches = stored(matches, "matches", folder)
+        matched = _among(stretches, matches.selectExpr("explode(array(stretch, holder.stretch)) AS stretch"), folder)
+        found = found.union(stored(_verified(matches, matched, replace(search, enough_hashes=1)), "verified", folder))
         # A probe that did not reach the last holder allowed has met all earlier ones.
         if most_holders is None or (unfinished := matches.where(F.col("rank") == most_holders)).isEmpty():
             break
     return found
 
 
+def _map_stretches(stretches: DataFrame, work: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+    return map_each_batch(stretches, work, schema, sized_by="tokens", most=TOKENS_AT_ONCE)
+
+
 def _first_holders(windows: DataFrame, most: int) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a frequent signature burdens no task."""
     rank = F.row_number().over(Window.partitionBy("signature").orderBy("ordinal", "node", "stretch", "centre"))
@@ -127,21 +142,21 @@ def _first_holders(windows: DataFrame, most: int) -> DataFrame:
     return first.select("signature", F.struct(*WINDOW).alias("holder"), "rank")
 
 
-def _sharing_signatures(holders: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
-    signatures = stored(windows.select("signature").distinct(), "signatures", folder)
-    return holders.join(broadcast_if_few(signatures, signatures.count()), "signature", "left_semi")
+def _among(rows: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """The rows that have one of `keys`. If those are few, the other rows are dropped before any shuffle."""
+    keys = stored(keys.distinct(), "keys", folder)
+    return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
 
 
 def _matches(windows: DataFrame, holders: DataFrame) -> DataFrame:
     """Each window with the holders of its signature that lie in an earlier document."""
-    joined = windows.select("signature", *WINDOW).join(holders, "signature")
-    return joined.where("(holder.ordinal, holder.node) < (ordinal, node)")
+    return windows.select("signature", *WINDOW).join(holders, "signature").where(HOLDER_IS_EARLIER)
 
 
-def _probes(
+def _unsettled(
     windows: DataFrame, found: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str
 ) -> DataFrame:
-    """The probes for the sequences of `windows` that keep a word after the passages `found` are removed."""
+    """The stretches with `windows` that keep a word after the passages `found` are `removed`: those are `open`."""
     removed = stored(_removed_tokens(found, search), "removed", folder)
     spans = broadcast_if_few(removed.withColumnRenamed("stretch", "owner"), removed.count())
     is_inside = F.expr(f"stretch = owner AND start <= first AND last + {search.width} <= end")
@@ -149,21 +164,28 @@ def _probes(
     starts = left.groupBy("stretch").agg(F.expr("collect_set(struct(first, last + 1 AS end)) AS open"))
     closed = removed.groupBy("stretch").agg(F.expr("collect_list(struct(start, end)) AS removed"))
     starts = starts.join(closed, "stretch", "left").withColumn("removed", F.coalesce("removed", F.array()))
-    asked = stretches.join(starts, "stretch")
-    return map_each_batch(asked, search.probes, PROBES, sized_by="tokens", most=TOKENS_AT_ONCE)
+    starts = stored(starts, "starts", folder)
+    return _among(stretches, starts.select("stretch"), folder).join(starts, "stretch")
 
 
-def _token_holders(
-    probes: DataFrame, stretches: DataFrame, most: int | None, search: PassageSearch, folder: str
+def _all_matches(
+    probes: DataFrame, asking: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str
 ) -> DataFrame:
-    """The first `most` places, or all, of each token that is probed."""
-    tokens = stretches.selectExpr("ordinal", "node", "stretch", "repeats", "posexplode(tokens) AS (centre, signature)")
-    tokens = tokens.union(tokens.where("repeats").withColumn("signature", F.bitwise_not("signature")))
-    tokens = tokens.withColumns({"first": F.col("centre") - search.width + 1, "last": F.col("centre")})
-    tokens = _sharing_signatures(tokens, probes, folder)
-    if most is None:
-        return tokens.select("signature", F.struct(*WINDOW).alias("holder"))
-    return stored(_first_holders(tokens, most), "holders", folder)
+    """Each probe with every place of its token in the possible sources of its stretch."""
+    pairs = stored(_possible_sources(asking, stretches, search, folder), "pairs", folder)
+    sources = _among(stretches, pairs.selectExpr("other AS stretch"), folder)
+    places = _map_stretches(sources, partial(search.places, most=None), PROBES)
+    holders = places.select("signature", F.col("stretch").alias("other"), F.struct(*WINDOW).alias("holder"))
+    return probes.join(pairs, "stretch").join(holders, ["other", "signature"]).drop("other")
+
+
+def _possible_sources(asking: DataFrame, stretches: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
+    """Pairs of an asking `stretch` and an earlier `other` that is the first to offer what it needs in some context."""
+    needs = stored(_map_stretches(asking, search.needs, NEEDS).distinct(), "needs", folder)
+    offers = _among(_map_stretches(stretches, search.offers, OFFERS), needs.select("signature"), folder)
+    holders = offers.groupBy("signature", "context").agg(F.min(F.struct(*OWNER)).alias("holder"))
+    met = needs.join(holders.drop("context").distinct(), "signature").where(HOLDER_IS_EARLIER)
+    return met.select("stretch", F.col("holder.stretch").alias("other")).distinct()
 
 
 def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -173,7 +195,7 @@ def _verified(matches: DataFrame, stretches: DataFrame, search: PassageSearch) -
     own = stretches.drop("frequencies", "repeats")
     sources = stretches.selectExpr("stretch other", "ordinal source", "word source_word", "tokens source_tokens")
     both = pairs.where(F.size("matches") >= search.enough_hashes).join(own, "stretch").join(sources, "other")
-    return map_each_batch(both, search.verify, VERIFIED, sized_by="tokens", most=TOKENS_AT_ONCE)
+    return _map_stretches(both, search.verify, VERIFIED)
 
 
 def _removed_tokens(passages: DataFrame, search: PassageSearch) -> DataFrame:
