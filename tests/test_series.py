@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tickloom.operators.series import (
     BLOCK,
+    TASK_ROWS_SETTING,
     exact_medians,
     plan_series,
     row_at,
@@ -12,6 +13,7 @@ from tickloom.operators.series import (
     with_row_number,
     with_running_total,
 )
+from tickloom.operators.trades import daily_bars
 
 WINDOW = "OVER (PARTITION BY key ORDER BY id)"
 
@@ -36,6 +38,29 @@ def test_a_long_series_is_spread_over_blocks_below_a_fair_share(skewed):
     assert not series.has_hot_copies
 
 
+def test_a_series_above_a_task_is_cut_however_few_the_partitions(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    rows = session.range(40_000).selectExpr("id", "IF(id % 5 = 0, 'hot', string(id % 997)) AS key")
+    arranged = plan_series(rows, "key", ["id"]).arrange(rows)
+    assert arranged.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() < 2500
+
+
+@pytest.mark.parametrize("n_trades", [10_000, 60_000])
+def test_more_trades_give_more_tasks_and_not_larger_ones(spark, n_trades):
+    def bars(session):
+        ticker = "IF(id % 5 = 0, 'hot', string(id % 997)) AS ticker"
+        time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 10 MINUTE AS ts"
+        return daily_bars(session.range(n_trades).selectExpr("id seq", ticker, time, "1D + id % 7 price", "id size"))
+
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    found = bars(session).withColumn("task", F.spark_partition_id()).toPandas()
+    # The long ticker's bars are put together from blocks, so their last task sees none of its trades.
+    assert found.query("ticker != 'hot'").groupby("task").n_trades.sum().max() < 2500
+    assert_same_rows(bars(session), bars(spark))
+
+
 @pytest.mark.parametrize(
     ("operator", "value", "plain"),
     [
