@@ -15,6 +15,8 @@ def spark() -> SparkSession:
         # A zone with daylight saving shows any time that is taken through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests count shuffled rows by stage. Past this limit Spark forgets skipped stages first, however new.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
