@@ -5,18 +5,23 @@ Prices in the odd market tend to turn back, so a model that learns does clearly
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml import Transformer
 
 from tests.plain_models import ExactFit, UnbinnedForest, X, labelled_rows, objective
 from tests.support import bar_frame, data_folder, expected, values
 from tickloom.jobs.train import train_and_compare
+from tickloom.models.experiments import select_model
 from tickloom.models.forest import fit_forest
 from tickloom.models.logistic import fit_logistic
 from tickloom.models.suite import FOREST, LOGISTIC, fit_models, load_models, save_models, score_models
 from tickloom.operators.features import feature_table
+from tickloom.operators.splits import Split
 from tickloom.plans import models, streams
 from tickloom.plans.catalog import QUERIES
 from tickloom.schemas import FEATURES
@@ -87,6 +92,33 @@ def test_the_forest_learns_from_a_bounded_sample(spark):
     assert trees.summary.predictions.count() == pytest.approx(100, abs=30)
 
 
+def test_the_forest_scores_in_batches_exactly_as_spark_ml_does_row_by_row(spark):
+    rows = noisy_rows(spark)
+    forest = fit_forest(rows.where("id < 100"), max_depth=9)
+    wanted = [row._shares[1] for row in forest.stages.transform(rows).orderBy("id").collect()]
+    with mock.patch.object(Transformer, "transform", side_effect=AssertionError("scored row by row")):
+        assert values(forest.score(rows), "probability", order=["id"]) == wanted
+    with pytest.raises(PythonException, match="all features"):
+        forest.score(rows.drop("sma_10").selectExpr("*", "double(NULL) AS sma_10")).collect()
+
+
+def test_more_candidates_read_no_more_rows(spark):
+    def rows_read(penalties: list[float], depths: list[int]) -> int:
+        total = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                total.add(len(batch))
+                yield batch
+
+        rows = noisy_rows(spark).selectExpr("*", "IF(id < 400, 'train', 'test') AS subset")
+        candidates = select_model(Split(rows.mapInArrow(counted, rows.schema)), penalties, depths)
+        assert candidates.count() == len(penalties) + len(depths)
+        return total.value
+
+    assert rows_read([1.0, 100.0], [1, 2]) == rows_read([1.0], [1]) > 0
+
+
 def test_the_scorecard_has_the_metrics_to_four_decimals(spark):
     bars = bar_frame(spark, {"A": [10 + n**3 % 101 for n in range(165)]})
     reports = train_and_compare(feature_table(bars), bars)
