@@ -13,7 +13,8 @@ from tickloom.operators.series import (
     with_row_number,
     with_running_total,
 )
-from tickloom.operators.trades import daily_bars
+from tickloom.operators.trades import BAR_AGGREGATES, DAY, daily_bars, intraday_bars, summarize_periods
+from tickloom.sources.inputs import read_input, read_tracked
 
 WINDOW = "OVER (PARTITION BY key ORDER BY id)"
 
@@ -61,6 +62,25 @@ def test_more_trades_give_more_tasks_and_not_larger_ones(spark, n_trades):
     assert_same_rows(bars(session), bars(spark))
 
 
+@pytest.mark.parametrize("seq", ["id DIV 2", "IF(id % 4 = 0, 0, id)"], ids=["all twice", "one very often"])
+def test_a_period_too_long_for_a_task_is_still_cut(spark, cutting_spark, seq):
+    def bars(session):
+        ticker = "CASE WHEN seq % 2 = 0 THEN 'hot' WHEN seq % 11 > 0 THEN string(seq % 97) END AS ticker"
+        time = "TIMESTAMP_NTZ '2024-01-01' + IF(seq % 2 = 0, seq % 7, seq) * INTERVAL 1 MINUTE AS ts"
+        numbers = session.range(6000).selectExpr(f"{seq} AS seq")
+        return intraday_bars(numbers.selectExpr("seq", ticker, time, "1D + seq % 13 price", "nullif(seq % 5, 3) size"))
+
+    assert BLOCK in bars(cutting_spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(bars(cutting_spark), bars(spark))
+
+
+def test_bars_are_the_same_dealt_by_period_or_by_ticker(any_spark, odd_market):
+    trades = read_input(any_spark, odd_market, "trades")
+    for universe in (None, read_tracked(any_spark, odd_market)):
+        by_period = summarize_periods(trades, DAY, "date", BAR_AGGREGATES, universe, by_period=True)
+        assert_same_rows(by_period, daily_bars(trades, universe))
+
+
 @pytest.mark.parametrize(
     ("operator", "value", "plain"),
     [

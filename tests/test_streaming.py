@@ -81,6 +81,17 @@ def test_a_bar_is_emitted_once_no_trade_can_be_on_time_for_it(spark, tmp_path, d
     assert values(job.result(), "n_trades", order=["bar_start"]) == [2, 1]
 
 
+def test_empty_and_invalid_deliveries_leave_open_bars_open_until_the_clock_passes(spark, tmp_path, deliver):
+    job = FinalBarStream(spark, str(tmp_path / "job"))
+    deliver(job, [])
+    deliver(job, [trade(1, "10:00", "10:01"), trade(1, "10:00", "10:01")])
+    deliver(job, [])
+    assert job.result().count() == 0
+    deliver(job, [(2, None, None, None, None, dt.datetime(2024, 1, 2, 10, 45))])
+    assert values(job.result(), "ticker", "n_trades") == [("A", 1)]
+    assert values(job.set_aside.read(), "seq", "reason") == [(2, "invalid")]
+
+
 def test_a_trade_that_comes_again_later_moves_no_indicator(spark, tmp_path, deliver):
     job = TradeIndicatorStream(spark, str(tmp_path / "job"))
     deliver(job, [trade(1, "10:00", "10:00", price=11.0)])

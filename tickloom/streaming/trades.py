@@ -4,7 +4,7 @@ One ticker may make up much of the feed, so these jobs aggregate each batch with
 spread a long series over tasks, and merge only the aggregates into their tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.smoothing import alpha
@@ -21,7 +21,6 @@ from tickloom.operators.trades import (
     valid_trades,
 )
 from tickloom.schemas import BAR_KEY
-from tickloom.session import side_by_side
 from tickloom.sources.folder import Folder
 from tickloom.sources.table import Run
 from tickloom.streaming.job import TableStreamJob
@@ -104,20 +103,20 @@ class FinalBarStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         before = self._clock.last_version() or self.START_OF_TIME
-        now = batch.selectExpr(f"string(greatest(max(reported_at), TIMESTAMP_NTZ '{before}'))").first()[0]
         reason = f"""CASE
             WHEN ({IS_VALID}) IS NOT TRUE THEN 'invalid'
             WHEN reported_at > ts + INTERVAL {self.grace_minutes} MINUTES THEN 'late'
             WHEN {self._is_final(before)} THEN 'bar_already_final'
         END"""
         screened = batch.selectExpr("*", f"{reason} AS reason")
+        # The scan that sets trades aside also reads the clock, unless a restart finds that write already done.
+        clock, scan = F.expr(f"string(greatest(max(reported_at), TIMESTAMP_NTZ '{before}')) AS now"), Observation()
+        was_scanned = self.set_aside.append(screened.observe(scan, clock).where("reason IS NOT NULL"), run)
+        now = scan.get["now"] if was_scanned else batch.agg(clock).first()["now"]
+
         on_time = screened.where("reason IS NULL").drop("reason", "reported_at")
         open_trades = on_time.unionByName(self.waiting.read(or_empty=self.WAITING))
-        side_by_side(
-            self.spark,
-            lambda: self.set_aside.append(screened.where("reason IS NOT NULL"), run),
-            lambda: self._emit(open_trades, self._is_final(now), run),
-        )
+        self._emit(open_trades, self._is_final(now), run)
         self._clock.add_version(now)
 
     def finish(self) -> None:
