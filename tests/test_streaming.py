@@ -4,13 +4,15 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.odd_market import write_table
-from tests.support import assert_same_rows, bar_row, bar_rows, day, expected, stopping_at_commit, values
+from tests.support import assert_same_rows, bar_row, bar_rows, day, expected, input_frame, stopping_at_commit, values
 from tickloom.models.logistic import fit_logistic
 from tickloom.operators.dataset import training_rows_from_bars
 from tickloom.sources.inputs import read_input, read_tracked
+from tickloom.sources.table import Run
 from tickloom.streaming.feeds import Replay, download_feed, parquet_feed
 from tickloom.streaming.online import OnlineTrainingStream
 from tickloom.streaming.revisions import FeatureStream, ModelMetricsStream, RawFileStream
@@ -99,6 +101,20 @@ def test_a_trade_that_comes_again_later_moves_no_indicator(spark, tmp_path, deli
     assert values(job.result(), "n_trades", "last_price", "ema_10", "sma_50") == [(2, 22, pytest.approx(13), None)]
 
 
+@pytest.mark.parametrize("copies", [0, 300])
+def test_indicators_skip_repeats_and_odd_rows_in_any_block(any_spark, tmp_path, copies):
+    prices = pd.Series(np.random.default_rng(3).uniform(10, 20, 400))
+    trades = [trade(seq, "10:00", "10:00", price) for seq, price in enumerate(prices)]
+    odd = [trade(None, "10:00", "10:00"), trade(400, "10:00", "10:00", None), (401, None, *trades[0][2:])]
+    job = TradeIndicatorStream(any_spark, str(tmp_path))
+    for number, rows in enumerate([trades[:215], [], trades[50:] + odd + trades[390:391] * copies, trades[300:]]):
+        job.process(job.prepare(input_frame(any_spark, "trades", rows)), Run("stream", number))
+
+    emas = [prices.ewm(span=span, adjust=False).mean().iloc[-1] for span in job.SPANS]
+    wanted = [400, 399, prices.iloc[-1], prices.tail(50).mean(), *emas, prices.pct_change().tail(20).std()]
+    assert [list(row) for row in job.result().drop("ticker").collect()] == [pytest.approx(wanted, rel=1e-12)]
+
+
 def test_a_late_bar_and_a_withdrawn_call_revise_the_metrics(spark, tmp_path, deliver):
     job = ModelMetricsStream(spark, str(tmp_path / "job"))
     scored_at = dt.datetime(2024, 1, 1)

stream_trade_indicators: scan and shuffle each batch's trades fewer times

Symptom: With a busy ticker every micro-batch was read five times, and trades were shuffled once to drop repeats and again to be numbered.
Evidence: On 3.5 million trades the query read 22,305,779 rows in 23 scans and 45 stages and shuffled 96 MB. The join split the batch into long and short tickers, and numbering across blocks computed the long ones again. Replaying the table accounts for about 8 million of those rows.
Fix: Number and summarize the trades block by block after a single shuffle, drop repeats by a join on those same blocks, and combine the few block summaries per ticker.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 536 s, shuffle 0.80 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 102 MB; at 6 GB of input CPU 2417 -> 2153 s, shuffle 6.54 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 13.68 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 406 -> 139 MB; with hot keys, at 1 GB of input CPU 883 -> 728 s, shuffle 0.81 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -102,6 +102,10 @@ class Series:
         """The series that are not long."""
         return replace(self, is_long=None, cuts=None, n_cuts=0, has_hot_copies=False)
 
+    def of_blocks(self) -> "Series":
+        """Each block as a series of its own, for rows that have been through `with_block`."""
+        return replace(self, keys=self.partition, is_long=None, cuts=None, n_cuts=0)
+
     def without_copies(self) -> "Series":
         """The same series for rows that have been through `arrange`."""
         return replace(self, has_copies=False, has_hot_copies=False)

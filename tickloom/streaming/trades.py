@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.smoothing import alpha
 from tickloom.functions.values import double, exprs, is_one_of_days
 from tickloom.operators.indicators import STANDARD
-from tickloom.operators.series import plan_series, with_row_number
+from tickloom.operators.series import BEFORE, BLOCK, SO_FAR, Series, over, plan_series, with_row_number
 from tickloom.operators.trades import (
     BAR_AGGREGATES,
     DAY,
@@ -163,25 +163,60 @@ class TradeIndicatorStream(TableStreamJob):
     def process(self, batch: DataFrame, run: Run) -> None:
         live = self.live.read(or_empty=self.LIVE)
         series = plan_series(batch, "ticker", ["newest_first"], copies=True)
-        reached = series.join(batch, live.select("ticker", "last_seq"), "left")
-        aged = with_row_number(reached.where("last_seq IS NULL OR seq > last_seq"), series, "age")
-        both = self._summarized(aged).join(live.selectExpr("ticker", "struct(*) AS old"), "ticker", "left")
+        added = self._summarized(self._new_trades(batch, series, live), series)
+        if series.is_cut:
+            added = self._chained(added)
+        both = added.join(live.selectExpr("ticker", "struct(*) AS old"), "ticker", "left")
         self.live.merge(self._advanced(both), ["ticker"], run)
 
     def result(self) -> DataFrame:
         return self.live.read(or_empty=self.LIVE).drop("recent")
 
-    def _summarized(self, aged: DataFrame) -> DataFrame:
-        """Per ticker, what its new trades add. Given their `age` from 1, the averages are plain sums."""
+    def _new_trades(self, batch: DataFrame, series: Series, live: DataFrame) -> DataFrame:
+        """The trades that are no repeats, with their `age` from 1 within their block.
+
+        Repeats are a ticker's oldest trades and change no other's age. So they are dropped last, by a join on the
+        blocks that the trades have already been shuffled to.
+        """
+        blocks, last_seqs = series.of_blocks(), live.select("ticker", "last_seq")
+        if series.is_cut:
+            last_seqs = series.with_blocks_of_ties(last_seqs)
+        aged = with_row_number(series.with_block(batch.drop("seq")), blocks, "age").selectExpr(
+            "*", "~newest_first AS seq", f"count(newest_first) {blocks.over(SO_FAR)} AS age_if_numbered"
+        )
+        reached = blocks.join(aged, blocks.without_copies().arrange(last_seqs), "left")
+        new = reached.where("last_seq IS NULL OR seq > last_seq")
+        # Trades without a feed number sort first, but count as repeats once their ticker has a last one.
+        return new.withColumn("age", F.expr("IF(last_seq IS NULL, age, age_if_numbered)"))
+
+    def _summarized(self, aged: DataFrame, series: Series) -> DataFrame:
+        """Per block, what its new trades add. Given their `age`, the averages are plain sums."""
         weights = {span: f"{double(alpha(span))} * pow({double(1 - alpha(span))}, age - 1)" for span in self.SPANS}
-        recent = f"collect_list(struct(age, price)) FILTER (WHERE age <= {self.SMA_WINDOW})"
-        return aged.groupBy("ticker").agg(
+        totals = {
+            "n_new": "count(*)",
+            "last_seq": "max(seq)",
+            "first_price": "min_by(price, seq)",
+            **{f"added_{span}": f"sum({weight} * price)" for span, weight in weights.items()},
+        }
+        # As windows, the totals need no further sort. `collect_list` takes one, so it gets only the recent trades.
+        block = f"OVER (PARTITION BY {', '.join(series.partition)})"
+        columns = (*series.partition, "age", "price", *(f"{total} {block} AS {name}" for name, total in totals.items()))
+        recent = aged.selectExpr(*columns).where(f"age <= {self.SMA_WINDOW}").groupBy(*series.partition)
+        prices = "sort_array(collect_list(struct(age, price))).price AS recent"
+        return recent.agg(*exprs(prices, *(f"first({name}) AS {name}" for name in totals)))
+
+    def _chained(self, summaries: DataFrame) -> DataFrame:
+        """One summary per ticker from those of its blocks. A block's sums decay with each trade in a newer one."""
+        rows = summaries.selectExpr("*", f"coalesce(sum(n_new) {over(['ticker'], [BLOCK], BEFORE)}, 0) AS n_newer")
+        decays = {span: f"pow({double(1 - alpha(span))}, n_newer)" for span in self.SPANS}
+        recent = f"collect_list(struct(n_newer, recent)) FILTER (WHERE n_newer < {self.SMA_WINDOW})"
+        return rows.groupBy("ticker").agg(
             *exprs(
-                "count(*) AS n_new",
-                "max(seq) AS last_seq",
-                "min_by(price, seq) AS first_price",
-                f"sort_array({recent}).price AS recent",
-                *(f"sum({weight} * price) AS added_{span}" for span, weight in weights.items()),
+                "sum(n_new) AS n_new",
+                "max(last_seq) AS last_seq",
+                "min_by(first_price, last_seq) AS first_price",
+                f"flatten(sort_array({recent}).recent) AS recent",
+                *(f"sum({decay} * added_{span}) AS added_{span}" for span, decay in decays.items()),
             )
         )
 
