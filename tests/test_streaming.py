@@ -70,6 +70,15 @@ def trade(seq: int, made: str, reported: str, price: float = 1.0) -> tuple:
     return seq, "A", ts, price, 1, reported_at
 
 
+def test_daily_bars_count_late_trades_and_skip_repeats_and_odd_rows(spark, tmp_path, deliver):
+    job = DailyBarStream(spark, str(tmp_path / "job"))
+    first, earlier = trade(1, "10:00", "10:00", price=5.0), trade(2, "09:00", "11:00", price=3.0)
+    deliver(job, [first, first, trade(None, "09:30", "09:30", price=4.0)])
+    deliver(job, [])
+    deliver(job, [first, earlier, (3, None, *first[2:]), (4, "A", None, *first[3:])])
+    assert values(job.result(), "open", "close", "volume", "n_trades") == [(3, 5, 3, 3)]
+
+
 def test_a_bar_is_emitted_once_no_trade_can_be_on_time_for_it(spark, tmp_path, deliver):
     job = FinalBarStream(spark, str(tmp_path / "job"))
     deliver(job, [trade(1, "10:00", "10:01"), trade(2, "23:00", "10:43"), trade(3, "10:01", "10:43")])

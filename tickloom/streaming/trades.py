@@ -22,6 +22,7 @@ from tickloom.operators.trades import (
 )
 from tickloom.schemas import BAR_KEY
 from tickloom.sources.folder import Folder
+from tickloom.sources.scratch import materialize, work_folder
 from tickloom.sources.table import Run
 from tickloom.streaming.job import TableStreamJob
 
@@ -49,13 +50,21 @@ class DailyBarStream(TableStreamJob):
 
     def process(self, batch: DataFrame, run: Run) -> None:
         word, bit = "shiftright(seq, 6)", "shiftleft(1L, int(seq & 63))"
-        # Sets, not lower bounds: one repeat of an old trade must not bring all that came after it along.
-        is_touched = is_one_of_days("date", batch.selectExpr(f"collect_set(unix_date({DAY}))").first()[0])
-        seen = self.seen.read(or_empty=self.SEEN).where(is_touched).drop("date")
-        fresh = batch.join(seen, F.expr(f"word = {word} AND (bits & {bit}) <> 0"), "left_anti")
-
+        with work_folder(self.spark, "batch") as folder:
+            by_word = batch.groupBy(*exprs(f"{DAY} AS date", f"{word} AS word"))
+            words = materialize(by_word.agg(*exprs(f"bit_or({bit}) AS bits")), "words", folder)
+            # Sets, not lower bounds: one repeat of an old trade must not bring all that came after it along.
+            is_touched = is_one_of_days("date", words.selectExpr("collect_set(unix_date(date))").first()[0])
+            seen = self.seen.read(or_empty=self.SEEN).where(is_touched).drop("date")
+            fresh = batch.join(seen, F.expr(f"word = {word} AND (bits & {bit}) <> 0"), "left_anti")
+            self._revise_bars(fresh, is_touched, run)
+            self.seen.append(words, run)
+
+    def _revise_bars(self, fresh: DataFrame, is_touched: str, run: Run) -> None:
         ends = ("min(struct(ts, seq)) AS opened", "max(struct(ts, seq)) AS closed")
-        added = summarize_periods(fresh, DAY, "date", (*BAR_AGGREGATES, *ends))
+        # Dealt by day number rather than by date, the trades are not sorted in the same tasks as the stored bars.
+        by_day = summarize_periods(fresh, f"unix_date({DAY})", "day", (*BAR_AGGREGATES, *ends), by_period=True)
+        added = by_day.withColumn("date", F.date_from_unix_date("day"))
         stored = self.bars.read(self.BARS, only=lambda rows: rows.where(is_touched))
         revised = added.join(stored.selectExpr(*BAR_KEY, "struct(*) AS old"), list(BAR_KEY), "left").selectExpr(
             *BAR_KEY,
@@ -69,8 +78,6 @@ class DailyBarStream(TableStreamJob):
             "greatest(old.closed, closed) AS closed",
         )
         self.bars.merge(revised, BAR_KEY, run)
-        words = batch.groupBy(*exprs(f"{DAY} AS date", f"{word} AS word"))
-        self.seen.append(words.agg(*exprs(f"bit_or({bit}) AS bits")), run)
 
     def result(self) -> DataFrame:
         return self.bars.read(or_empty=self.BARS).drop("opened", "closed")
